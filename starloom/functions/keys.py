@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 
 from starloom.session import ensure_checkpoint_dir
 
-# Up to this many new members are numbered by one ordered window in a single task;
-# larger batches are range-partitioned and numbered per partition with offsets.
-SINGLE_TASK_KEY_LIMIT = 2_000_000
-ROWS_PER_KEY_PARTITION = 1_000_000
-
 
 def max_key(df: DataFrame, key_col: str) -> int:
     """The greatest existing key, 0 for an empty dimension (one scalar to the driver)."""
@@ -22,7 +17,12 @@ def max_key(df: DataFrame, key_col: str) -> int:
 
 
 def _order_columns(order_by: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
+    return [F.col(c).asc_nulls_first() if isinstance(c, str) else c.asc_nulls_first()
+            for c in order_by]
+
+
+def _key_partitions(df: DataFrame) -> int:
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def assign_surrogate_keys(df: DataFrame, order_by: Sequence[str | Column], key_col: str,
@@ -30,29 +30,17 @@ def assign_surrogate_keys(df: DataFrame, order_by: Sequence[str | Column], key_c
     """Number the rows ``start_after + 1, start_after + 2, ...`` in ``order_by`` order.
 
     ``order_by`` must identify rows (natural keys), so the numbering is repeatable.
-    Small batches use one ordered window. Large ones are range-partitioned on the order
-    columns and checkpointed to the shared checkpoint folder, so the per-partition counts
-    and the numbering read the same partition assignment; each partition is then numbered
-    on its own and shifted by the count of all earlier partitions.
+    The rows are range-partitioned on the order columns and checkpointed to the shared
+    checkpoint folder, so the per-partition counts and the numbering read one fixed
+    partition assignment. Each partition is numbered on its own and shifted by the
+    count of all earlier partitions: no task ever holds more than one range, and the
+    driver only sees one count per partition. The result reads the checkpoint, so the
+    keyed dimension is computed once however often it is used.
     """
-    order = _order_columns(order_by)
-    rows = df.count()
-    if rows <= SINGLE_TASK_KEY_LIMIT:
-        numbered = df.withColumn(
-            key_col, (F.row_number().over(Window.orderBy(*order)) + F.lit(start_after)).cast("bigint"))
-    else:
-        numbered = _numbered_by_range(df, order, key_col, start_after, rows)
-    if key_first:
-        numbered = numbered.select(key_col, *[c for c in df.columns if c != key_col])
-    return numbered
-
-
-def _numbered_by_range(df: DataFrame, order: list[Column], key_col: str,
-                       start_after: int, rows: int) -> DataFrame:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = max(1, -(-rows // ROWS_PER_KEY_PARTITION))
-    ranged = (df.repartitionByRange(parts, *order)
+    order = _order_columns(order_by)
+    ranged = (df.repartitionByRange(_key_partitions(df), *order)
               .withColumn("_key_part", F.spark_partition_id())
               .checkpoint(eager=True))
     counts = sorted((r["_key_part"], r["count"]) for r in ranged.groupBy("_key_part").count().collect())
@@ -62,6 +50,9 @@ def _numbered_by_range(df: DataFrame, order: list[Column], key_col: str,
         running += count
     offset_df = spark.createDataFrame(offsets, "_key_part int, _key_offset long")
     within = Window.partitionBy("_key_part").orderBy(*order)
-    return (ranged.join(F.broadcast(offset_df), "_key_part")
-            .withColumn(key_col, (F.row_number().over(within) + F.col("_key_offset")).cast("bigint"))
-            .drop("_key_part", "_key_offset"))
+    numbered = (ranged.join(F.broadcast(offset_df), "_key_part")
+                .withColumn(key_col, (F.row_number().over(within) + F.col("_key_offset")).cast("bigint"))
+                .drop("_key_part", "_key_offset"))
+    if key_first:
+        numbered = numbered.select(key_col, *[c for c in df.columns if c != key_col])
+    return numbered

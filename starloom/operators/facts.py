@@ -127,12 +127,22 @@ def fact_revenue(lines: DataFrame, dim_customer: DataFrame, dim_store: DataFrame
 
 
 def line_candidates(sales_headers: DataFrame, soldvia: DataFrame, rental_headers: DataFrame,
-                    rentvia: DataFrame, product_state: DataFrame, rental_state: DataFrame) -> DataFrame:
+                    rentvia: DataFrame, product_state: DataFrame, rental_state: DataFrame,
+                    visible: Column | None = None) -> DataFrame:
     """Every source line, rentals of any type included, with its header and price state if any.
 
     Columns: kind, tid, productid, rentaltype, units, revenue (null unless the line is a
     priced revenue line), revenue_source, customerid, storeid, tdate, has_header, has_state.
+    With ``visible`` (a condition on headers), lines of headers that exist but are not
+    visible are left out: they belong to a later load, not to the rejects.
     """
+    if visible is not None:
+        hidden = (sales_headers.filter(~visible).select("tid").withColumn("kind", F.lit(KIND_SALE))
+                  .unionByName(rental_headers.filter(~visible).select("tid")
+                               .withColumn("kind", F.lit(KIND_RENTAL))))
+        sales_headers, rental_headers = sales_headers.filter(visible), rental_headers.filter(visible)
+    else:
+        hidden = None
     sale_units = sale_line_units(soldvia).select(
         F.lit(KIND_SALE).alias("kind"), "tid", "productid",
         F.lit(None).cast("string").alias("rentaltype"), "units")
@@ -150,7 +160,10 @@ def line_candidates(sales_headers: DataFrame, soldvia: DataFrame, rental_headers
                                                F.col("productpricedaily").alias("daily"),
                                                F.col("productpriceweekly").alias("weekly")))
               .withColumn("has_state", F.lit(True)))
-    lines = sale_units.unionByName(rent_units).join(headers, ["kind", "tid"], "left")
+    units = sale_units.unionByName(rent_units)
+    if hidden is not None:
+        units = units.join(hidden.distinct(), ["kind", "tid"], "left_anti")
+    lines = units.join(headers, ["kind", "tid"], "left")
     lines = lookup(lines, states, ["kind", "productid"], how="left")
     is_sale = F.col("kind") == F.lit(KIND_SALE)
     source = (F.when(is_sale, F.lit(REVENUE_SALES))

@@ -21,9 +21,24 @@ BROADCAST_ROW_LIMIT = 2_000_000
 HOT_KEY_ROWS = 2_000_000
 
 
+_ROW_COUNTS: dict[int, int] = {}
+
+
+def row_count(df: DataFrame) -> int:
+    """Rows of ``df``, counted once per distinct plan in this process.
+
+    Only the broadcast decision uses the memo, so a stale count can change the join
+    strategy but never the result.
+    """
+    plan = df.semanticHash()
+    if plan not in _ROW_COUNTS:
+        _ROW_COUNTS[plan] = df.count()
+    return _ROW_COUNTS[plan]
+
+
 def checked_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
     """Hint a broadcast only after counting the rows; returns the frame and the decision."""
-    if df.count() <= row_limit:
+    if row_count(df) <= row_limit:
         return F.broadcast(df), True
     return df, False
 

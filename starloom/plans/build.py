@@ -123,9 +123,9 @@ class StarBuild:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return facts.line_candidates(self.headers("sales_txn"), self.tables["soldvia"],
-                                     self.headers("rental_txn"), self.tables["rentvia"],
-                                     self.product_state, self.rental_state)
+        return facts.line_candidates(self.tables["sales_txn"], self.tables["soldvia"],
+                                     self.tables["rental_txn"], self.tables["rentvia"],
+                                     self.product_state, self.rental_state, visible=self.header_filter)
 
     @cached_property
     def rejects(self) -> DataFrame:

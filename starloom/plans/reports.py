@@ -12,13 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import (
-    DEFAULT_CUTOVER, FEATURED_CATEGORY, HIGH_VALUE_THRESHOLD, REVENUE_DAILY, REVENUE_SALES,
-    REVENUE_WEEKLY, end_of_day,
+    DEFAULT_CUTOVER, DEFAULT_REPLAY_END, FEATURED_CATEGORY, HIGH_VALUE_THRESHOLD, PRICE_TYPE_SOURCE,
+    REVENUE_DAILY, REVENUE_SALES, REVENUE_WEEKLY, end_of_day,
 )
 from starloom.operators import aggregates as agg
 from starloom.operators import dimensions as dims
 from starloom.operators import facts
 from starloom.plans.build import StarBuild
+from starloom.plans.history import MasterView, customer_history, product_history
 
 DEFAULT_AS_OF = end_of_day(DEFAULT_CUTOVER)
 
@@ -186,3 +187,36 @@ def agg_by_category_region(spark: SparkSession, source: str) -> DataFrame:
     star = _star(spark, source, None)
     return agg.agg_by_category_region(star.fact, star.dim_product, star.dim_category,
                                       star.dim_store, star.dim_region)
+
+
+# Lookup variants ----------------------------------------------------------------------------
+
+def fact_lookup_contains(spark: SparkSession, source: str) -> DataFrame:
+    """The fact built with a label-contains-type product lookup on the same product id."""
+    star = _star(spark, source, None)
+    return facts.fact_lookup_contains(star.lines, star.dim_customer, star.dim_store,
+                                      star.dim_product, star.dim_calendar)
+
+
+def fact_lookup_prefix(spark: SparkSession, source: str) -> DataFrame:
+    """The fact built with a first-letter and Daily/Weekly-prefix product lookup."""
+    star = _star(spark, source, None)
+    return facts.fact_lookup_prefix(star.lines, star.dim_customer, star.dim_store,
+                                    star.dim_product, star.dim_calendar)
+
+
+def fact_lookup_asof(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER,
+                     end: dt.date = DEFAULT_REPLAY_END) -> DataFrame:
+    """The fact looked up against Type 2 customer and product histories, by transaction date."""
+    view = MasterView.from_source(spark, source)
+    initial = view.star(cutover)
+    customers = customer_history(view, initial.dim_customer, cutover, end)
+    products = product_history(view, initial.dim_product, cutover, end)
+    star = StarBuild(spark, view.tables, None)
+    return facts.fact_lookup_asof(star.lines, customers, star.dim_store, products, star.dim_calendar)
+
+
+def fact_reprice(spark: SparkSession, source: str, price_type: str = "Weekly Rental Price") -> DataFrame:
+    """The fact with one revenue source restated from the current rows of the price table."""
+    star = _star(spark, source, None)
+    return facts.fact_reprice(star.fact, star.product_price, price_type, PRICE_TYPE_SOURCE[price_type])
