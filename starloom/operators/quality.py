@@ -39,6 +39,13 @@ def duplicate_keys(df: DataFrame, table_name: str, cols: Sequence[str]) -> DataF
                     "row_count", "distinct_rows"))
 
 
+def key_violations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Number of key values held by more than one row or with a null part, as one row."""
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
+    per_key = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"), F.max(any_null).alias("_null"))
+    return per_key.agg(F.count_if((F.col("_rows") > 1) | F.col("_null")).alias("violations"))
+
+
 def orphan_references(child: DataFrame, child_table: str, child_column: str,
                       parent: DataFrame, parent_column: str) -> DataFrame:
     """Non-null child values with no parent row, with the number of child rows holding each."""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.keys import assign_surrogate_keys, max_key
 from starloom.model import CURRENT, EXPIRED, OPEN_END
+from starloom.session import ensure_checkpoint_dir
 
 
 def _differs(left: Sequence[str], right: Sequence[str]) -> Column:
@@ -91,7 +92,17 @@ def scd2_merge(dim: DataFrame, candidates: DataFrame, natural_key: Sequence[str]
         "valid_from": run, "valid_until": F.lit(open_end).cast("date"), "status": F.lit(CURRENT)})
     new_rows = _fill_constant_columns(new_rows, dim, natural_key, key_col)
     keyed = assign_surrogate_keys(new_rows, list(key_order or natural_key), key_col, start)
-    return kept.unionByName(rewritten).unionByName(keyed.select(*columns))
+    return _materialized(kept.unionByName(rewritten).unionByName(keyed.select(*columns)))
+
+
+def _materialized(df: DataFrame) -> DataFrame:
+    """Checkpoint a merged state to the shared checkpoint folder.
+
+    Nightly merges feed each other; cutting the lineage after each one keeps the plans
+    (and their analysis on the driver) the size of one merge.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _fill_constant_columns(new_rows: DataFrame, dim: DataFrame, natural_key: Sequence[str],
@@ -151,7 +162,7 @@ def price_merge(prices: DataFrame, wanted: DataFrame, current_keys: DataFrame, p
                       F.lit(price_type).alias("price_type"), run.alias("valid_from"),
                       F.lit(open_end).cast("date").alias("valid_until"), F.lit(CURRENT).alias("status")))
     columns = ["product_key", "price", "price_type", "valid_from", "valid_until", "status"]
-    return others.select(*columns).unionByName(closed.select(*columns)).unionByName(opened)
+    return _materialized(others.select(*columns).unionByName(closed.select(*columns)).unionByName(opened))
 
 
 def expire_superseded(warehouse: DataFrame, staged: DataFrame, natural_key: Sequence[str],

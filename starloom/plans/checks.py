@@ -102,7 +102,7 @@ def read_warehouse_tables(wh: Warehouse, run_id: str | None = None) -> dict[str,
     """
     def state(name: str) -> DataFrame:
         table = f"warehouse/{name}"
-        if run_id and wh._exists(wh.path(table, f"run_id={run_id}")):
+        if run_id and wh.wrote(table, run_id):
             return wh.read_state(table, run_id)
         return wh.read_state(table, wh.state_run(table))
 
@@ -121,9 +121,8 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
     for name, key in WAREHOUSE_KEYS.items():
         if name not in tables:
             continue
-        dup = quality.duplicate_keys(tables[name].select(*key), name, key)
-        parts.append(dup.groupBy("table_name").agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit("primary_key").alias("check_name"), "table_name",
+        parts.append(quality.key_violations(tables[name], key).select(
+            F.lit("primary_key").alias("check_name"), F.lit(name).alias("table_name"),
             F.lit("|".join(key)).alias("column_name"), "violations"))
     for name, df in tables.items():
         for col, parent in KEY_PARENTS.items():
@@ -136,8 +135,9 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
                                      F.col("child_column").alias("column_name"), "violations"))
     contracts = column_contract_violations(tables)
     parts.append(contracts.select(F.col("check_name"), "table_name", "column_name", "violations"))
-    return _union(parts).select("check_name", "table_name", "column_name",
-                                F.col("violations").cast("bigint").alias("violations"))
+    return (_union(parts).filter(F.col("violations") > 0)
+            .select("check_name", "table_name", "column_name",
+                    F.col("violations").cast("bigint").alias("violations")))
 
 
 def warehouse_integrity(wh: Warehouse, run_id: str) -> DataFrame:

@@ -20,7 +20,7 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "starloom",
                   shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, driver_memory: str | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings.
 
     ``checkpoint_dir`` is only applied when the cluster has not named one already.
@@ -31,6 +31,8 @@ def build_session(master: str | None = None, app_name: str = "starloom",
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()

@@ -23,6 +23,10 @@ from pyspark.sql.utils import AnalysisException
 
 CALENDAR_BLOCK_DAYS = 32
 
+# Per warehouse root: the run log as last read, and the state tables each open run wrote.
+_RUN_LOGS: dict[str, list[dict]] = {}
+_WRITTEN: dict[tuple[str, str], set[str]] = {}
+
 
 def calendar_block(calendar_key: str = "calendar_key"):
     """Partition value of a calendar key: 32 consecutive days share one block."""
@@ -57,12 +61,15 @@ class Warehouse:
 
     # Run log ---------------------------------------------------------------------------
     def completed_runs(self) -> list[dict]:
-        """Completed runs in the order they finished (one small row per run)."""
-        path = self.path("_runs")
-        if not self._exists(path):
-            return []
-        rows = self.spark.read.parquet(path).orderBy("completed_at", "run_id").collect()
-        return [r.asDict() for r in rows]
+        """Completed runs in the order they finished (one small row per run), read once."""
+        if self.root not in _RUN_LOGS:
+            path = self.path("_runs")
+            if not self._exists(path):
+                _RUN_LOGS[self.root] = []
+            else:
+                rows = self.spark.read.parquet(path).orderBy("completed_at", "run_id").collect()
+                _RUN_LOGS[self.root] = [r.asDict() for r in rows]
+        return _RUN_LOGS[self.root]
 
     def is_complete(self, run_id: str) -> bool:
         return any(r["run_id"] == run_id for r in self.completed_runs())
@@ -74,30 +81,41 @@ class Warehouse:
         return runs[-1] if runs else None
 
     def record_run(self, run_id: str, kind: str, run_date: dt.date) -> None:
-        """Mark a run complete; written last, after every table of the run."""
+        """Mark a run complete, with the state tables it wrote; written last."""
+        tables = sorted(_WRITTEN.get((self.root, run_id), set()))
         row = self.spark.createDataFrame(
-            [(kind, run_date, dt.datetime.now())],
-            "kind string, run_date date, completed_at timestamp_ntz")
+            [(kind, run_date, dt.datetime.now(), tables)],
+            "kind string, run_date date, completed_at timestamp_ntz, tables array<string>")
         row.write.mode("overwrite").parquet(self.path("_runs", f"run_id={run_id}"))
+        _RUN_LOGS.pop(self.root, None)
 
     # Whole-state tables (dimensions, prices, rejects) -------------------------------------
     def write_state(self, table: str, df: DataFrame, run_id: str) -> None:
         df.write.mode("overwrite").parquet(self.path(table, f"run_id={run_id}"))
+        _WRITTEN.setdefault((self.root, run_id), set()).add(table)
 
     def read_state(self, table: str, run_id: str | None = None) -> DataFrame:
-        run_id = run_id or self.latest_run()
+        run_id = run_id or self.state_run(table)
         if run_id is None:
             raise FileNotFoundError(f"no completed run holds {table}")
         return self.spark.read.parquet(self.path(table, f"run_id={run_id}"))
 
+    def wrote(self, table: str, run_id: str) -> bool:
+        """Whether ``run_id`` wrote ``table``: in this process, or as the run log records."""
+        if table in _WRITTEN.get((self.root, run_id), set()):
+            return True
+        return any(r["run_id"] == run_id and table in (r.get("tables") or [])
+                   for r in self.completed_runs())
+
     def state_run(self, table: str, before: str | None = None) -> str | None:
         """The latest completed run (before ``before``) that wrote ``table``."""
-        runs = [r["run_id"] for r in self.completed_runs()]
-        if before is not None and before in runs:
-            runs = runs[:runs.index(before)]
-        for run_id in reversed(runs):
-            if self._exists(self.path(table, f"run_id={run_id}")):
-                return run_id
+        runs = self.completed_runs()
+        ids = [r["run_id"] for r in runs]
+        if before is not None and before in ids:
+            runs = runs[:ids.index(before)]
+        for run in reversed(runs):
+            if table in (run.get("tables") or []):
+                return run["run_id"]
         return None
 
     # Facts ------------------------------------------------------------------------------
