@@ -246,7 +246,8 @@ def refresh_aggregate_days(wh: Warehouse, d: WarehouseDims, batch: DataFrame, ru
     """
     touched = batch.select("calendar_key").distinct()
     days = F.broadcast(touched)
-    fact = wh.read_fact().join(days, "calendar_key", "left_semi")
+    whole = wh.read_fact()
+    fact = whole.join(days, "calendar_key", "left_semi").select(*whole.columns)
     counts = []
     for name, df in aggregate_queries(fact, d).items():
         wh.refresh_aggregate_days(name, df, touched, run_id)

@@ -154,12 +154,17 @@ class Warehouse:
         """
         target = self.path("warehouse", table)
         days = touched_days.select("calendar_key").distinct()
+        if not self._exists(target):
+            self.write_aggregate(table, recomputed.join(F.broadcast(days), "calendar_key", "left_semi")
+                                 .select(*recomputed.columns))
+            return
         blocks = days.select(calendar_block().alias("calendar_block")).distinct()
-        previous = (self.spark.read.parquet(target)
-                    .join(F.broadcast(blocks), "calendar_block", "left_semi")
-                    .join(F.broadcast(days), "calendar_key", "left_anti"))
-        fresh = recomputed.join(F.broadcast(days), "calendar_key", "left_semi").withColumn(
-            "calendar_block", calendar_block())
+        current = self.spark.read.parquet(target)
+        previous = (current.join(F.broadcast(blocks), "calendar_block", "left_semi")
+                    .join(F.broadcast(days), "calendar_key", "left_anti")
+                    .select(*current.columns))
+        fresh = (recomputed.join(F.broadcast(days), "calendar_key", "left_semi")
+                 .select(*recomputed.columns).withColumn("calendar_block", calendar_block()))
         staged = self.path("_work", run_id, table)
         previous.unionByName(fresh.select(*previous.columns)).write.mode("overwrite").parquet(staged)
         (self.spark.read.parquet(staged).write.mode("overwrite")
