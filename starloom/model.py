@@ -173,6 +173,21 @@ FACT_COLUMNS = (
     "units", "revenue", "revenue_source", "measure_units", "tid",
     "customer_key", "store_key", "product_key", "calendar_key",
 )
+FACT_SCHEMA = T.StructType([
+    T.StructField("units", T.IntegerType()),
+    T.StructField("revenue", DECIMAL_MONEY),
+    T.StructField("revenue_source", T.StringType()),
+    T.StructField("measure_units", T.StringType()),
+    T.StructField("tid", T.StringType()),
+    T.StructField("customer_key", T.LongType()),
+    T.StructField("store_key", T.LongType()),
+    T.StructField("product_key", T.LongType()),
+    T.StructField("calendar_key", T.LongType()),
+])
+STAGED_FACT_SCHEMA = T.StructType(FACT_SCHEMA.fields + [
+    T.StructField("loaded", T.BooleanType()),
+    T.StructField("load_ts", T.TimestampNTZType()),
+])
 PRODUCT_COLUMNS = (
     "product_key", "product_id", "product_name", "vendor_id", "vendor_name",
     "category_id", "category_name", "product_type", "valid_from", "valid_until", "status",

@@ -111,7 +111,9 @@ def read_warehouse_tables(wh: Warehouse, run_id: str | None = None) -> dict[str,
     tables["fact_revenue"] = wh.read_fact()
     for name in ("daily_store_snapshot", "snapshot_wide", "snapshot_local_category",
                  "agg_by_category", "agg_by_category_region"):
-        tables[name] = wh.read_aggregate(name)
+        table = wh.read_aggregate(name)
+        if table is not None:
+            tables[name] = table
     return tables
 
 

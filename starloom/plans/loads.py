@@ -92,7 +92,7 @@ def publish_fact_batch(wh: Warehouse, staged: DataFrame, batch_id: str) -> None:
 
 
 def _fact_batch(wh: Warehouse, area: str, batch_id: str) -> DataFrame:
-    return (wh.spark.read.parquet(wh.path(area, "fact_revenue"))
+    return (wh.read_fact(area, with_batch=True)
             .filter(F.col("batch_id") == F.lit(batch_id)).drop("batch_id"))
 
 
@@ -101,7 +101,7 @@ def write_aggregates(wh: Warehouse, fact: DataFrame, dims_: WarehouseDims) -> di
     tables = aggregate_queries(fact, dims_)
     for name, df in tables.items():
         wh.write_aggregate(name, df)
-    return {name: wh.read_aggregate(name) for name in tables}
+    return {name: df for name in tables if (df := wh.read_aggregate(name)) is not None}
 
 
 def aggregate_queries(fact: DataFrame, d: WarehouseDims) -> dict[str, DataFrame]:
@@ -251,7 +251,10 @@ def refresh_aggregate_days(wh: Warehouse, d: WarehouseDims, batch: DataFrame, ru
     counts = []
     for name, df in aggregate_queries(fact, d).items():
         wh.refresh_aggregate_days(name, df, touched, run_id)
-        now = wh.read_aggregate(name).join(days, "calendar_key", "left_semi")
+        now = wh.read_aggregate(name)
+        if now is None:
+            continue
+        now = now.join(days, "calendar_key", "left_semi")
         counts.append(now.groupBy("calendar_key").count()
                       .select(F.lit(name).alias("aggregate"), "calendar_key",
                               F.col("count").alias("row_count")))
@@ -333,5 +336,5 @@ def nightly_refresh(spark: SparkSession, source: str, warehouse: str, run_date:
 
 
 def _fact_batches(wh: Warehouse, batches: list[str]) -> DataFrame:
-    return (wh.spark.read.parquet(wh.path("staging", "fact_revenue"))
+    return (wh.read_fact("staging", with_batch=True)
             .filter(F.col("batch_id").isin(*batches)).select(*LOADED_FACT_COLUMNS))

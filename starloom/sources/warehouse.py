@@ -19,8 +19,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from starloom.model import FACT_SCHEMA, STAGED_FACT_SCHEMA
+
 CALENDAR_BLOCK_DAYS = 32
 
 # Per warehouse root: the run log as last read, and the state tables each open run wrote.
@@ -127,10 +130,14 @@ class Warehouse:
 
     def read_fact(self, area: str = "warehouse", exclude_batches: list[str] | None = None,
                   with_batch: bool = False) -> DataFrame | None:
+        """The fact of one area with its declared layout; None before the first batch."""
         path = self.path(area, "fact_revenue")
-        if not self._exists(path):
+        base = STAGED_FACT_SCHEMA if area == "staging" else FACT_SCHEMA
+        schema = T.StructType(base.fields + [T.StructField("batch_id", T.StringType())])
+        try:
+            df = self.spark.read.schema(schema).parquet(path)
+        except AnalysisException:
             return None
-        df = self.spark.read.parquet(path)
         if exclude_batches:
             df = df.filter(~F.col("batch_id").isin(*exclude_batches))
         return df if with_batch else df.drop("batch_id")
@@ -141,8 +148,12 @@ class Warehouse:
         (df.withColumn("calendar_block", calendar_block()).write.mode("overwrite")
          .partitionBy("calendar_block").parquet(self.path("warehouse", table)))
 
-    def read_aggregate(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path("warehouse", table)).drop("calendar_block")
+    def read_aggregate(self, table: str) -> DataFrame | None:
+        """An aggregate table, or None while it holds no rows yet."""
+        try:
+            return self.spark.read.parquet(self.path("warehouse", table)).drop("calendar_block")
+        except AnalysisException:
+            return None
 
     def refresh_aggregate_days(self, table: str, recomputed: DataFrame, touched_days: DataFrame,
                                run_id: str) -> None:
