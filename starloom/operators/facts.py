@@ -37,9 +37,11 @@ def sale_line_units(soldvia: DataFrame) -> DataFrame:
     """One row per (tid, productid): items summed over the distinct rows of the line.
 
     Rows of one line differ only in the count, so the sum over distinct rows is the
-    sum of distinct non-null counts.
+    sum of distinct non-null counts. The lines are hash-partitioned on ``tid`` once:
+    both stages of the distinct sum and the header join reuse that partitioning, so
+    the largest table crosses the network a single time, and ``tid`` has no hot values.
     """
-    return (soldvia.groupBy("tid", "productid")
+    return (soldvia.repartition("tid").groupBy("tid", "productid")
             .agg(F.sum_distinct("noofitems").cast("int").alias("units")))
 
 
@@ -47,7 +49,7 @@ def rental_line_units(rentvia: DataFrame, valid_types_only: bool = True) -> Data
     """One row per (tid, productid, rentaltype): durations summed over distinct rows."""
     if valid_types_only:
         rentvia = rentvia.filter(F.col("rentaltype").isin("D", "W"))
-    return (rentvia.groupBy("tid", "productid", "rentaltype")
+    return (rentvia.repartition("tid").groupBy("tid", "productid", "rentaltype")
             .agg(F.sum_distinct("duration").cast("int").alias("units")))
 
 
