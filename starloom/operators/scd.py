@@ -36,14 +36,13 @@ def detect_changes(current: DataFrame, candidates: DataFrame, natural_key: Seque
     """
     natural_key, tracked = list(natural_key), list(tracked)
     cur = current.select(*natural_key, *[F.col(c).alias(f"cur_{c}") for c in current.columns
-                                         if c not in natural_key])
+                                         if c not in natural_key], F.lit(True).alias("_current"))
     joined = candidates.join(cur, natural_key, "left")
-    marker = [c for c in current.columns if c not in natural_key][0]
-    is_new = F.col(f"cur_{marker}").isNull()
+    is_new = F.col("_current").isNull()
     changed = _differs(tracked, [f"cur_{c}" for c in tracked])
     return (joined.withColumn("change_kind", F.when(is_new, F.lit("new"))
                               .when(changed, F.lit("changed")))
-            .filter(F.col("change_kind").isNotNull()))
+            .filter(F.col("change_kind").isNotNull()).drop("_current"))
 
 
 def scd2_merge(dim: DataFrame, candidates: DataFrame, natural_key: Sequence[str],
