@@ -25,7 +25,7 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 BANDS = 16
 # Window lengths in shingles; a template is looked for in the shortest that it fills by four fifths at most.
-WINDOWS = (2, 4, 10, 40, 160, 640)
+WINDOWS = (1, 4, 10, 40, 160, 640)
 _SEPARATORS = r"[^\p{L}\p{N}]+"
 
 
@@ -38,11 +38,24 @@ def _shingles(words: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.size(words) - SHINGLE_WORDS + 1), lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS)))
 
 
+def _nearest(shingles: Column, mask: int) -> Column:
+    """The smallest shingle hash after its bits were flipped by ``mask``."""
+    return F.array_min(F.transform(shingles, lambda h: h.bitwiseXOR(F.lit(mask))))
+
+
 def _bands(shingles: Column) -> Column:
-    """The shingle hash nearest to each of 16 fixed numbers, bit by bit: a min-hash for each of them."""
+    """16 min-hashes: for each of as many fixed numbers, the shingle hash that is nearest to it bit by bit."""
     masks = [(k * 0x9E3779B97F4A7C15) % (1 << 64) - (1 << 63) for k in range(1, BANDS + 1)]
-    return F.array(*[F.struct(F.lit(k).alias("band"), F.array_min(F.transform(shingles, lambda h, m=m: h.bitwiseXOR(F.lit(m)))).alias("value"))
-                     for k, m in enumerate(masks)])
+    return F.array(*[F.struct(F.lit(k).alias("band"), _nearest(shingles, mask).alias("value")) for k, mask in enumerate(masks)])
+
+
+def _window_keys(shingles: Column, length: int) -> Column:
+    """(length, start, band, value) of every window of ``length`` shingles, one starting each quarter of it."""
+    def keys(start: Column) -> Column:
+        return F.transform(_bands(F.slice(shingles, start, length)), lambda b: F.struct(
+            F.lit(length).alias("length"), start.alias("start"), b["band"].alias("band"), b["value"].alias("value")))
+
+    return F.flatten(F.transform(F.sequence(F.lit(1), F.size(shingles), F.lit(max(1, length // 4))), keys))
 
 
 def anchor_words(texts: Sequence[str], containment: float = CONTAINMENT) -> list[str]:
@@ -63,7 +76,7 @@ def anchor_words(texts: Sequence[str], containment: float = CONTAINMENT) -> list
 
 def _window_of(size: Column) -> Column:
     """The window length that templates of this many shingles are looked for in."""
-    fitting = F.coalesce(*[F.when(size <= w * 0.8, F.lit(w)) for w in WINDOWS], F.lit(WINDOWS[-1]))
+    fitting = F.coalesce(*[F.when(size <= max(1, int(w * 0.8)), F.lit(w)) for w in WINDOWS], F.lit(WINDOWS[-1]))
     return fitting.cast("int")
 
 
@@ -87,16 +100,15 @@ def scan(documents: DataFrame, templates: Sequence[tuple[str, str]] = LICENSE_TE
     texts = (texts_of(documents).filter(F.lower("text").rlike(anchors))
              .select("doc_id", _words(F.col("text")).alias("words")).filter(F.size("words") >= SHINGLE_WORDS)
              .select("doc_id", _shingles(F.col("words")).alias("shingles")))
-    starts = F.concat(*[F.transform(F.sequence(F.lit(1), F.size("shingles"), F.lit(max(1, n // 4))),
-                                    lambda i, n=n: F.struct(F.lit(n).alias("length"), i.alias("start"))) for n in lengths])
-    windows = (texts.select("doc_id", "shingles", F.inline(starts))
-               # What a match may reach beyond the window on either side comes along.
-               .select("doc_id", "length", F.greatest(F.lit(1), F.col("start") - F.col("length")).alias("from"),
-                       F.slice("shingles", F.greatest(F.lit(1), F.col("start") - F.col("length")), F.col("length") * 3).alias("around"),
-                       F.slice("shingles", F.col("start"), F.col("length")).alias("window"))
-               .select("doc_id", "length", "from", "around", F.inline(_bands(F.col("window")))))
+    # Only windows' keys leave a text's row; its shingles stay until a template is to be confirmed.
+    keys = F.concat(*[_window_keys(F.col("shingles"), n) for n in lengths])
     # The templates' bands are as many as the templates ask for, whatever the input.
-    candidates = (windows.join(F.broadcast(bands), ["length", "band", "value"])
+    hits = (texts.select("doc_id", F.inline(keys)).join(F.broadcast(bands), ["length", "band", "value"])
+            .select("doc_id", "template", "length", "start").distinct())
+    # What a match may reach beyond its window on either side is compared as well.
+    first_near = F.greatest(F.lit(1), F.col("start") - F.col("length"))
+    candidates = (hits.join(texts, "doc_id")
+                  .select("doc_id", "template", first_near.alias("from"), F.slice("shingles", first_near, F.col("length") * 3).alias("around"))
                   .join(F.broadcast(known.select("template", "license", "wanted")), "template"))
     share = F.size(F.array_intersect("wanted", "around")) / F.size("wanted")
     first = F.array_min(F.transform(F.array_intersect("wanted", "around"), lambda h: F.array_position("around", h)))
