@@ -139,6 +139,7 @@ def line_candidates(sales_headers: DataFrame, soldvia: DataFrame, rental_headers
     visible are left out: they belong to a later load, not to the rejects.
     """
     if visible is not None:
+        visible = F.coalesce(visible, F.lit(False))  # a header without a date is not visible
         hidden = (sales_headers.filter(~visible).select("tid").withColumn("kind", F.lit(KIND_SALE))
                   .unionByName(rental_headers.filter(~visible).select("tid")
                                .withColumn("kind", F.lit(KIND_RENTAL))))

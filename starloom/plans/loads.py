@@ -125,9 +125,13 @@ def initial_warehouse_load(spark: SparkSession, source: str, warehouse: str,
     all versions open from the start of history. Transactions that had arrived by the
     end of that day and are dated on or before it become fact rows; lines failing a
     lookup are written to the rejects with their reason. A rerun replaces every table.
+    A warehouse that holds another cut-over or later runs is refused, since its facts would
+    no longer fit the new dimensions; load into a new folder instead.
     """
     wh = Warehouse(spark, warehouse)
     run_id = f"initial-{cutover.isoformat()}"
+    if wh.other_batches(run_id):
+        raise ValueError(f"{warehouse} already holds other loads than {run_id}")
     load_ts = start_of_day(cutover)
     tables = read_operational(spark, source)
     star = StarBuild(spark, tables, end_of_day(cutover), visible_headers(cutover, cutover))
@@ -252,12 +256,10 @@ def refresh_aggregate_days(wh: Warehouse, d: WarehouseDims, batch: DataFrame, ru
     for name, df in aggregate_queries(fact, d).items():
         wh.refresh_aggregate_days(name, df, touched, run_id)
         now = wh.read_aggregate(name)
-        if now is None:
-            continue
-        now = now.join(days, "calendar_key", "left_semi")
-        counts.append(now.groupBy("calendar_key").count()
+        rows = touched.withColumn("count", F.lit(0)) if now is None else now.groupBy("calendar_key").count()
+        counts.append(touched.join(rows, "calendar_key", "left")
                       .select(F.lit(name).alias("aggregate"), "calendar_key",
-                              F.col("count").alias("row_count")))
+                              F.coalesce("count", F.lit(0)).cast("long").alias("row_count")))
     result = counts[0]
     for part in counts[1:]:
         result = result.unionByName(part)

@@ -2,8 +2,8 @@
 
 Plain Parquet has no in-place update, so the warehouse never rewrites what it reads:
 
-* the fact (warehouse and staging copies) is partitioned by ``batch_id``; a batch is
-  written with dynamic partition overwrite, so a retry replaces exactly its own rows;
+* the fact (warehouse and staging copies) has a folder for each ``batch_id``; writing a batch
+  overwrites its folder, so a retry replaces exactly its own rows, even if none are left;
 * dimension and price tables are written as a whole new state per run under
   ``<table>/run_id=<run>``; readers take the state of the latest completed run;
 * aggregates are partitioned by ``calendar_block`` (32-day blocks of the calendar key)
@@ -26,8 +26,7 @@ from starloom.model import FACT_SCHEMA, STAGED_FACT_SCHEMA
 
 CALENDAR_BLOCK_DAYS = 32
 
-# Per warehouse root: the run log as last read, and the state tables each open run wrote.
-_RUN_LOGS: dict[str, list[dict]] = {}
+# The state tables that each open run has written, by warehouse root and run.
 _WRITTEN: dict[tuple[str, str], set[str]] = {}
 
 
@@ -38,7 +37,7 @@ def calendar_block(calendar_key: str = "calendar_key"):
 
 def materialize_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``target`` with ``df`` and return it read back."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
@@ -51,6 +50,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._runs: list[dict] | None = None  # the run log as this object first read it
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
@@ -65,14 +65,14 @@ class Warehouse:
     # Run log ---------------------------------------------------------------------------
     def completed_runs(self) -> list[dict]:
         """Completed runs in the order they finished (one small row per run), read once."""
-        if self.root not in _RUN_LOGS:
+        if self._runs is None:
             path = self.path("_runs")
             if not self._exists(path):
-                _RUN_LOGS[self.root] = []
+                self._runs = []
             else:
                 rows = self.spark.read.parquet(path).orderBy("completed_at", "run_id").collect()
-                _RUN_LOGS[self.root] = [r.asDict() for r in rows]
-        return _RUN_LOGS[self.root]
+                self._runs = [r.asDict() for r in rows]
+        return self._runs
 
     def is_complete(self, run_id: str) -> bool:
         return any(r["run_id"] == run_id for r in self.completed_runs())
@@ -90,7 +90,7 @@ class Warehouse:
             [(kind, run_date, dt.datetime.now(), tables)],
             "kind string, run_date date, completed_at timestamp_ntz, tables array<string>")
         row.write.mode("overwrite").parquet(self.path("_runs", f"run_id={run_id}"))
-        _RUN_LOGS.pop(self.root, None)
+        self._runs = None
 
     # Whole-state tables (dimensions, prices, rejects) -------------------------------------
     def write_state(self, table: str, df: DataFrame, run_id: str) -> None:
@@ -123,10 +123,8 @@ class Warehouse:
 
     # Facts ------------------------------------------------------------------------------
     def write_fact_batch(self, df: DataFrame, batch_id: str, area: str = "warehouse") -> None:
-        """Write one batch of fact rows, replacing any earlier copy of that batch only."""
-        (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(self.path(area, "fact_revenue")))
+        """Write one batch of fact rows, replacing any earlier copy of that batch, by no rows too."""
+        df.write.mode("overwrite").parquet(self.path(area, "fact_revenue", f"batch_id={batch_id}"))
 
     def read_fact(self, area: str = "warehouse", exclude_batches: list[str] | None = None,
                   with_batch: bool = False) -> DataFrame | None:
@@ -142,11 +140,17 @@ class Warehouse:
             df = df.filter(~F.col("batch_id").isin(*exclude_batches))
         return df if with_batch else df.drop("batch_id")
 
+    def other_batches(self, batch_id: str) -> bool:
+        """Whether either copy of the fact, or the run log, holds anything but ``batch_id``."""
+        facts = [f for f in (self.read_fact(a, with_batch=True) for a in ("staging", "warehouse")) if f is not None]
+        return (any(r["run_id"] != batch_id for r in self.completed_runs())
+                or any(not f.filter(F.col("batch_id") != batch_id).isEmpty() for f in facts))
+
     # Aggregates ---------------------------------------------------------------------------
     def write_aggregate(self, table: str, df: DataFrame) -> None:
         """Replace a whole aggregate table, partitioned by calendar block."""
         (df.withColumn("calendar_block", calendar_block()).write.mode("overwrite")
-         .partitionBy("calendar_block").parquet(self.path("warehouse", table)))
+         .option("partitionOverwriteMode", "static").partitionBy("calendar_block").parquet(self.path("warehouse", table)))
 
     def read_aggregate(self, table: str) -> DataFrame | None:
         """An aggregate table, or None while it holds no rows yet."""

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from helpers import D, base_masters, day, ts, write_source
+from starloom.model import FACT_SCHEMA
 from starloom.plans import reports
-from starloom.plans.loads import daily_fact_refresh, initial_warehouse_load, nightly_refresh
+from starloom.plans.loads import daily_fact_refresh, initial_warehouse_load, late_fact_refresh, nightly_refresh
 from starloom.session import shared_work_dir
+from starloom.sources.warehouse import Warehouse
+from starloom.streaming.fact_stream import FACT_STREAM_SCHEMA, current_lines
 
 
 def _source(spark, **transactions):
@@ -112,25 +117,62 @@ def test_repeated_lines_count_distinct_rows_once(spark):
     assert len(line) == 1 and line[0].units == 5 and line[0].revenue == D("50.00")
 
 
-def test_daily_refresh_loads_once_and_late_rows_keep_their_day(spark):
-    src = _source(
-        spark,
-        sales_txn=[("T1000", "1-1-300", "S3", day("2019-12-30"), ts("2019-12-30")),
-                   ("T96666", "1-1-200", "S1", day("2020-01-02"), ts("2020-01-02")),
-                   ("T12355", "1-1-200", "S2", day("2019-11-02"), ts("2020-01-02")),
-                   ("T12345", "1-1-200", "S2", day("2020-01-02"), ts("2020-01-02"))],
-        soldvia=[("2X2", "T1000", 1), ("2X4", "T96666", 3), ("8X8", "T96666", 1), ("2X2", "T12355", 1)],
-    )
-    root = shared_work_dir(spark, "scenario-daily")
+# A made-up winter: a tent sold before the cut-over, a kayak trip's purchases two days into the year,
+# and an October receipt that turns up with them.
+WINTER_SALES = [("T71", "1-1-300", "S3", day("2019-12-28"), ts("2019-12-28")),
+                ("T72", "1-1-200", "S1", day("2020-01-02"), ts("2020-01-02")),
+                ("T73", "0-0-100", "S2", day("2019-10-17"), ts("2020-01-02"))]
+WINTER_LINES = [("8X8", "T71", 1), ("6X9", "T72", 1), ("2X2", "T72", 2), ("2X4", "T73", 4)]
+
+
+def test_nightly_refresh_loads_once_and_late_rows_keep_their_day(spark):
+    src = _source(spark, sales_txn=WINTER_SALES, soldvia=WINTER_LINES)
+    root = shared_work_dir(spark, "scenario-nightly")
     initial_warehouse_load(spark, src, root, dt.date(2019, 12, 31))
-    added = daily_fact_refresh(spark, src, root, dt.date(2020, 1, 2)).collect()
-    assert sorted(r.tid for r in added) == ["T96666", "T96666"]
-    again = daily_fact_refresh(spark, src, root, dt.date(2020, 1, 2)).collect()
-    assert sorted(r.tid for r in again) == ["T96666", "T96666"]
-    root2 = shared_work_dir(spark, "scenario-nightly")
-    initial_warehouse_load(spark, src, root2, dt.date(2019, 12, 31))
-    night = nightly_refresh(spark, src, root2, dt.date(2020, 1, 2)).collect()
-    assert sorted(r.tid for r in night) == ["T12355", "T96666", "T96666"]
-    late = [r for r in night if r.tid == "T12355"][0]
-    assert late.calendar_key == (dt.date(2019, 11, 2) - dt.date(2013, 1, 1)).days + 1
-    assert nightly_refresh(spark, src, root2, dt.date(2020, 1, 2)).count() == 0
+    night = nightly_refresh(spark, src, root, dt.date(2020, 1, 2)).collect()
+    assert sorted((r.tid, r.units) for r in night) == [("T72", 1), ("T72", 2), ("T73", 4)]
+    late = next(r for r in night if r.tid == "T73")
+    assert late.calendar_key == (dt.date(2019, 10, 17) - dt.date(2013, 1, 1)).days + 1
+    assert nightly_refresh(spark, src, root, dt.date(2020, 1, 2)).count() == 0
+    with pytest.raises(ValueError):
+        initial_warehouse_load(spark, src, root, dt.date(2019, 11, 30))
+
+
+def test_retried_night_writes_no_duplicates(spark):
+    """The late load takes a line added to a loaded sale; the night then stops and is run again."""
+    src = _source(spark, sales_txn=WINTER_SALES, soldvia=WINTER_LINES)
+    root = shared_work_dir(spark, "scenario-retry")
+    run_date = dt.date(2020, 1, 2)
+    initial_warehouse_load(spark, src, root, dt.date(2019, 12, 31))
+    daily_fact_refresh(spark, src, root, run_date)
+    grown = _source(spark, sales_txn=WINTER_SALES, soldvia=[*WINTER_LINES, ("2X4", "T72", 6)])
+    late_fact_refresh(spark, grown, root, run_date)
+    nightly_refresh(spark, grown, root, run_date)
+    lines = Warehouse(spark, root).read_fact().collect()
+    assert sorted((r.tid, r.units) for r in lines) == [("T71", 1), ("T72", 1), ("T72", 2), ("T72", 6), ("T73", 4)]
+
+
+def test_receipt_without_a_date_makes_no_rejects(spark):
+    src = _source(spark, sales_txn=[("T81", "1-1-200", "S1", None, ts("2019-05-01"))], soldvia=[("2X4", "T81", 1)])
+    root = shared_work_dir(spark, "scenario-undated")
+    initial_warehouse_load(spark, src, root, dt.date(2019, 12, 31))
+    assert Warehouse(spark, root).read_state("warehouse/fact_rejects").count() == 0
+
+
+def test_writes_replace_earlier_rows_even_by_none(spark):
+    wh = Warehouse(spark, shared_work_dir(spark, "replace"))
+    rows = spark.createDataFrame([(1, D("2.00"), "Sales", "each", "T1", 1, 1, 1, day_key) for day_key in (1, 900)], FACT_SCHEMA)
+    wh.write_fact_batch(rows, "night")
+    wh.write_fact_batch(rows.limit(0), "night")
+    assert wh.read_fact().count() == 0
+    wh.write_aggregate("by_day", rows)
+    wh.write_aggregate("by_day", rows.filter("calendar_key = 1"))
+    assert wh.read_aggregate("by_day").count() == 1
+
+
+def test_latest_version_of_a_streamed_line_counts(spark):
+    def version(batch, units):
+        return (units, D("2.00") * units, "Sales", "each", "T1", 1, 1, 1, 1, batch)
+
+    fact = spark.createDataFrame([version("stream-1", 3), version("stream-2", 5)], FACT_STREAM_SCHEMA)
+    assert [r.units for r in current_lines(fact).collect()] == [5]
