@@ -24,12 +24,17 @@ def sampled_texts(documents: DataFrame, labelled: DataFrame, rows: int) -> DataF
     """Texts of at most ``rows`` documents of each label: (doc_id, label, text).
 
     ``labelled`` holds (doc_id, label). The choice follows a hash of the id, so it doesn't
-    depend on the order or partitioning of the rows. Only ids are ranked; the chosen ones
-    are few enough to broadcast because their number is bounded.
+    depend on the order or partitioning of the rows. Only ids whose hash is small enough for
+    about twice the rows asked for are ranked, so a frequent label ranks no more than a rare one.
+    The chosen ids are few enough to broadcast because their number is bounded.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.withColumn("_rank", F.row_number().over(order))
-              .filter(F.col("_rank") <= rows).select("doc_id", "label"))
+    space = 1 << 40
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(space))
+    totals = labelled.groupBy("label").agg(F.count("*").alias("_total"))  # a row for each label
+    near = (labelled.join(F.broadcast(totals), "label").withColumn("_place", place)
+            .filter(F.col("_place") * F.col("_total").cast("double") < float(space) * (2 * rows + 100)))
+    order = Window.partitionBy("label").orderBy("_place", "doc_id")
+    chosen = near.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= rows).select("doc_id", "label")
     return texts_of(documents).join(F.broadcast(chosen), "doc_id")
 
 
