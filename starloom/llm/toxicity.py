@@ -77,7 +77,6 @@ def fit(texts: Sequence[str], toxic: np.ndarray, class_weights: np.ndarray | Non
     weights = np.zeros(1 << FEATURE_BITS, dtype=np.float32)
     if not len(texts) or toxic.min() == toxic.max():
         return ToxicityModel(weights, -30.0 if not len(texts) or not toxic.max() else 30.0)
-    parts, sentences, texts_of_sentences, n_sentences = [], [], [], 0
     size = 1 << FEATURE_BITS
     having = np.zeros((2, size))  # clean and toxic texts that have a feature
     for first, chunk in chunks(texts):
@@ -85,20 +84,21 @@ def fit(texts: Sequence[str], toxic: np.ndarray, class_weights: np.ndarray | Non
         pairs = np.unique(text_of[owner] << FEATURE_BITS | features)
         for kind in (0, 1):
             having[kind] += np.bincount(pairs[toxic[first + (pairs >> FEATURE_BITS)] == kind] & (size - 1), minlength=size)
-        parts.append(features.astype(np.int32))
-        sentences.append((owner + n_sentences).astype(np.int32))
-        texts_of_sentences.append(text_of + first)
-        n_sentences += len(text_of)
     # Weights are never negative, so only features that toxic texts have more often can get one;
     # those in fewer than three toxic texts would teach nothing about other texts.
     ratio = np.log((having[1] + 0.5) / (having[0] + 0.5) * ((toxic == 0).sum() / (toxic == 1).sum()))
     useful = (ratio > 0) & (having[1] >= 3)
     vocabulary = np.flatnonzero(useful)
     number = np.cumsum(useful) - 1
-    kept = [useful[f] for f in parts]
-    column = number[np.concatenate([f[k] for f, k in zip(parts, kept)])]
-    sentence = np.concatenate([s[k] for s, k in zip(sentences, kept)])
-    text_of = np.concatenate(texts_of_sentences)
+    columns, sentences, texts_of_sentences, n_sentences = [], [], [], 0
+    for first, chunk in chunks(texts):  # a second pass, so that the many other features are never held together
+        features, owner, of_text, _ = sentence_features(chunk)
+        kept = useful[features]
+        columns.append(number[features[kept]])
+        sentences.append(owner[kept] + n_sentences)
+        texts_of_sentences.append(of_text + first)
+        n_sentences += len(of_text)
+    column, sentence, text_of = map(np.concatenate, (columns, sentences, texts_of_sentences))
     w = START * ratio[vocabulary] * having[1][vocabulary] / (having[1][vocabulary] + 10)
     b = -6.0
     m, v, each = np.zeros(len(w) + 1), np.zeros(len(w) + 1), class_weights if class_weights is not None else np.ones(len(texts))
