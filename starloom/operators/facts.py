@@ -8,15 +8,14 @@ hot keys otherwise (one product holds a tenth of all sales lines).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import money, transaction_kind
+from starloom.functions.columns import money
 from starloom.model import (
-    FACT_COLUMNS, KIND_RENTAL, KIND_SALE, RENTAL, REVENUE_DAILY, REVENUE_SALES, REVENUE_WEEKLY,
+    FACT_COLUMNS, KIND_RENTAL, KIND_SALE, PRICE_TYPE_SOURCE, RENTAL, REVENUE_DAILY, REVENUE_SALES, REVENUE_WEEKLY,
     SALES, UNITS_DAILY, UNITS_SALES, UNITS_WEEKLY,
 )
 from starloom.operators.joins import lookup
@@ -219,19 +218,20 @@ def effective_versions(dim: DataFrame, natural_key: Sequence[str]) -> DataFrame:
     })
 
 
-def _covers(date_col: str) -> Column:
-    d = F.col(date_col)
-    return ((F.col("eff_from").isNull() | (F.col("eff_from") <= d))
-            & (F.col("eff_until").isNull() | (d <= F.col("eff_until"))))
-
-
-def asof_lookup(lines: DataFrame, versions: DataFrame, keys: Sequence[str], key_col: str,
+def asof_lookup(lines: DataFrame, versions: DataFrame, keys: Sequence[str], value: str,
                 date_col: str = "tdate", how: str = "inner") -> DataFrame:
-    """Equi-join on the natural key with the validity range as a residual condition."""
-    right = versions.select(*[F.col(k).alias(f"_v_{k}") for k in keys], key_col, "eff_from", "eff_until")
-    cond = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"_v_{k}") for k in keys]) & _covers(date_col)
-    joined = lines.join(right, cond, how)
-    return joined.drop(*[f"_v_{k}" for k in keys], "eff_from", "eff_until")
+    """Add ``value`` of the member version that covers each line's date.
+
+    A member's few versions travel as one row, so the join has unique keys, hot members are
+    split off as in every other lookup, and no line can fan out.
+    """
+    packed = versions.groupBy(*keys).agg(
+        F.collect_list(F.struct(value, "eff_from", "eff_until")).alias("_versions"))
+    day = F.col(date_col)
+    valid = F.filter("_versions", lambda v: (v["eff_from"].isNull() | (v["eff_from"] <= day))
+                     & (v["eff_until"].isNull() | (day <= v["eff_until"])))
+    joined = lookup(lines, packed, keys, how).withColumn(value, F.get(valid, F.lit(0))[value]).drop("_versions")
+    return joined if how == "left" else joined.filter(F.col(value).isNotNull())
 
 
 def fact_lookup_asof(lines: DataFrame, customer_versions: DataFrame, dim_store: DataFrame,
@@ -259,31 +259,35 @@ def _other_lookups(lines: DataFrame, dim_customer: DataFrame, dim_store: DataFra
     return lookup(joined, _customers(dim_customer), ["customerid"])
 
 
+def _one_product(lines: DataFrame, dim_product: DataFrame, matches: Callable[[Column], Column]) -> DataFrame:
+    """Lines for which exactly one product row of their id ``matches`` by its type, with its key."""
+    products = dim_product.groupBy(F.col("product_id").alias("productid")).agg(
+        F.collect_list(F.struct("product_type", "product_key")).alias("_products"))
+    found = lookup(lines, products, ["productid"]).withColumn(
+        "_products", F.filter("_products", lambda p: matches(p["product_type"])))
+    return (found.filter(F.size("_products") == 1)
+            .withColumn("product_key", F.get("_products", F.lit(0))["product_key"]).select(*FACT_COLUMNS))
+
+
 def fact_lookup_contains(lines: DataFrame, dim_customer: DataFrame, dim_store: DataFrame,
                          dim_product: DataFrame, dim_calendar: DataFrame) -> DataFrame:
     """Product lookup on the same id where the upper-cased label contains the upper-cased type.
 
     Lines with more than one matching product row are dropped, as are lines with none.
     """
-    products = dim_product.select(F.col("product_id").alias("_pid"), "product_type", "product_key")
-    cond = (F.col("productid") == F.col("_pid")) & F.upper(F.col("revenue_source")).contains(
-        F.upper(F.col("product_type")))
-    matched = _other_lookups(lines, dim_customer, dim_store, dim_calendar).join(products, cond)
-    matches = F.count(F.lit(1)).over(Window.partitionBy(*LINE_KEY))
-    return matched.withColumn("_matches", matches).filter(F.col("_matches") == 1).select(*FACT_COLUMNS)
+    label = F.upper(F.col("revenue_source"))
+    return _one_product(_other_lookups(lines, dim_customer, dim_store, dim_calendar), dim_product,
+                        lambda product_type: label.contains(F.upper(product_type)))
 
 
 def fact_lookup_prefix(lines: DataFrame, dim_customer: DataFrame, dim_store: DataFrame,
                        dim_product: DataFrame, dim_calendar: DataFrame) -> DataFrame:
     """Product lookup: sales match a type starting with 'S'; 'Daily%'/'Weekly%' labels match 'Rental'."""
-    products = dim_product.select(F.col("product_id").alias("_pid"), "product_type", "product_key")
     source = F.col("revenue_source")
-    sale_match = (source == F.lit(REVENUE_SALES)) & (F.left(F.col("product_type"), F.lit(1)) == F.lit("S"))
-    rental_match = ((source.startswith("Daily") | source.startswith("Weekly"))
-                    & (F.col("product_type") == F.lit(RENTAL)))
-    cond = (F.col("productid") == F.col("_pid")) & (sale_match | rental_match)
-    matched = _other_lookups(lines, dim_customer, dim_store, dim_calendar).join(products, cond)
-    return matched.select(*FACT_COLUMNS)
+    rented = source.startswith("Daily") | source.startswith("Weekly")
+    return _one_product(_other_lookups(lines, dim_customer, dim_store, dim_calendar), dim_product,
+                        lambda product_type: ((source == F.lit(REVENUE_SALES)) & product_type.startswith("S"))
+                        | (rented & (product_type == F.lit(RENTAL))))
 
 
 def fact_backfill_source(fact: DataFrame, source_rows: DataFrame) -> DataFrame:
@@ -303,5 +307,16 @@ def fact_reprice(fact: DataFrame, prices: DataFrame, price_type: str, revenue_so
     ).select(*FACT_COLUMNS)
 
 
-def fact_kind(fact: DataFrame) -> DataFrame:
-    return fact.withColumn("kind", transaction_kind())
+def fact_historical_prices(fact: DataFrame, prices: DataFrame, dim_calendar: DataFrame) -> DataFrame:
+    """Restate revenue as units times the price in force on each row's day.
+
+    The earliest price of a key and type also covers all earlier days, the current one all
+    later days. A row whose product has no price on its day keeps its revenue.
+    """
+    price_types = F.create_map(*[F.lit(x) for kind, source in PRICE_TYPE_SOURCE.items() for x in (source, kind)])
+    dated = lookup(fact.withColumn("price_type", price_types[F.col("revenue_source")]), _days(dim_calendar),
+                   ["calendar_key"], how="left", size_checked=True)
+    versions = effective_versions(prices, ["product_key", "price_type"])
+    priced = asof_lookup(dated, versions, ["product_key", "price_type"], "price", how="left")
+    return priced.withColumn("revenue", F.when(F.col("price").isNotNull(), money(F.col("units") * F.col("price")))
+                             .otherwise(F.col("revenue"))).select(*FACT_COLUMNS)

@@ -235,3 +235,28 @@ def replay_history(initial: DataFrame, daily_states: DataFrame, natural_key: Seq
         types = dict(initial.dtypes)
         history = history.withColumns({c: F.lit(None).cast(types[c]) for c in extra})
     return untouched.select(*columns).unionByName(history.select(*columns))
+
+
+def replay_prices(initial: DataFrame, daily_prices: DataFrame, versions: DataFrame,
+                  natural_key: Sequence[str]) -> DataFrame:
+    """The price table after one nightly price merge per day, computed in one pass.
+
+    ``initial`` holds the open prices before the period, ``daily_prices`` the end-of-day price
+    (``natural_key``, price_type, day, price) of each day with a save, and ``versions`` the
+    product dimension after the period. A price starts when its key becomes current or when it
+    changes meanwhile; it ends before the next change, to null too, or with its key.
+    """
+    keys = versions.select("product_key", *natural_key, F.col("valid_from").alias("_from"),
+                           F.col("valid_until").alias("_until"), F.col("status").alias("_status"))
+    columns = ["product_key", "price_type", "day", "price", "_until", "_status"]
+    saved = (daily_prices.join(keys, list(natural_key))
+             .filter(F.col("day").between(F.col("_from"), F.col("_until"))).select(*columns))
+    opening = initial.withColumnRenamed("valid_from", "day").join(keys, "product_key").select(*columns)
+    order = Window.partitionBy("product_key", "price_type").orderBy("day")
+    changes = (opening.unionByName(saved).withColumn("_before", F.lag("price").over(order))
+               .filter(~F.col("price").eqNullSafe(F.col("_before")))
+               .withColumn("_next", F.lead("day").over(order)))
+    return changes.filter(F.col("price").isNotNull()).select(
+        "product_key", "price", "price_type", F.col("day").alias("valid_from"),
+        F.coalesce(F.date_sub("_next", 1), "_until").alias("valid_until"),
+        F.when(F.col("_next").isNotNull(), F.lit(EXPIRED)).otherwise(F.col("_status")).alias("status"))

@@ -204,6 +204,20 @@ def product_history(view: MasterView, initial: DataFrame, start: dt.date, end: d
                               [F.col("day"), type_rank, F.col("product_id")])
 
 
+def price_history(view: MasterView, initial: DataFrame, products: DataFrame, start: dt.date,
+                  end: dt.date) -> DataFrame:
+    """Price table after the price merges of each day; ``products`` is the product history of the period."""
+    def prices(table: str, column: str, price_type: str, product_type: str) -> DataFrame:
+        return _daily(view.tables[table], "productid", start, end).select(
+            F.col("productid").alias("product_id"), F.lit(product_type).alias("product_type"),
+            F.lit(price_type).alias("price_type"), "day", F.col(column).alias("price"))
+
+    daily = (prices("product", "productprice", PRICE_SALES, SALES)
+             .unionByName(prices("rental_product", "productpricedaily", PRICE_DAILY, RENTAL))
+             .unionByName(prices("rental_product", "productpriceweekly", PRICE_WEEKLY, RENTAL)))
+    return scd.replay_prices(initial, daily, products, PRODUCT_KEY)
+
+
 def _members_by_day(daily: DataFrame, view: MasterView, product_type: str) -> DataFrame:
     vendors = F.broadcast(view.tables["vendor"].select("vendorid", "vendorname"))
     categories = F.broadcast(view.tables["category"].select("categoryid", "categoryname"))
@@ -223,20 +237,6 @@ def scd2_detect_changes(spark: SparkSession, source: str, cutover: dt.date = DEF
     return detect_product_changes(view, view.star(cutover).dim_product, run_date)
 
 
-def new_sales_products(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER,
-                       run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Sold products the dimension has never seen, valid from the run date."""
-    view = MasterView.from_source(spark, source)
-    return add_new_products(view, view.star(cutover).dim_product, run_date, SALES)
-
-
-def new_rental_products(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER,
-                        run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Rented products the dimension has never seen, valid from the run date."""
-    view = MasterView.from_source(spark, source)
-    return add_new_products(view, view.star(cutover).dim_product, run_date, RENTAL)
-
-
 def new_sales_prices(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER,
                      run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Unit sales prices for current sold keys that have none."""
@@ -254,13 +254,6 @@ def new_rental_prices(spark: SparkSession, source: str, cutover: dt.date = DEFAU
     return add_new_rental_prices(view, added, run_date)
 
 
-def new_customers(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER,
-                  run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Customers the dimension has never seen, valid from the run date."""
-    view = MasterView.from_source(spark, source)
-    return add_new_customers(view, view.star(cutover).dim_customer, run_date)
-
-
 def customer_keys(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER,
                   known_by: dt.date = DEFAULT_REPLAY_END) -> DataFrame:
     """Keys of every customer known by ``known_by``: existing keys kept, new ones numbered above."""
@@ -272,27 +265,6 @@ def customer_keys(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_C
     return existing.unionByName(added.select("customer_id", "customer_key"))
 
 
-def scd2_product_sales(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER,
-                       run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The product dimension after the sold-product Type 2 merge for the run date."""
-    view = MasterView.from_source(spark, source)
-    return merge_products(view, view.star(cutover).dim_product, run_date, SALES)
-
-
-def scd2_product_rental(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER,
-                        run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The product dimension after the rented-product Type 2 merge for the run date."""
-    view = MasterView.from_source(spark, source)
-    return merge_products(view, view.star(cutover).dim_product, run_date, RENTAL)
-
-
-def scd2_customer(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER,
-                  run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The customer dimension after the Type 2 merge for the run date."""
-    view = MasterView.from_source(spark, source)
-    return merge_customers(view, view.star(cutover).dim_customer, run_date)
-
-
 def scd2_price_sales(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER,
                      run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """The price table after versioning unit sales prices for the run date."""
@@ -345,3 +317,12 @@ def scd2_product_history_replay(spark: SparkSession, source: str, cutover: dt.da
     """Product Type 2 history from the cut-over to ``end``, one pair of merges per day."""
     view = MasterView.from_source(spark, source)
     return product_history(view, view.star(cutover).dim_product, cutover, end)
+
+
+def scd2_price_history_replay(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER,
+                              end: dt.date = DEFAULT_REPLAY_END) -> DataFrame:
+    """Sales and rental price history from the cut-over to ``end``, one pair of merges per day."""
+    view = MasterView.from_source(spark, source)
+    initial = view.star(cutover)
+    products = product_history(view, initial.dim_product, cutover, end)
+    return price_history(view, initial.product_price, products, cutover, end)

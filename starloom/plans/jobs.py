@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import add_audit_columns
 from starloom.model import (
-    DEFAULT_CUTOVER, DEFAULT_RUN_DATE, OPERATIONAL_SCHEMAS, OPERATIONAL_TABLES,
+    DEFAULT_CUTOVER, DEFAULT_REPLAY_END, DEFAULT_RUN_DATE, OPERATIONAL_SCHEMAS, OPERATIONAL_TABLES,
     REQUIRED_KEY_COLUMNS, REVENUE_WEEKLY, end_of_day,
 )
 from starloom.operators import aggregates as agg
+from starloom.operators import dimensions as dims
 from starloom.operators import facts
 from starloom.plans import checks, loads
 from starloom.plans.build import StarBuild, visible_headers
+from starloom.plans.history import MasterView, customer_history, price_history, product_history
 from starloom.session import shared_work_dir
 from starloom.sources.operational import conform_schema, read_operational, table_location
 from starloom.sources.warehouse import Warehouse
@@ -126,7 +128,7 @@ def publish_dimensions(spark: SparkSession, source: str, cutover: dt.date = DEFA
     run_id = f"initial-{cutover.isoformat()}"
     load_ts = dt.datetime.combine(cutover, dt.time())
     for name in ("dim_calendar", "dim_store", "dim_product", "product_price", "dim_customer"):
-        loads._write_dimension(wh, name, getattr(star, name), run_id, load_ts)
+        loads.stage_and_publish_dimension(wh, name, getattr(star, name), run_id, load_ts)
     return wh.read_state("warehouse/dim_product", run_id)
 
 
@@ -164,8 +166,9 @@ def publish_aggregates(spark: SparkSession, source: str) -> DataFrame:
         rows.append(joined.agg(F.count(F.lit(1)).alias("row_count"),
                                F.count_if(orphan).alias("orphans"))
                     .select(F.lit(name).alias("table_name"), "row_count", "orphans"))
-    result = rows[0]
-    for part in rows[1:]:
+    empty = [(name, 0, 0) for name in loads.AGGREGATE_TABLES if name not in written]
+    result = spark.createDataFrame(empty, "table_name string, row_count long, orphans long")
+    for part in rows:
         result = result.unionByName(part)
     return result
 
@@ -240,16 +243,7 @@ def dimension_refresh(spark: SparkSession, source: str, cutover: dt.date = DEFAU
     """Initial load, then the nightly dimension maintenance alone; returns the changed rows."""
     root = _fresh(spark, "dimension-refresh")
     loads.initial_warehouse_load(spark, source, root, cutover)
-    wh = Warehouse(spark, root)
-    run_id = f"dimensions-{run_date.isoformat()}"
-    if wh.is_complete(run_id):
-        return spark.createDataFrame([], "dimension string, row_key bigint, price_type string, "
-                                         "valid_from date, valid_until date, status string")
-    _, changed = loads.dimension_refresh_run(spark, source, root, run_date, run_id)
-    target = wh.path("_work", run_id, "changed")
-    changed.write.mode("overwrite").parquet(target)
-    wh.record_run(run_id, "dimensions", run_date)
-    return spark.read.parquet(target)
+    return loads.dimension_refresh(spark, source, root, run_date)
 
 
 def aggregate_refresh(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER,
@@ -316,6 +310,23 @@ def fact_backfill_source(spark: SparkSession, source: str, revenue_source: str =
     return facts.fact_backfill_source(once, rows)
 
 
+def fact_historical_prices(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER,
+                           end: dt.date = DEFAULT_REPLAY_END) -> DataFrame:
+    """Write the fact at the prices in force on each transaction's day, with its aggregates; returns it."""
+    view = MasterView.from_source(spark, source)
+    initial = view.star(cutover)
+    customers = customer_history(view, initial.dim_customer, cutover, end)
+    products = product_history(view, initial.dim_product, cutover, end)
+    prices = price_history(view, initial.product_price, products, cutover, end)
+    star = StarBuild(spark, view.tables)
+    fact = facts.fact_lookup_asof(star.lines, customers, star.dim_store, products, star.dim_calendar)
+    wh = Warehouse(spark, _fresh(spark, "historical-prices"))
+    wh.write_fact_batch(facts.fact_historical_prices(fact, prices, star.dim_calendar), "historical-prices")
+    loads.write_aggregates(wh, wh.read_fact(), loads.WarehouseDims(
+        star.dim_calendar, star.dim_store, products, customers, prices, dims.dim_category(products), star.dim_region))
+    return wh.read_fact()
+
+
 def rebuild_equivalence_audit(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER,
                               last_run: dt.date = dt.date(2020, 1, 3)) -> DataFrame:
     """Compare an initial load plus nightly runs with a fresh initial load at the last run date.

@@ -55,7 +55,7 @@ class WarehouseDims:
         return cls(*[latest(t) for t in STATE_TABLES])
 
 
-def _write_dimension(wh: Warehouse, table: str, df: DataFrame, run_id: str, load_ts: dt.datetime) -> DataFrame:
+def stage_and_publish_dimension(wh: Warehouse, table: str, df: DataFrame, run_id: str, load_ts: dt.datetime) -> DataFrame:
     """Stage a dimension state unloaded, publish it without audit columns, then flag it loaded.
 
     Each step reads one location and writes another, so no write replaces its own input.
@@ -140,7 +140,7 @@ def initial_warehouse_load(spark: SparkSession, source: str, warehouse: str,
         "dim_customer": star.dim_customer, "product_price": star.product_price,
         "dim_category": star.dim_category, "dim_region": star.dim_region,
     }
-    written = {name: _write_dimension(wh, name, df, run_id, load_ts) for name, df in built.items()}
+    written = {name: stage_and_publish_dimension(wh, name, df, run_id, load_ts) for name, df in built.items()}
     d = WarehouseDims(*[written[t] for t in STATE_TABLES])
     fact_rows = facts.fact_revenue(star.lines, d.dim_customer, d.dim_store, d.dim_product, d.dim_calendar)
     stage_and_publish_fact(wh, fact_rows, run_id, load_ts)
@@ -218,28 +218,45 @@ def late_fact_rows(view: MasterView, wh: Warehouse, run_date: dt.date, d: Wareho
 
 def daily_fact_refresh(spark: SparkSession, source: str, warehouse: str, run_date: dt.date,
                        dims_: WarehouseDims | None = None, run_id: str | None = None) -> DataFrame:
-    """Load the run date's new transactions; returns the added rows with their load time."""
+    """Load the run date's new transactions; returns the added rows with their load time.
+
+    A load that is recorded complete, by itself or as part of the night's run, adds nothing.
+    """
     wh = Warehouse(spark, warehouse)
     batch_id = f"daily-{run_date.isoformat()}"
+    if _night_has(wh, batch_id, run_date):
+        return _fact_batches(wh, [batch_id]).limit(0)
     run_id = run_id or f"daily-{run_date.isoformat()}"
     d = dims_ or WarehouseDims.read(wh, run_id)
     view = MasterView.from_source(spark, source)
     rows = daily_fact_rows(view, wh, run_date, d, [batch_id, f"late-{run_date.isoformat()}"])
-    return stage_and_publish_fact(wh, rows, batch_id, start_of_day(run_date)).select(*LOADED_FACT_COLUMNS)
+    added = stage_and_publish_fact(wh, rows, batch_id, start_of_day(run_date)).select(*LOADED_FACT_COLUMNS)
+    wh.record_run(batch_id, "daily", run_date)
+    return added
+
+
+def _night_has(wh: Warehouse, batch_id: str, run_date: dt.date) -> bool:
+    return wh.is_complete(batch_id) or wh.is_complete(f"nightly-{run_date.isoformat()}")
 
 
 def late_fact_refresh(spark: SparkSession, source: str, warehouse: str, run_date: dt.date,
                       grain: str = "line", dims_: WarehouseDims | None = None,
                       refresh_aggregates: bool = True) -> DataFrame:
-    """Load lines that arrived after their day was loaded, under their own calendar key."""
+    """Load lines that arrived after their day was loaded, under their own calendar key.
+
+    As with the daily load, a second run for the same date adds nothing.
+    """
     wh = Warehouse(spark, warehouse)
     batch_id = f"late-{run_date.isoformat()}"
+    if _night_has(wh, batch_id, run_date):
+        return _fact_batches(wh, [batch_id]).limit(0)
     d = dims_ or WarehouseDims.read(wh)
     view = MasterView.from_source(spark, source)
     rows = late_fact_rows(view, wh, run_date, d, [batch_id], grain)
     added = stage_and_publish_fact(wh, rows, batch_id, start_of_day(run_date)).select(*LOADED_FACT_COLUMNS)
     if refresh_aggregates:
         refresh_aggregate_days(wh, d, added, batch_id)
+    wh.record_run(batch_id, "late", run_date)
     return added
 
 
@@ -288,17 +305,29 @@ def dimension_refresh_run(spark: SparkSession, source: str, warehouse: str, run_
     state = nightly_dimensions(view, DimensionState(before.dim_product, before.dim_customer,
                                                     before.product_price), run_date)
     load_ts = start_of_day(run_date)
-    product = _write_dimension(wh, "dim_product", state.dim_product, run_id, load_ts)
-    customer = _write_dimension(wh, "dim_customer", state.dim_customer, run_id, load_ts)
-    price = _write_dimension(wh, "product_price", state.product_price, run_id, load_ts)
+    product = stage_and_publish_dimension(wh, "dim_product", state.dim_product, run_id, load_ts)
+    customer = stage_and_publish_dimension(wh, "dim_customer", state.dim_customer, run_id, load_ts)
+    price = stage_and_publish_dimension(wh, "product_price", state.product_price, run_id, load_ts)
     categories = dims.dim_category(product).select("category_id", "category_name")
-    category = _write_dimension(wh, "dim_category", _extend_shrunken(
+    category = stage_and_publish_dimension(wh, "dim_category", _extend_shrunken(
         before.dim_category, categories, "category_id", "category_name", "category_key"), run_id, load_ts)
     after = WarehouseDims(before.dim_calendar, before.dim_store, product, customer, price,
                           category, before.dim_region)
     return after, changed_rows(before, after)
 
 
+def dimension_refresh(spark: SparkSession, source: str, warehouse: str, run_date: dt.date) -> DataFrame:
+    """Nightly dimension maintenance alone; returns the changed or added rows, none on a second run."""
+    wh = Warehouse(spark, warehouse)
+    run_id = f"dimensions-{run_date.isoformat()}"
+    if wh.is_complete(run_id):
+        return wh.read_state("changes/dimensions", run_id).limit(0)
+    _, changed = dimension_refresh_run(spark, source, warehouse, run_date, run_id)
+    wh.write_state("changes/dimensions", changed, run_id)
+    wh.record_run(run_id, "dimensions", run_date)
+    return wh.read_state("changes/dimensions", run_id)
+
+
 def changed_rows(before: WarehouseDims, after: WarehouseDims) -> DataFrame:
     """Rows of the product, customer and price tables that a run added or changed."""
     cols = ["valid_from", "valid_until", "status"]

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from helpers import D, base_masters, ts, write_source
 from starloom.model import PRODUCT_COLUMNS
-from starloom.plans import history
-from starloom.plans.history import MasterView, merge_customers, merge_products
+from starloom.plans import history, jobs, publishing
+from starloom.plans.history import MasterView, merge_customers, merge_products, nightly_dimensions
 
 
 def _changing_source(spark):
@@ -37,7 +37,7 @@ def _rows(df, cols):
 
 def test_product_merge_expires_the_day_before_and_keys_above_max(spark):
     src = _changing_source(spark)
-    dim = history.scd2_product_sales(spark, src, dt.date(2019, 12, 31), dt.date(2020, 1, 2))
+    dim = publishing.scd2_product_sales(spark, src, dt.date(2019, 12, 31), dt.date(2020, 1, 2))
     rows = {(r.product_id, r.product_type, r.status): r for r in dim.collect()}
     old, new = rows[("2X2", "Sales", "N")], rows[("2X2", "Sales", "C")]
     assert old.valid_until == dt.date(2020, 1, 1) and new.valid_from == dt.date(2020, 1, 2)
@@ -77,11 +77,11 @@ def test_replay_equals_one_merge_per_day(spark):
 
 def test_new_members_and_prices(spark):
     src = _changing_source(spark)
-    added = history.new_sales_products(spark, src, dt.date(2019, 12, 31), dt.date(2020, 1, 3)).collect()
+    added = publishing.new_sales_products(spark, src, dt.date(2019, 12, 31), dt.date(2020, 1, 3)).collect()
     assert [(r.product_id, r.valid_from, r.status) for r in added] == [("9X1", dt.date(2020, 1, 3), "C")]
     prices = history.new_sales_prices(spark, src, dt.date(2019, 12, 31), dt.date(2020, 1, 3)).collect()
     assert [(r.product_key, r.price) for r in prices] == [(added[0].product_key, D("800.00"))]
-    customers = history.new_customers(spark, src, dt.date(2019, 12, 31), dt.date(2020, 1, 3)).collect()
+    customers = publishing.new_customers(spark, src, dt.date(2019, 12, 31), dt.date(2020, 1, 3)).collect()
     assert [r.customer_id for r in customers] == ["1-1-111"]
 
 
@@ -91,3 +91,46 @@ def test_price_versions_close_and_open(spark):
     tent = sorted((r.valid_from, r.price, r.status) for r in prices
                   if r.price_type == "Unit Sales Price" and r.price in (D("250.50"), D("199.00")))
     assert tent == [(dt.date(2013, 1, 1), D("250.50"), "N"), (dt.date(2020, 1, 3), D("199.00"), "C")]
+
+
+def _repriced_source(spark):
+    # Made-up prices: changed, withdrawn and set again; a rename at an unchanged price; sales before, on and after a change.
+    tables = base_masters()
+    tables["product"] += [
+        ("2X4", "Boot", D("12.00"), "AAA", "FW", ts("2020-01-02")),
+        ("2X4", "Boot", None, "AAA", "FW", ts("2020-01-03")),
+        ("2X4", "Boot", D("12.00"), "AAA", "FW", ts("2020-01-04")),
+        ("8X8", "Big tent", D("250.50"), "BBB", "CP", ts("2020-01-02")),
+        ("6X9", "Kayak", D("900.00"), "AAA", "CP", ts("2020-01-03")),
+        ("9X1", "Canoe", D("800.00"), "AAA", "CP", ts("2020-01-03")),
+    ]
+    tables["rental_product"] += [("5X5", "Bike", "AAA", "CP", D("16.00"), D("70.00"), ts("2020-01-03"))]
+    tables["sales_txn"] = [(f"T{n}", "1-1-200", "S1", dt.date(2020, 1, n), ts(f"2020-01-0{n}")) for n in (2, 3, 4)]
+    tables["soldvia"] = [("6X9", f"T{n}", 2) for n in (2, 3, 4)]
+    return write_source(spark, tables)
+
+
+def test_price_replay_equals_one_merge_per_day(spark):
+    src = _repriced_source(spark)
+    start, end = dt.date(2019, 12, 31), dt.date(2020, 1, 4)
+    view = MasterView.from_source(spark, src)
+    state = view.initial_state(start)
+    for n in range(1, 5):
+        state = nightly_dimensions(view, state, dt.date(2020, 1, n))
+    replayed = history.scd2_price_history_replay(spark, src, start, end)
+    columns = ("product_key", "price_type", "valid_from", "valid_until", "status", "price")
+    assert _rows(replayed, columns) == _rows(state.product_price, columns)
+
+
+def test_facts_take_the_price_of_their_day(spark):
+    fact = jobs.fact_historical_prices(spark, _repriced_source(spark))
+    assert _rows(fact, ("tid", "revenue")) == [("T2", D("2000.00")), ("T3", D("1800.00")), ("T4", D("1800.00"))]
+
+
+def test_published_changes_are_additions_and_expiries(spark):
+    rows = publishing.publish_dimension_changes(spark, _repriced_source(spark)).collect()
+    products = sorted((r.change_kind, r.valid_from.isoformat(), r.status) for r in rows if r.dimension == "dim_product")
+    assert products == [("added", "2020-01-02", "C"), ("added", "2020-01-03", "C"), ("expired", "2013-01-01", "N")]
+    assert not [r for r in rows if r.dimension == "dim_customer"]
+    prices = [(r.change_kind, r.price_type) for r in rows if r.dimension == "product_price"]
+    assert prices.count(("expired", "Unit Sales Price")) == 3 and prices.count(("added", "Daily Rental Price")) == 1

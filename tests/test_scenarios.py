@@ -9,7 +9,7 @@ import pytest
 from helpers import D, base_masters, day, ts, write_source
 from starloom.model import FACT_SCHEMA
 from starloom.plans import reports
-from starloom.plans.loads import daily_fact_refresh, initial_warehouse_load, late_fact_refresh, nightly_refresh
+from starloom.plans.loads import daily_fact_refresh, dimension_refresh, initial_warehouse_load, late_fact_refresh, nightly_refresh
 from starloom.session import shared_work_dir
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.fact_stream import FACT_STREAM_SCHEMA, current_lines
@@ -152,6 +152,20 @@ def test_retried_night_writes_no_duplicates(spark):
     assert sorted((r.tid, r.units) for r in lines) == [("T71", 1), ("T72", 1), ("T72", 2), ("T72", 6), ("T73", 4)]
 
 
+def test_second_runs_add_nothing(spark):
+    src = _source(spark, sales_txn=WINTER_SALES, soldvia=WINTER_LINES)
+    tables = base_masters()
+    tables["shopper"].append(("1-1-300", "Bo Rask", "10001", ts("2020-01-02")))
+    moved = write_source(spark, tables)
+    root = shared_work_dir(spark, "scenario-second")
+    run_date = dt.date(2020, 1, 2)
+    initial_warehouse_load(spark, src, root, dt.date(2019, 12, 31))
+    assert [dimension_refresh(spark, moved, root, run_date).count() for _ in range(2)] == [2, 0]
+    assert [daily_fact_refresh(spark, src, root, run_date).count() for _ in range(2)] == [2, 0]
+    assert [late_fact_refresh(spark, src, root, run_date).count() for _ in range(2)] == [1, 0]
+    assert Warehouse(spark, root).read_fact().count() == 4
+
+
 def test_receipt_without_a_date_makes_no_rejects(spark):
     src = _source(spark, sales_txn=[("T81", "1-1-200", "S1", None, ts("2019-05-01"))], soldvia=[("2X4", "T81", 1)])
     root = shared_work_dir(spark, "scenario-undated")
