@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,12 +38,6 @@ def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Col
     })
 
 
-def fill_null_measures(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Set measures left null by an outer join to zero, keeping each column's type."""
-    types = dict(df.dtypes)
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(types[c])) for c in columns})
-
-
 def transaction_kind(revenue_source: Column | str = "revenue_source") -> Column:
     """'sale' for sales revenue, 'rental' otherwise: sales and rentals may share a tid."""
     source = F.col(revenue_source) if isinstance(revenue_source, str) else revenue_source

@@ -60,7 +60,7 @@ def product_members(state: DataFrame, vendor: DataFrame, category: DataFrame,
                     product_type: str) -> DataFrame:
     """Product states with vendor and category flattened in; unknown references drop out."""
     return (state.select("productid", "productname", "vendorid", "categoryid")
-            .join(F.broadcast(vendor.select("vendorid", "vendorname")), "vendorid")
+            .join(vendor.select("vendorid", "vendorname"), "vendorid")
             .join(F.broadcast(category.select("categoryid", "categoryname")), "categoryid")
             .select(F.col("productid").alias("product_id"),
                     F.col("productname").alias("product_name"),

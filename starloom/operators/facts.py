@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import money
+from starloom.functions.columns import money, update_where
 from starloom.model import (
     FACT_COLUMNS, KIND_RENTAL, KIND_SALE, PRICE_TYPE_SOURCE, RENTAL, REVENUE_DAILY, REVENUE_SALES, REVENUE_WEEKLY,
     SALES, UNITS_DAILY, UNITS_SALES, UNITS_WEEKLY,
@@ -302,9 +302,7 @@ def fact_reprice(fact: DataFrame, prices: DataFrame, price_type: str, revenue_so
                .groupBy("product_key").agg(F.max("price").alias("_price")))
     joined = lookup(fact, current, ["product_key"], how="left")
     hit = (F.col("revenue_source") == F.lit(revenue_source)) & F.col("_price").isNotNull()
-    return joined.withColumn(
-        "revenue", F.when(hit, money(F.col("units") * F.col("_price"))).otherwise(F.col("revenue"))
-    ).select(*FACT_COLUMNS)
+    return update_where(joined, hit, {"revenue": money(F.col("units") * F.col("_price"))}).select(*FACT_COLUMNS)
 
 
 def fact_historical_prices(fact: DataFrame, prices: DataFrame, dim_calendar: DataFrame) -> DataFrame:
@@ -318,5 +316,5 @@ def fact_historical_prices(fact: DataFrame, prices: DataFrame, dim_calendar: Dat
                    ["calendar_key"], how="left", size_checked=True)
     versions = effective_versions(prices, ["product_key", "price_type"])
     priced = asof_lookup(dated, versions, ["product_key", "price_type"], "price", how="left")
-    return priced.withColumn("revenue", F.when(F.col("price").isNotNull(), money(F.col("units") * F.col("price")))
-                             .otherwise(F.col("revenue"))).select(*FACT_COLUMNS)
+    return update_where(priced, F.col("price").isNotNull(),
+                        {"revenue": money(F.col("units") * F.col("price"))}).select(*FACT_COLUMNS)

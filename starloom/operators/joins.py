@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 # A key holding more fact rows than this is joined through the hot-key path.
 HOT_KEY_ROWS = 2_000_000
+# The most frequent keys that are split off at most; the others take the shuffled join.
+MAX_HOT_KEYS = 1000
 
 
 _ROW_COUNTS: dict[int, int] = {}
@@ -44,12 +46,10 @@ def checked_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> tu
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> list[tuple]:
-    """Key values held by more than ``min_rows`` rows.
-
-    At most ``rows / min_rows`` values qualify, so the list is bounded by the task count.
-    """
+    """The most frequent key values held by more than ``min_rows`` rows, at most ``MAX_HOT_KEYS``."""
     counted = (df.groupBy(*keys).count().filter(F.col("count") > min_rows)
-               .filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])))
+               .filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
+               .orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS))
     return [tuple(r[k] for k in keys) for r in counted.collect()]
 
 
@@ -79,11 +79,20 @@ def lookup(left: DataFrame, dim: DataFrame, keys: Sequence[str], how: str = "inn
     small, is_small = checked_broadcast(dim, row_limit)
     if is_small:
         return left.join(small, keys, how)
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    if how == "left":
+        # Rows without a key match nothing; shuffled, they would meet in one task.
+        kinds = {f.name: f.dataType for f in dim.schema if f.name not in keys}
+        unmatched = left.filter(any_null).withColumns({c: F.lit(None).cast(t) for c, t in kinds.items()})
+        return _large_lookup(left.filter(~any_null), dim, keys, how, hot_rows).unionByName(unmatched)
+    return _large_lookup(left.filter(~any_null), dim, keys, how, hot_rows)
+
+
+def _large_lookup(left: DataFrame, dim: DataFrame, keys: list[str], how: str, hot_rows: int) -> DataFrame:
+    """A shuffled join of rows whose keys aren't null, with hot keys joined apart."""
     hot = hot_keys(left, keys, hot_rows)
     if not hot:
         return left.join(dim, keys, how)
     is_hot = _key_match(keys, hot)
     hot_part = left.filter(is_hot).join(F.broadcast(dim.filter(is_hot)), keys, how)
-    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    rest = left.filter(any_null | ~is_hot)
-    return hot_part.unionByName(rest.join(dim.filter(~is_hot), keys, how))
+    return hot_part.unionByName(left.filter(~is_hot).join(dim.filter(~is_hot), keys, how))

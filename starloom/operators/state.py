@@ -28,8 +28,3 @@ def master_state(log: DataFrame, key: Sequence[str] | str, ts_col: str = "update
             .select(*keys, *[F.col(f"_state.{c}").alias(c) for c in others],
                     F.col(f"_state.{ts_col}").alias(ts_col))
             .select(*log.columns))
-
-
-def first_seen(log: DataFrame, key: str, ts_col: str = "updated_at") -> DataFrame:
-    """Per key, the time of its first change-log row."""
-    return log.groupBy(key).agg(F.min(ts_col).alias("first_seen"))

@@ -219,7 +219,7 @@ def price_history(view: MasterView, initial: DataFrame, products: DataFrame, sta
 
 
 def _members_by_day(daily: DataFrame, view: MasterView, product_type: str) -> DataFrame:
-    vendors = F.broadcast(view.tables["vendor"].select("vendorid", "vendorname"))
+    vendors = view.tables["vendor"].select("vendorid", "vendorname")
     categories = F.broadcast(view.tables["category"].select("categoryid", "categoryname"))
     return (daily.join(vendors, "vendorid").join(categories, "categoryid")
             .select(F.col("productid").alias("product_id"), F.col("productname").alias("product_name"),

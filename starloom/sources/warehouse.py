@@ -35,13 +35,9 @@ def calendar_block(calendar_key: str = "calendar_key"):
     return F.floor(F.col(calendar_key) / F.lit(CALENDAR_BLOCK_DAYS)).cast("int")
 
 
-def materialize_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``target`` with ``df`` and return it read back."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    return df.sparkSession.read.parquet(target)
+def materialize_table(df: DataFrame, target: str, partition_by: list[str]) -> None:
+    """Replace the whole table at ``target`` with ``df``, partitions without rows included."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(target))
 
 
 class Warehouse:
@@ -77,12 +73,6 @@ class Warehouse:
     def is_complete(self, run_id: str) -> bool:
         return any(r["run_id"] == run_id for r in self.completed_runs())
 
-    def latest_run(self, before: str | None = None) -> str | None:
-        runs = [r["run_id"] for r in self.completed_runs()]
-        if before is not None and before in runs:
-            runs = runs[:runs.index(before)]
-        return runs[-1] if runs else None
-
     def record_run(self, run_id: str, kind: str, run_date: dt.date) -> None:
         """Mark a run complete, with the state tables it wrote; written last."""
         tables = sorted(_WRITTEN.get((self.root, run_id), set()))
@@ -149,8 +139,7 @@ class Warehouse:
     # Aggregates ---------------------------------------------------------------------------
     def write_aggregate(self, table: str, df: DataFrame) -> None:
         """Replace a whole aggregate table, partitioned by calendar block."""
-        (df.withColumn("calendar_block", calendar_block()).write.mode("overwrite")
-         .option("partitionOverwriteMode", "static").partitionBy("calendar_block").parquet(self.path("warehouse", table)))
+        materialize_table(df.withColumn("calendar_block", calendar_block()), self.path("warehouse", table), ["calendar_block"])
 
     def read_aggregate(self, table: str) -> DataFrame | None:
         """An aggregate table, or None while it holds no rows yet."""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import assign_surrogate_keys
+from starloom.operators.joins import lookup
 from starloom.plans import reports
 from starloom.plans.build import StarBuild
 
@@ -28,3 +30,14 @@ def test_master_state_filter_and_columns_reach_the_scan(spark, sf001):
     plan = star.customer_state.select("customerid")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(updated_at), LessThanOrEqual(updated_at" in plan
     assert "HashAggregate" in plan or "SortAggregate" in plan
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_large_lookups_equal_a_plain_join(spark, how):
+    lines = spark.createDataFrame([(k, t, n) for n, (k, t) in enumerate(
+        [("a", "x")] * 9 + [("b", "x"), ("a", "y"), ("c", "z"), (None, "x"), ("b", None)])], "id string, kind string, n int")
+    members = spark.createDataFrame([("a", "x", 1), ("a", "y", 2), ("b", "x", 3)], "id string, kind string, key int")
+    plain = sorted(map(str, lines.join(members, ["id", "kind"], how).collect()))
+    for hot_rows in (5, 100):
+        found = lookup(lines, members, ["id", "kind"], how, row_limit=0, hot_rows=hot_rows)
+        assert sorted(map(str, found.collect())) == plain
