@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import data_root, duck_over, rows_of, sql_rows
-from starloom.plans import history
+from starloom.plans import history, publishing
 from starloom.plans.history_sql import HISTORY_SQL
 
 
@@ -16,4 +16,4 @@ from starloom.plans.history_sql import HISTORY_SQL
 def test_history_query_matches_reference_sql(spark, folder_name, name):
     folder = os.path.join(data_root(), folder_name)
     expected = sql_rows(duck_over(folder), HISTORY_SQL[name])
-    assert rows_of(getattr(history, name)(spark, folder)) == expected
+    assert rows_of((getattr(publishing, name, None) or getattr(history, name))(spark, folder)) == expected
