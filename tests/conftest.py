@@ -1,24 +1,16 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the same tables."""
+"""Shared fixtures: one local Spark session and the folders of test tables."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 
-from starloom.model import OPERATIONAL_TABLES
+from sql_tables import data_root
 from starloom.session import build_session
 
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="starloom-tests-")
@@ -41,22 +33,3 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for table in OPERATIONAL_TABLES:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
-    return con
-
-
-def _sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(r) for r in df.collect()), key=_sort_key)
-
-
-def sql_rows(con, sql: str) -> list[tuple]:
-    return sorted((tuple(r) for r in con.execute(sql).fetchall()), key=_sort_key)

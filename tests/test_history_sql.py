@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_root, duck_over, rows_of, sql_rows
+from sql_tables import data_root, duck_over, rows_of, sql_rows
 from starloom.plans import history, publishing
 from starloom.plans.history_sql import HISTORY_SQL
 

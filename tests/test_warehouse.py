@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_over
+from sql_tables import duck_over
 from starloom.plans import jobs, loads
 from starloom.plans.checks import read_warehouse_tables
 from starloom.session import shared_work_dir
