@@ -23,16 +23,15 @@ HOT_KEY_ROWS = 2_000_000
 MAX_HOT_KEYS = 1000
 
 
-_ROW_COUNTS: dict[int, int] = {}
+_ROW_COUNTS: dict[tuple[int, frozenset[str]], int] = {}
 
 
 def row_count(df: DataFrame) -> int:
-    """Rows of ``df``, counted once per distinct plan in this process.
+    """Rows of ``df``, counted once in this process for each distinct plan and set of files it reads.
 
-    Only the broadcast decision uses the memo, so a stale count can change the join
-    strategy but never the result.
+    A table that is written again or grows has other files, so it is counted anew.
     """
-    plan = df.semanticHash()
+    plan = df.semanticHash(), frozenset(df.inputFiles())
     if plan not in _ROW_COUNTS:
         _ROW_COUNTS[plan] = df.count()
     return _ROW_COUNTS[plan]

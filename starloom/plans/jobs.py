@@ -238,6 +238,16 @@ def nightly_refresh(spark: SparkSession, source: str, cutover: dt.date = DEFAULT
     return loads.nightly_refresh(spark, source, root, run_date)
 
 
+def fact_period_reload(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER,
+                       run_date: dt.date = DEFAULT_RUN_DATE, first: dt.date = dt.date(2019, 1, 1),
+                       last: dt.date = dt.date(2019, 12, 31)) -> DataFrame:
+    """Initial load and one nightly run, then the days of a past period loaded again; returns the fact."""
+    root = _fresh(spark, "period-reload")
+    loads.initial_warehouse_load(spark, source, root, cutover)
+    loads.nightly_refresh(spark, source, root, run_date)
+    return loads.fact_period_reload(spark, source, root, run_date, first, last)
+
+
 def dimension_refresh(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER,
                       run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Initial load, then the nightly dimension maintenance alone; returns the changed rows."""

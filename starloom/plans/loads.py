@@ -11,22 +11,26 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import add_audit_columns, transaction_kind
 from starloom.functions.keys import assign_surrogate_keys, max_key
-from starloom.model import DEFAULT_CUTOVER, FACT_COLUMNS, end_of_day, start_of_day
+from starloom.model import (
+    DEFAULT_CUTOVER, FACT_COLUMNS, KIND_RENTAL, KIND_SALE, REVENUE_DAILY, REVENUE_SALES, end_of_day, start_of_day,
+)
 from starloom.operators import aggregates as agg
 from starloom.operators import dimensions as dims
 from starloom.operators import facts
-from starloom.operators.state import master_state
+from starloom.operators.joins import checked_broadcast, lookup
 from starloom.plans.build import StarBuild, visible_headers
+from starloom.plans.checks import warehouse_integrity
 from starloom.plans.history import DimensionState, MasterView, nightly_dimensions
+from starloom.session import ensure_checkpoint_dir, run_together
 from starloom.sources.operational import read_operational
 from starloom.sources.warehouse import Warehouse
-from starloom.plans.checks import warehouse_integrity
 
 AUDIT = ("loaded", "load_ts")
 STATE_TABLES = ("dim_calendar", "dim_store", "dim_product", "dim_customer", "product_price",
@@ -99,8 +103,7 @@ def _fact_batch(wh: Warehouse, area: str, batch_id: str) -> DataFrame:
 def write_aggregates(wh: Warehouse, fact: DataFrame, dims_: WarehouseDims) -> dict[str, DataFrame]:
     """Compute and write the snapshots and roll-ups over the whole fact."""
     tables = aggregate_queries(fact, dims_)
-    for name, df in tables.items():
-        wh.write_aggregate(name, df)
+    run_together([partial(wh.write_aggregate, name, df) for name, df in tables.items()])
     return {name: df for name in tables if (df := wh.read_aggregate(name)) is not None}
 
 
@@ -140,8 +143,8 @@ def initial_warehouse_load(spark: SparkSession, source: str, warehouse: str,
         "dim_customer": star.dim_customer, "product_price": star.product_price,
         "dim_category": star.dim_category, "dim_region": star.dim_region,
     }
-    written = {name: stage_and_publish_dimension(wh, name, df, run_id, load_ts) for name, df in built.items()}
-    d = WarehouseDims(*[written[t] for t in STATE_TABLES])
+    d = WarehouseDims(*run_together([
+        partial(stage_and_publish_dimension, wh, name, built[name], run_id, load_ts) for name in STATE_TABLES]))
     fact_rows = facts.fact_revenue(star.lines, d.dim_customer, d.dim_store, d.dim_product, d.dim_calendar)
     stage_and_publish_fact(wh, fact_rows, run_id, load_ts)
     rejects = facts.fact_rejects(star.candidates, d.dim_customer, d.dim_store, d.dim_product, d.dim_calendar)
@@ -163,20 +166,52 @@ def load_watermark(staged_fact: DataFrame | None) -> dt.date | None:
     return value
 
 
-def _loaded_lines(fact: DataFrame | None, dim_product: DataFrame) -> DataFrame | None:
-    if fact is None:
-        return None
+def _with_tids_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of the transactions in ``wanted``; where those are few, the others are never shuffled."""
+    ids, _ = checked_broadcast(wanted.select("tid").distinct())
+    return rows.join(ids, "tid", "left_semi")
+
+
+def _priced_lines(view: MasterView, run_date: dt.date, sales: tuple[DataFrame, DataFrame],
+                  rentals: tuple[DataFrame, DataFrame]) -> DataFrame:
+    return facts.revenue_lines(*sales, *rentals, view.product_state(run_date), view.rental_state(run_date))
+
+
+def _new_transactions(view: MasterView, run_date: dt.date, wanted: Column, fact: DataFrame | None) -> DataFrame:
+    """Priced lines of the ``wanted`` headers of which ``fact`` has no line.
+
+    The headers are settled first, so that the line tables are cut to them before they are grouped.
+    """
+    ensure_checkpoint_dir(view.spark)
+
+    def cut(header_table: str, line_table: str, kind: str) -> tuple[DataFrame, DataFrame]:
+        headers = view.tables[header_table].filter(wanted)
+        if fact is not None:
+            headers = headers.join(fact.filter(transaction_kind() == F.lit(kind)).select("tid"), "tid", "left_anti")
+        headers = headers.checkpoint()
+        return headers, _with_tids_of(view.tables[line_table], headers)
+
+    return _priced_lines(view, run_date, cut("sales_txn", "soldvia", KIND_SALE), cut("rental_txn", "rentvia", KIND_RENTAL))
+
+
+def _new_lines(view: MasterView, run_date: dt.date, wanted: Column, fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Priced lines of the ``wanted`` headers that ``fact`` lacks, also where it has others of the transaction.
+
+    Source lines are matched to the loaded ones first, so only what is missing is grouped and priced.
+    """
+    ensure_checkpoint_dir(view.spark)
     product_ids = dim_product.select("product_key", F.col("product_id").alias("productid"))
-    return fact.join(product_ids, "product_key").select("tid", "revenue_source", "productid")
+    loaded = lookup(fact.select("tid", "revenue_source", "product_key"), product_ids, ["product_key"])
+    source = F.col("revenue_source")
+    sold = loaded.filter(source == F.lit(REVENUE_SALES)).select("tid", "productid")
+    rented = loaded.filter(source != F.lit(REVENUE_SALES)).select(
+        "tid", "productid", F.when(source == F.lit(REVENUE_DAILY), F.lit("D")).otherwise(F.lit("W")).alias("rentaltype"))
 
+    def cut(header_table: str, line_table: str, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+        lines = view.tables[line_table].join(known, known.columns, "left_anti").checkpoint()
+        return _with_tids_of(view.tables[header_table].filter(wanted), lines), lines
 
-def _lines_visible(view: MasterView, run_date: dt.date, header_cond) -> DataFrame:
-    tables = view.tables
-    product_state = master_state(tables["product"], "productid", as_of=end_of_day(run_date))
-    rental_state = master_state(tables["rental_product"], "productid", as_of=end_of_day(run_date))
-    return facts.revenue_lines(tables["sales_txn"].filter(header_cond), tables["soldvia"],
-                               tables["rental_txn"].filter(header_cond), tables["rentvia"],
-                               product_state, rental_state)
+    return _priced_lines(view, run_date, cut("sales_txn", "soldvia", sold), cut("rental_txn", "rentvia", rented))
 
 
 def _lookup_versions(lines: DataFrame, d: WarehouseDims) -> DataFrame:
@@ -191,28 +226,19 @@ def daily_fact_rows(view: MasterView, wh: Warehouse, run_date: dt.date, d: Wareh
     cond = visible_headers(run_date, run_date)
     if watermark is not None:
         cond = cond & (F.col("tdate") > F.lit(watermark))
-    lines = _lines_visible(view, run_date, cond)
     fact = wh.read_fact("warehouse", exclude_batches=own_batches)
-    if fact is not None:
-        loaded = fact.select(transaction_kind().alias("_kind"), "tid").distinct()
-        lines = (lines.withColumn("_kind", transaction_kind())
-                 .join(loaded, ["_kind", "tid"], "left_anti").drop("_kind"))
-    return _lookup_versions(lines, d)
+    return _lookup_versions(_new_transactions(view, run_date, cond, fact), d)
 
 
 def late_fact_rows(view: MasterView, wh: Warehouse, run_date: dt.date, d: WarehouseDims,
                    own_batches: list[str], grain: str = "line") -> DataFrame:
     """Fact rows of lines of any date, visible by the run date, that the fact lacks."""
-    lines = _lines_visible(view, run_date, visible_headers(run_date, run_date))
+    wanted = visible_headers(run_date, run_date)
     fact = wh.read_fact("warehouse", exclude_batches=own_batches)
-    if fact is not None:
-        if grain == "transaction":
-            loaded = fact.select(transaction_kind().alias("_kind"), "tid").distinct()
-            lines = (lines.withColumn("_kind", transaction_kind())
-                     .join(loaded, ["_kind", "tid"], "left_anti").drop("_kind"))
-        else:
-            lines = lines.join(_loaded_lines(fact, d.dim_product), ["tid", "revenue_source", "productid"],
-                               "left_anti")
+    if fact is None or grain == "transaction":
+        lines = _new_transactions(view, run_date, wanted, fact)
+    else:
+        lines = _new_lines(view, run_date, wanted, fact, d.dim_product)
     return _lookup_versions(lines, d)
 
 
@@ -265,13 +291,14 @@ def refresh_aggregate_days(wh: Warehouse, d: WarehouseDims, batch: DataFrame, ru
 
     Returns (aggregate, calendar_key, row_count) for each table and touched day.
     """
-    touched = batch.select("calendar_key").distinct()
-    days = F.broadcast(touched)
-    whole = wh.read_fact()
-    fact = whole.join(days, "calendar_key", "left_semi").select(*whole.columns)
+    # At most the days of the calendar; as literals they let the scan skip other days.
+    days = [r["calendar_key"] for r in batch.select("calendar_key").distinct().collect()]
+    touched = wh.spark.createDataFrame([(key,) for key in days], "calendar_key long")
+    fact = wh.read_fact().filter(F.col("calendar_key").isin(days))
     counts = []
-    for name, df in aggregate_queries(fact, d).items():
-        wh.refresh_aggregate_days(name, df, touched, run_id)
+    tables = aggregate_queries(fact, d)
+    run_together([partial(wh.refresh_aggregate_days, name, df, touched, run_id) for name, df in tables.items()])
+    for name in tables:
         now = wh.read_aggregate(name)
         rows = touched.withColumn("count", F.lit(0)) if now is None else now.groupBy("calendar_key").count()
         counts.append(touched.join(rows, "calendar_key", "left")
@@ -283,6 +310,29 @@ def refresh_aggregate_days(wh: Warehouse, d: WarehouseDims, batch: DataFrame, ru
     return result
 
 
+def fact_period_reload(spark: SparkSession, source: str, warehouse: str, run_date: dt.date,
+                       first: dt.date, last: dt.date) -> DataFrame:
+    """Load the days ``first`` to ``last`` again from the sources; returns the whole fact with load times.
+
+    All lines visible at ``run_date`` of transactions dated in the period take the place of what the
+    fact has for those days, at the prices of ``run_date``. So corrected lines stand once, and removed
+    ones disappear. The new rows count from the moment that the replacement is recorded, and the old
+    ones until then. After that, the period's aggregates are recomputed. An interrupted reload is run again.
+    """
+    wh = Warehouse(spark, warehouse)
+    d = WarehouseDims.read(wh)
+    view = MasterView.from_source(spark, source)
+    in_period = visible_headers(run_date, run_date) & F.col("tdate").between(F.lit(first), F.lit(last))
+    rows = _lookup_versions(_new_transactions(view, run_date, in_period, None), d)
+    days = d.dim_calendar.filter(F.col("full_date").between(F.lit(first), F.lit(last))).select("calendar_key")
+    batch_id = wh.next_reload()
+    wh.write_fact_batch(add_audit_columns(rows.select(*FACT_COLUMNS), start_of_day(run_date)), batch_id, area="staging")
+    wh.write_fact_batch(wh.read_batch(batch_id, "staging").drop(*AUDIT), batch_id)
+    wh.replace_days(batch_id, days)
+    refresh_aggregate_days(wh, d, days, batch_id)
+    return wh.read_fact("staging").select(*LOADED_FACT_COLUMNS)
+
+
 # Nightly dimensions ------------------------------------------------------------------------------
 
 def _extend_shrunken(existing: DataFrame, source: DataFrame, id_col: str, name_col: str,
@@ -305,9 +355,9 @@ def dimension_refresh_run(spark: SparkSession, source: str, warehouse: str, run_
     state = nightly_dimensions(view, DimensionState(before.dim_product, before.dim_customer,
                                                     before.product_price), run_date)
     load_ts = start_of_day(run_date)
-    product = stage_and_publish_dimension(wh, "dim_product", state.dim_product, run_id, load_ts)
-    customer = stage_and_publish_dimension(wh, "dim_customer", state.dim_customer, run_id, load_ts)
-    price = stage_and_publish_dimension(wh, "product_price", state.product_price, run_id, load_ts)
+    product, customer, price = run_together([
+        partial(stage_and_publish_dimension, wh, name, getattr(state, name), run_id, load_ts)
+        for name in ("dim_product", "dim_customer", "product_price")])
     categories = dims.dim_category(product).select("category_id", "category_name")
     category = stage_and_publish_dimension(wh, "dim_category", _extend_shrunken(
         before.dim_category, categories, "category_id", "category_name", "category_key"), run_id, load_ts)

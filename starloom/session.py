@@ -4,9 +4,16 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+# Independent table writes that are submitted at the same time, at most.
+WRITES_AT_ONCE = 6
+
 # Settings every job relies on: UTC wall clock for timestamps, adaptive execution for
 # runtime re-planning of joins (broadcast conversion, skew splitting, partition coalescing).
 RECOMMENDED_CONF = {
@@ -57,3 +64,9 @@ def shared_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run's written tables."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root.rstrip("/"), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def run_together(tasks: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent writes at the same time, so that small tables don't wait for each other."""
+    with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+        return [done.result() for done in [pool.submit(task) for task in tasks]]

@@ -4,6 +4,8 @@ Plain Parquet has no in-place update, so the warehouse never rewrites what it re
 
 * the fact (warehouse and staging copies) has a folder for each ``batch_id``; writing a batch
   overwrites its folder, so a retry replaces exactly its own rows, even if none are left;
+* a reload of past days is a batch too; a row in ``_reloads`` lets it take over those days from the
+  batches before it, whose rows for them are then left out by readers;
 * dimension and price tables are written as a whole new state per run under
   ``<table>/run_id=<run>``; readers take the state of the latest completed run;
 * aggregates are partitioned by ``calendar_block`` (32-day blocks of the calendar key)
@@ -25,6 +27,8 @@ from pyspark.sql.utils import AnalysisException
 from starloom.model import FACT_SCHEMA, STAGED_FACT_SCHEMA
 
 CALENDAR_BLOCK_DAYS = 32
+# How the ids of batches begin that load a past period again.
+RELOAD = "reload-"
 
 # The state tables that each open run has written, by warehouse root and run.
 _WRITTEN: dict[tuple[str, str], set[str]] = {}
@@ -113,8 +117,34 @@ class Warehouse:
 
     # Facts ------------------------------------------------------------------------------
     def write_fact_batch(self, df: DataFrame, batch_id: str, area: str = "warehouse") -> None:
-        """Write one batch of fact rows, replacing any earlier copy of that batch, by no rows too."""
-        df.write.mode("overwrite").parquet(self.path(area, "fact_revenue", f"batch_id={batch_id}"))
+        """Write one batch of fact rows, replacing any earlier copy of that batch, by no rows too.
+
+        Files are sorted by day, so that a scan for some days skips most of their pages.
+        """
+        (df.sortWithinPartitions("calendar_key").write.mode("overwrite")
+         .parquet(self.path(area, "fact_revenue", f"batch_id={batch_id}")))
+
+    def read_batch(self, batch_id: str, area: str = "warehouse") -> DataFrame:
+        """One written batch, whether it counts yet or not."""
+        schema = STAGED_FACT_SCHEMA if area == "staging" else FACT_SCHEMA
+        return self.spark.read.schema(schema).parquet(self.path(area, "fact_revenue", f"batch_id={batch_id}"))
+
+    def _replacements(self) -> list[dict]:
+        """Reload batches that count, with the days and the batches that each took over (a small row each)."""
+        path = self.path("_reloads")
+        return [r.asDict() for r in self.spark.read.parquet(path).collect()] if self._exists(path) else []
+
+    def next_reload(self) -> str:
+        """The batch that the next reload writes; it doesn't count before :meth:`replace_days`."""
+        return f"{RELOAD}{len(self._replacements()) + 1}"
+
+    def replace_days(self, batch_id: str, days: DataFrame) -> None:
+        """Let a reload batch take over consecutive ``days`` from every batch written so far, in one step."""
+        first, last = days.agg(F.min("calendar_key"), F.max("calendar_key")).first()
+        earlier = [r["batch_id"] for r in self.read_fact("staging", with_batch=True).select("batch_id").distinct().collect()]
+        row = self.spark.createDataFrame([(batch_id, first, last, earlier)],
+                                         "batch_id string, first_key long, last_key long, replaced array<string>")
+        row.coalesce(1).write.mode("append").parquet(self.path("_reloads"))
 
     def read_fact(self, area: str = "warehouse", exclude_batches: list[str] | None = None,
                   with_batch: bool = False) -> DataFrame | None:
@@ -126,6 +156,11 @@ class Warehouse:
             df = self.spark.read.schema(schema).parquet(path)
         except AnalysisException:
             return None
+        replacements = self._replacements()
+        batch = F.col("batch_id")
+        df = df.filter(~batch.startswith(RELOAD) | batch.isin([r["batch_id"] for r in replacements]))
+        for r in replacements:
+            df = df.filter(~(batch.isin(r["replaced"]) & F.col("calendar_key").between(r["first_key"], r["last_key"])))
         if exclude_batches:
             df = df.filter(~F.col("batch_id").isin(*exclude_batches))
         return df if with_batch else df.drop("batch_id")
@@ -169,7 +204,14 @@ class Warehouse:
                     .select(*current.columns))
         fresh = (recomputed.join(F.broadcast(days), "calendar_key", "left_semi")
                  .select(*recomputed.columns).withColumn("calendar_block", calendar_block()))
-        staged = self.path("_work", run_id, table)
-        previous.unionByName(fresh.select(*previous.columns)).write.mode("overwrite").parquet(staged)
-        (self.spark.read.parquet(staged).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("calendar_block").parquet(target))
+        path = self.path("_work", run_id, table)
+        previous.unionByName(fresh.select(*previous.columns)).write.mode("overwrite").parquet(path)
+        staged = self.spark.read.parquet(path)
+        # A block without any rows left is no partition of the copy, so its folder is emptied by itself.
+        emptied = (current.select("calendar_block").distinct().join(F.broadcast(blocks), "calendar_block", "left_semi")
+                   .join(staged.select("calendar_block").distinct(), "calendar_block", "left_anti").collect())
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("calendar_block").parquet(target))
+        for row in emptied:
+            (staged.limit(0).drop("calendar_block").write.mode("overwrite")
+             .parquet(f"{target}/calendar_block={row['calendar_block']}"))

@@ -9,7 +9,10 @@ import pytest
 from helpers import D, base_masters, day, ts, write_source
 from starloom.model import FACT_SCHEMA
 from starloom.plans import reports
-from starloom.plans.loads import daily_fact_refresh, dimension_refresh, initial_warehouse_load, late_fact_refresh, nightly_refresh
+from starloom.plans.loads import (
+    WarehouseDims, aggregate_queries, daily_fact_refresh, dimension_refresh, fact_period_reload, initial_warehouse_load,
+    late_fact_refresh, nightly_refresh,
+)
 from starloom.session import shared_work_dir
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.fact_stream import FACT_STREAM_SCHEMA, current_lines
@@ -166,6 +169,35 @@ def test_second_runs_add_nothing(spark):
     assert Warehouse(spark, root).read_fact().count() == 4
 
 
+def test_late_load_takes_only_missing_lines_of_a_rental(spark):
+    rental = [("R71", "1-1-300", "S3", day("2019-12-28"), ts("2019-12-28"))]
+    src = _source(spark, rental_txn=rental, rentvia=[("3X3", "R71", "D", 2)])
+    root = shared_work_dir(spark, "scenario-rental")
+    initial_warehouse_load(spark, src, root, dt.date(2019, 12, 31))
+    grown = _source(spark, rental_txn=rental, rentvia=[("3X3", "R71", "D", 2), ("3X3", "R71", "W", 1), ("5X5", "R71", "D", 4)])
+    added = late_fact_refresh(spark, grown, root, dt.date(2020, 1, 2)).collect()
+    assert sorted((r.revenue_source, r.units) for r in added) == [("Daily Rental", 4), ("Weekly Rental", 1)]
+
+
+def test_reloaded_period_takes_the_place_of_its_days(spark):
+    """A sale of the period is corrected, one is removed and a rental turns up; the days after it stay."""
+    root = shared_work_dir(spark, "scenario-reload")
+    src = _source(spark, sales_txn=WINTER_SALES, soldvia=WINTER_LINES)
+    initial_warehouse_load(spark, src, root, dt.date(2019, 12, 31))
+    run_date = dt.date(2020, 1, 2)
+    nightly_refresh(spark, src, root, run_date)
+    corrected = _source(spark, sales_txn=WINTER_SALES, soldvia=[("8X8", "T71", 3), ("6X9", "T72", 9), ("2X2", "T72", 2)],
+                        rental_txn=[("R79", "1-1-200", "S1", day("2019-11-05"), ts("2020-01-02"))], rentvia=[("3X3", "R79", "W", 1)])
+    for _ in range(2):
+        fact = fact_period_reload(spark, corrected, root, run_date, dt.date(2019, 10, 1), dt.date(2019, 12, 31)).collect()
+        assert sorted((r.tid, r.units) for r in fact) == [("R79", 1), ("T71", 3), ("T72", 1), ("T72", 2)]
+    assert nightly_refresh(spark, corrected, root, dt.date(2020, 1, 3)).count() == 0
+    wh = Warehouse(spark, root)
+    for name, query in aggregate_queries(wh.read_fact(), WarehouseDims.read(wh)).items():
+        stored = wh.read_aggregate(name)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, query.select(*stored.columns).collect())), name
+
+
 def test_receipt_without_a_date_makes_no_rejects(spark):
     src = _source(spark, sales_txn=[("T81", "1-1-200", "S1", None, ts("2019-05-01"))], soldvia=[("2X4", "T81", 1)])
     root = shared_work_dir(spark, "scenario-undated")
