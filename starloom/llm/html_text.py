@@ -40,12 +40,19 @@ _DROPPED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|m
 _TAG = re.compile(r"<(?:(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|[!?][^>]*>)")
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _CONTAINERS = frozenset("article aside div dl fieldset footer form header main menu nav ol section table ul".split())
-_NOT_ARTICLE = frozenset("aside fieldset footer form menu nav".split())
+_NOT_ARTICLE = frozenset("aside footer menu nav".split())
+_FORMS = frozenset("fieldset form".split())
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _MARKED = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|"
     r"nav|navbar|navigation|menu|breadcrumbs?|sidebar|complementary|footer|contentinfo|masthead|site-header|page-header|"
     r"comments?|commentlist|disqus|replies|related|recommended|share|sharing|social|login|search)(?:$|[\s_-])", re.I)
+# Names that say what a container has beside its text, not what it is.
+_HAS = re.compile(r"(?:^|(?<=\s))(?:has|with|without|no)[_-]\S+", re.I)
+# Sections whose articles are other texts than the page's own.
+_OTHERS = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|disqus|replies|related|recommended)(?:$|[\s_-])|(?:^|\s)(?:sidebar|navigation|complementary|contentinfo)(?:$|\s)", re.I)
+# How far a container is left out: not at all, up to an <article> or <main> within it, or with all that it holds.
+_KEPT, _WRAPPER, _ASIDE = range(3)
 
 
 @dataclass
@@ -55,13 +62,27 @@ class Block:
     in_article: bool
 
 
-def blocks(html: str) -> Iterator[Block]:
-    """The page's text blocks in order, without those of parts that are never the article."""
+def _left_out(name: str, attributes: str, article: bool, forms: bool) -> int:
+    """How far a container is left out by its tag, role and names; forms are only if ``forms`` is false."""
+    marks = _HAS.sub(" ", " ".join("".join(m.groups("")) for m in _ATTRIBUTE.finditer(attributes)))
+    if name in _NOT_ARTICLE or name == "header" and not article:
+        return _ASIDE
+    if _MARKED.search(marks):
+        return _ASIDE if _OTHERS.search(marks) else _WRAPPER
+    return _WRAPPER if name in _FORMS and not forms else _KEPT
+
+
+def blocks(html: str, forms: bool = False) -> Iterator[Block]:
+    """The page's text blocks in order, without those of parts that are never the article.
+
+    An <article> or <main> counts within a form or a container that is left out by its name only.
+    Other text in forms is returned if ``forms`` is true.
+    """
     html = _DROPPED.sub(" ", html)
-    open_tags: list[tuple[str, bool, bool]] = []  # name, left out, within an article
+    open_tags: list[tuple[str, int, bool]] = []  # name, left out, within an article
     parts: list[str] = []
     at = link_chars = links = 0
-    out = article = False
+    out, article = _KEPT, False
 
     def flush() -> Iterator[Block]:
         nonlocal parts, link_chars
@@ -87,11 +108,12 @@ def blocks(html: str) -> Iterator[Block]:
             links = 0
             if name in _CONTAINERS:
                 if not tag[1]:
-                    marks = " ".join("".join(m.groups("")) for m in _ATTRIBUTE.finditer(tag[3]))
-                    left_out = name in _NOT_ARTICLE or name == "header" and not article or name not in ("article", "main") and bool(_MARKED.search(marks))
                     if not tag[3].rstrip().endswith("/"):
                         open_tags.append((name, out, article))
-                        out, article = out or left_out, article or name in ("article", "main")
+                        if name in ("article", "main"):
+                            out, article = _KEPT if out == _WRAPPER else out, True
+                        else:
+                            out = max(out, _left_out(name, tag[3], article, forms))
                 elif any(name == t[0] for t in open_tags):
                     while True:
                         closed, out, article = open_tags.pop()
@@ -115,10 +137,17 @@ def _first_pass(block: Block) -> bool | None:
 
 
 def main_text(html: str | None) -> str:
-    """The article's blocks, joined by line breaks; empty if there are none."""
+    """The article's blocks, joined by line breaks; empty if there are none.
+
+    Where a page has no text outside its forms, one of them may hold the whole page and is read too.
+    """
+    return _joined(blocks(html or "")) or _joined(blocks(html or "", forms=True))
+
+
+def _joined(page: Iterator[Block]) -> str:
     kept = []
     # Neighbours count within an article, and within what lies between articles.
-    for in_article, run in groupby(blocks(html or ""), key=lambda b: b.in_article):
+    for in_article, run in groupby(page, key=lambda b: b.in_article):
         found = list(run)
         decided = [_first_pass(b) for b in found]
         before = _carried(decided)

@@ -22,6 +22,17 @@ def test_pages_without_article_tags():
     assert html_text.main_text(page) == f"Head\n{LONG}\nShort.\n{LONG}"
 
 
+def test_wrappers_do_not_hide_the_article():
+    article = f"<article><p>{LONG}</p></article>"
+    for start, end in (("<form id='all'>", "</form>"), ('<div class="has-sidebar">', "</div>"), ('<div class="page with-banner">', "</div>"),
+                       ('<div class="search"><form>', "</form></div>"), ("<main><form>", "</form></main>")):
+        assert html_text.main_text(f"<body>{start}<p>{LONG} beside</p>{article}{end}</body>").endswith(LONG), start
+    assert html_text.main_text(f"<body><form><nav>{article}</nav><p>{LONG} alone</p></form></body>") == f"{LONG} alone"
+    for start, end in (("<nav>", "</nav>"), ("<aside>", "</aside>"), ("<footer>", "</footer>"), ('<div id="comments">', "</div>"),
+                       ('<div class="related-posts">', "</div>")):
+        assert html_text.main_text(f"<body><p>{LONG} own</p>{start}{article}{end}</body>") == f"{LONG} own"
+
+
 def test_odd_pages(spark, odd):
     pages = [(1, None, None), (2, "u", ""), (3, "u", "<p"), (4, "u", "<article><p>&#233;&lt;b&gt; <!-- x"), (4, "u", "<script>x"), (5, "u", "<div>" * 50_000 + "x")]
     found = html_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string"))
