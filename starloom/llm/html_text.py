@@ -36,7 +36,11 @@ MAX_LINK_SHARE = 0.33
 SHORT_CHARS = 70
 STOP_SHARE = 0.2
 
-_DROPPED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|math|iframe|object|canvas|select|textarea|button|head)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# What is read as plain characters up to its end; only a title is left unclosed without taking the rest of the page.
+_DROPPED = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(script|style|textarea)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)|"
+    r"<title\b[^>]*>(?:(?:[^<]|<(?!/?title\b)){0,1000}+</title\s*>|[^<]*)", re.S | re.I)
+_HIDDEN = frozenset("noscript template svg math iframe object canvas select button".split())
 _TAG = re.compile(r"<(?:(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|[!?][^>]*>)")
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _CONTAINERS = frozenset("article aside div dl fieldset footer form header main menu nav ol section table ul".split())
@@ -72,6 +76,21 @@ def _left_out(name: str, attributes: str, article: bool, forms: bool) -> int:
     return _WRAPPER if name in _FORMS and not forms else _KEPT
 
 
+def _hidden_parts(tags: list[re.Match]) -> dict[int, int]:
+    """Start and end of every closed element without article text; one that is never closed, or closes itself, hides nothing."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {name: [] for name in _HIDDEN}
+    for tag in tags:
+        name = (tag[2] or "").lower()
+        if name in _HIDDEN:
+            if not tag[1]:
+                if not tag[3].endswith("/"):
+                    opened[name].append(tag.start())
+            elif opened[name]:
+                ends[opened[name].pop()] = tag.end()
+    return ends
+
+
 def blocks(html: str, forms: bool = False) -> Iterator[Block]:
     """The page's text blocks in order, without those of parts that are never the article.
 
@@ -91,17 +110,21 @@ def blocks(html: str, forms: bool = False) -> Iterator[Block]:
             yield Block(text, link_chars, article)
         parts, link_chars = [], 0
 
-    for tag in _TAG.finditer(html):
+    tags = list(_TAG.finditer(html))
+    hidden = _hidden_parts(tags)
+    for tag in tags:
+        if tag.start() < at:
+            continue
         if not out and tag.start() > at:
             piece = unescape(html[at:tag.start()])
             parts.append(piece)
             if links:
                 link_chars += len(piece.strip())
-        at = tag.end()
+        at = hidden.get(tag.start(), tag.end())
         name = (tag[2] or "").lower()
         if name == "a":
             links = 0 if tag[1] else 1
-        elif name in ("br", "img"):
+        elif name in ("br", "img") or name in _HIDDEN:
             parts.append(" ")
         elif name and name not in _INLINE:
             yield from flush()

@@ -33,6 +33,14 @@ def test_wrappers_do_not_hide_the_article():
         assert html_text.main_text(f"<body><p>{LONG} own</p>{start}{article}{end}</body>") == f"{LONG} own"
 
 
+def test_unclosed_elements_do_not_hide_the_rest():
+    text = f"<p>{LONG}</p>"
+    for start in ("<head><title>T</title><meta charset=utf-8>", "<head><title>T", '<svg width="1"/>', "<svg>", "<button>", "<select>", "<canvas>", "<object data=x>"):
+        assert html_text.main_text(f"<html>{start}<body><article>{text}</article></body></html>") == LONG, start
+        assert html_text.main_text(f"<body><article>{start}{text}<button>Press</button><svg><title>Icon</title><text>Drawn</text></svg></article>") == LONG, start
+    assert html_text.main_text(f"<title>The <script> tag</title><article>{text}<object>a<object>b</object>c</object><script>var a") == LONG
+
+
 def test_odd_pages(spark, odd):
     pages = [(1, None, None), (2, "u", ""), (3, "u", "<p"), (4, "u", "<article><p>&#233;&lt;b&gt; <!-- x"), (4, "u", "<script>x"), (5, "u", "<div>" * 50_000 + "x")]
     found = html_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string"))
