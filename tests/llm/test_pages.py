@@ -41,6 +41,13 @@ def test_unclosed_elements_do_not_hide_the_rest():
     assert html_text.main_text(f"<title>The <script> tag</title><article>{text}<object>a<object>b</object>c</object><script>var a") == LONG
 
 
+def test_an_article_keeps_paragraphs_full_of_links():
+    links = " ".join(f'<a href="/{i}">The source of the story, part {i}</a>' for i in range(5))
+    page = f"<article><p>{LONG}</p><p>See {links}.</p><ul><li>{links}</li></ul><p>{LONG}</p></article>"
+    text = " ".join(f"The source of the story, part {i}" for i in range(5))
+    assert html_text.main_text(page) == f"{LONG}\nSee {text}.\n{text}\n{LONG}"
+
+
 def test_odd_pages(spark, odd):
     pages = [(1, None, None), (2, "u", ""), (3, "u", "<p"), (4, "u", "<article><p>&#233;&lt;b&gt; <!-- x"), (4, "u", "<script>x"), (5, "u", "<div>" * 50_000 + "x")]
     found = html_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string"))
