@@ -30,7 +30,7 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The ``k`` greatest inner products of each query: (query_id, rank, vec_id, score).
 
-    Both sides are (id, vector) with components that are whole numbers; scores are exact up to
+    Both sides are (id, vector), each id once, with components that are whole numbers; scores are exact up to
     2**53. A vector with the query's own id is no candidate. Ties go to the smaller id; a query
     has fewer rows if there are fewer candidates.
     """
@@ -94,4 +94,4 @@ def whole_numbers(rows: DataFrame, scale: int) -> DataFrame:
 def top_inner_products(embeddings: DataFrame, id_column: str, vector_column: str, every: int, k: int, scale: int = 256) -> DataFrame:
     """Search all of ``embeddings`` for every row whose id is divisible by ``every``."""
     rows = whole_numbers(usable_vectors(embeddings, id_column, vector_column), scale)
-    return search(rows, rows.filter(F.col("id") % every == 0).dropDuplicates(["id"]), k)
+    return search(rows, rows.filter(F.col("id") % every == 0), k)

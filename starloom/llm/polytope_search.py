@@ -62,7 +62,7 @@ def closeness(q: np.ndarray, v: np.ndarray) -> np.ndarray:
 def search(vectors: DataFrame, queries: DataFrame, k: int, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
     """About the ``k`` nearest vectors of each query: (query_id, rank, vec_id, score).
 
-    Both sides are (id, vector) without zero vectors. ``score`` is the Euclidean distance of the
+    Both sides are (id, vector), each id once, without zero vectors. ``score`` is the Euclidean distance of the
     original vectors. A vector with the query's own id is no candidate; ties go to the smaller
     id. A query that finds fewer than ``k`` goes through every bucket of a table, so it has
     fewer results only if there are fewer candidates.
@@ -95,4 +95,4 @@ def search(vectors: DataFrame, queries: DataFrame, k: int, tables: int = TABLES,
 def nearest_neighbours(embeddings: DataFrame, id_column: str, vector_column: str, every: int, k: int) -> DataFrame:
     """Search all of ``embeddings`` for every row whose id is divisible by ``every``; zero vectors take no part."""
     rows = usable_vectors(embeddings, id_column, vector_column).filter(F.exists("vector", lambda x: x != 0))
-    return search(rows, rows.filter(F.col("id") % every == 0).dropDuplicates(["id"]), k)
+    return search(rows, rows.filter(F.col("id") % every == 0), k)

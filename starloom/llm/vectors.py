@@ -25,13 +25,14 @@ def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> Da
     """(id, vector) of rows with an id and only finite components, of the table's greatest length.
 
     Null and empty vectors and those with null or non-finite components take no part, nor do
-    vectors shorter than the longest. Repeated rows count once for each copy.
+    vectors shorter than the longest. Of the rows that share an id, the one with the smallest
+    vector counts, compared component by component.
     """
     bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = (vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
             .filter(F.col("id").isNotNull() & (F.size("vector") > 0) & ~bad))
     length = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    return rows.filter(F.size("vector") == length)
+    return rows.filter(F.size("vector") == length).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def sample(rows: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:

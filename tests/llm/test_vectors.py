@@ -45,6 +45,14 @@ def test_ties_odd_components_and_few_rows(spark):
         assert search(few.limit(0), "vec_id", "embedding", 50, 5).count() == 0
 
 
+def test_repeated_ids_count_once(spark):
+    vectors = [(i, [float(i % 7), float(i % 11), 1.0]) for i in range(120)]
+    copies = vectors + vectors + [(119, [6.0, 10.0, 1.0])] * 5 + [(118, [50.0, 50.0, 50.0])] * 5
+    for search in (pivot_search.top_inner_products, polytope_search.nearest_neighbours):
+        once, often = (sorted(map(tuple, search(_rows(spark, rows).coalesce(1), "vec_id", "embedding", 50, 5).collect())) for rows in (vectors, copies))
+        assert len(once) == 15 and often == once
+
+
 def test_nearest_neighbours_recall_and_distances(spark, sf01):
     held = _usable(queries.table(spark, sf01, "embeddings").collect())
     found = queries.nearest_embeddings(spark, sf01).collect()
