@@ -3,7 +3,8 @@
 Each vector is keyed by its nearest pivot and by the ring around it that its distance falls
 in. For a query, the triangle inequality bounds the inner product that any vector of an annulus
 can have. Annuli are visited from the greatest bound down: first a few, which give each query a
-score that its k-th best reaches; then only those whose bound isn't below it.
+score that its k-th best reaches; then only those whose bound isn't below it. Vectors of each
+length have pivots and annuli of their own.
 """
 
 from __future__ import annotations
@@ -30,39 +31,51 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The ``k`` greatest inner products of each query: (query_id, rank, vec_id, score).
 
-    Both sides are (id, vector), each id once, with components that are whole numbers; scores are exact up to
-    2**53. A vector with the query's own id is no candidate. Ties go to the smaller id; a query
+    Both sides are (id, vector), each id once, with components that are whole numbers; scores are
+    exact up to 2**53. Only vectors of the query's length are candidates. A vector with the query's own id is no candidate. Ties go to the smaller id; a query
     has fewer rows if there are fewer candidates.
     """
-    _, sampled = sample(vectors, SAMPLE_ROWS)
-    if not len(sampled):
+    sampled = sample(vectors, SAMPLE_ROWS)
+    if not sampled:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    pivots = np.unique(sampled, axis=0)[:: max(1, len(np.unique(sampled, axis=0)) // PIVOTS)][:PIVOTS]
-    borders = np.quantile(_distances(sampled, pivots).min(axis=1), np.arange(1, RINGS) / RINGS)
+    pivots, borders = {}, {}
+    for length, rows in sampled.items():
+        different = np.unique(rows, axis=0)
+        pivots[length] = different[:: max(1, len(different) // PIVOTS)][:PIVOTS]
+        borders[length] = np.quantile(_distances(rows, pivots[length]).min(axis=1), np.arange(1, RINGS) / RINGS)
+
+    def pivots_of(length: int) -> np.ndarray:
+        """A length too rare to be in the sample has the origin as its only pivot."""
+        return pivots[length] if length in pivots else np.zeros((1, length))
 
     def annulus(rows: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        apart = _distances(rows, pivots)
-        return np.arange(len(rows)), apart.argmin(axis=1) * RINGS + np.searchsorted(borders, apart.min(axis=1))
+        length = rows.shape[1]
+        apart = _distances(rows, pivots_of(length))
+        ring = np.searchsorted(borders.get(length, np.zeros(0)), apart.min(axis=1))
+        return np.arange(len(rows)), (length * PIVOTS + apart.argmin(axis=1)) * RINGS + ring
 
     index = in_blocks(vectors.withColumn("bound", F.lit(0.0)), annulus, "v_").checkpoint()
 
     def measure(batches):
         for batch in batches:
             for key, raw in zip(batch.column("key").to_pylist(), batch.column("v_vectors").to_pylist()):
-                rows = np.frombuffer(raw).reshape(-1, pivots.shape[1])
-                apart = _distances(rows, pivots[key // RINGS][None])
+                length, pivot = divmod(key // RINGS, PIVOTS)
+                rows = np.frombuffer(raw).reshape(-1, length)
+                apart = _distances(rows, pivots_of(length)[pivot][None])
                 yield pa.RecordBatch.from_pydict({"key": [key], "near": [apart.min()], "far": [apart.max()], "norm": [(rows**2).sum(1).max()]})
 
     annuli = (index.select("key", "v_vectors").mapInArrow(measure, "key long, near double, far double, norm double")
               .groupBy("key").agg(F.min("near").alias("near"), F.max("far").alias("far"), F.max("norm").alias("norm"))
-              .orderBy("key").collect())  # at most PIVOTS * RINGS rows
-    key, near, far, norm = (np.array([r[c] for r in annuli]) for c in ("key", "near", "far", "norm"))
+              .orderBy("key").collect())  # at most PIVOTS * RINGS rows for each length
+    measured = {c: np.array([r[c] for r in annuli]) for c in ("key", "near", "far", "norm")}
 
     def visits(first: int, last: int):
         """Annuli from the ``first`` to before the ``last`` by bound, as long as the bound reaches the query's."""
         def chosen(rows: np.ndarray, reached: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            pivot = (key // RINGS).astype(int)
-            apart, inner, own = _distances(rows, pivots)[:, pivot], (rows @ pivots.T)[:, pivot], (rows**2).sum(1)[:, None]
+            length = rows.shape[1]
+            key, near, far, norm = (c[measured["key"] // (PIVOTS * RINGS) == length] for c in measured.values())
+            pivot, at = key // RINGS % PIVOTS, pivots_of(length)
+            apart, inner, own = _distances(rows, at)[:, pivot], (rows @ at.T)[:, pivot], (rows**2).sum(1)[:, None]
             gap = np.maximum(np.maximum(apart - far, near - apart), 0)  # no vector of the annulus is closer
             most = np.minimum((own + norm - gap**2) / 2, inner + np.sqrt(own) * far)
             most += 1e-6 * (1 + own + norm)  # for rounding
@@ -82,7 +95,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     kth = start.groupBy("query_id").agg(F.count("*").alias("n"), F.min("closeness").alias("least")).filter(F.col("n") >= k)
     bounded = (queries.join(kth, queries["id"] == kth["query_id"], "left")
                .select("id", "vector", F.coalesce("least", F.lit(float("-inf"))).alias("bound")))
-    rest = found(bounded, FIRST_ANNULI, len(key))
+    rest = found(bounded, FIRST_ANNULI, PIVOTS * RINGS)
     return best(start.unionByName(rest), k).select("query_id", "rank", "vec_id", F.col("closeness").cast("long").alias("score"))
 
 

@@ -62,19 +62,18 @@ def closeness(q: np.ndarray, v: np.ndarray) -> np.ndarray:
 def search(vectors: DataFrame, queries: DataFrame, k: int, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
     """About the ``k`` nearest vectors of each query: (query_id, rank, vec_id, score).
 
-    Both sides are (id, vector), each id once, without zero vectors. ``score`` is the Euclidean distance of the
-    original vectors. A vector with the query's own id is no candidate; ties go to the smaller
+    Both sides are (id, vector), each id once, without zero vectors. ``score`` is the Euclidean
+    distance of the original vectors. Only vectors of the query's length are candidates. A vector with the query's own id is no candidate; ties go to the smaller
     id. A query that finds fewer than ``k`` goes through every bucket of a table, so it has
     fewer results only if there are fewer candidates.
     """
-    first = vectors.select(F.size("vector").alias("n")).first()
-    if first is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rotations = Rotations(first["n"], tables)
-
-    def buckets(count: int, of_tables: int = tables):
+    def buckets(count: int | None, of_tables: int = tables):
+        """The nearest ``count`` buckets of each table, or all of them; those of each length are apart."""
         def chosen(rows: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            return rotations.buckets(rows / np.sqrt((rows**2).sum(1))[:, None], count, of_tables)
+            length = rows.shape[1]
+            rotations = Rotations(length, tables)
+            row, bucket = rotations.buckets(rows / np.sqrt((rows**2).sum(1))[:, None], count or 2 * rotations.size, of_tables)
+            return row, bucket + (length << 32)
         return chosen
 
     asked = queries.withColumn("bound", F.lit(float("-inf")))
@@ -83,7 +82,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int, tables: int = TABLES,
     near = best(compare(in_blocks(asked, buckets(probes), "q_"), index, closeness, k + 4), k + 4).checkpoint()
     short = asked.join(near.filter(F.col("rank") == k), F.col("id") == F.col("query_id"), "left_anti")
     one_table = in_blocks(vectors.withColumn("bound", F.lit(0.0)), buckets(1, 1), "v_")
-    more = compare(in_blocks(short, buckets(2 * rotations.size, 1), "q_"), one_table, closeness, k + 4)
+    more = compare(in_blocks(short, buckets(None, 1), "q_"), one_table, closeness, k + 4)
     both = near.select("query_id", "vec_id").unionByName(more.select("query_id", "vec_id")).distinct()
     pairs = (both.join(queries.select(F.col("id").alias("query_id"), F.col("vector").alias("q")), "query_id")
              .join(vectors.select(F.col("id").alias("vec_id"), F.col("vector").alias("v")), "vec_id"))

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,23 +23,26 @@ _REMEMBERED = 200_000
 
 
 def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """(id, vector) of rows with an id and only finite components, of the table's greatest length.
+    """(id, vector) of rows with an id and only finite components, each id once.
 
-    Null and empty vectors and those with null or non-finite components take no part, nor do
-    vectors shorter than the longest. Of the rows that share an id, the one with the smallest
-    vector counts, compared component by component.
+    Null and empty vectors and those with null or non-finite components take no part. Of the rows
+    that share an id, those of the table's commonest length go first, then the one with the
+    smallest vector, compared component by component.
     """
     bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = (vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
             .filter(F.col("id").isNotNull() & (F.size("vector") > 0) & ~bad))
-    length = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    return rows.filter(F.size("vector") == length).groupBy("id").agg(F.min("vector").alias("vector"))
+    commonest = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    unusual = F.size("vector") != (commonest["length"] if commonest else 0)
+    return rows.groupBy("id").agg(F.min(F.struct(unusual.alias("unusual"), "vector")).alias("kept")).select("id", "kept.vector")
 
 
-def sample(rows: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``count`` ids and vectors, chosen by a hash of the id, on the driver."""
-    found = rows.orderBy(F.xxhash64("id"), "id").limit(count).collect()
-    return np.array([r["id"] for r in found], dtype=np.int64), np.array([r["vector"] for r in found], dtype=float)
+def sample(rows: DataFrame, count: int) -> dict[int, np.ndarray]:
+    """At most ``count`` vectors, chosen by a hash of the id, on the driver: a matrix for each length."""
+    found: dict[int, list] = {}
+    for row in rows.orderBy(F.xxhash64("id"), "id").limit(count).collect():
+        found.setdefault(len(row["vector"]), []).append(row["vector"])
+    return {length: np.array(vectors, dtype=float) for length, vectors in found.items()}
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -46,18 +50,24 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1) if len(column) else np.zeros((0, 0))
 
 
+def _by_length(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch's rows, those with equally long vectors together."""
+    lengths = pc.list_value_length(batch.column("vector"))
+    for length in pc.unique(lengths):
+        yield batch.filter(pc.equal(lengths, length))
+
+
 def in_blocks(rows: DataFrame, keys_of: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], prefix: str) -> DataFrame:
     """Pack (id, vector, bound) rows into blocks: (key, <prefix>ids, <prefix>vectors, <prefix>bounds).
 
-    ``keys_of`` takes a matrix of vectors and their bounds and returns row numbers and keys;
-    a row may have several keys or none.
+    ``keys_of`` takes a matrix of equally long vectors and their bounds and returns row numbers
+    and keys; a row may have several keys or none. Vectors of different lengths must have
+    different keys.
     """
     names = ["key", *(prefix + n for n in ("ids", "vectors", "bounds"))]
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in _by_length(whole)):
             ids, vectors = batch.column("id").to_numpy(), matrix(batch.column("vector"))
             bounds = batch.column("bound").to_numpy(zero_copy_only=False)
             row, key = keys_of(vectors, bounds)

@@ -53,6 +53,15 @@ def test_repeated_ids_count_once(spark):
         assert len(once) == 15 and often == once
 
 
+def test_vectors_of_another_length_affect_no_other(spark):
+    vectors = [(i, [float(i % 7), float(i % 11), 1.0]) for i in range(120)]
+    longer = [(i, [1.0, 2.0, 3.0, float(i)]) for i in (200, 201, 250)] + [(50, [0.0] * 3 + [1.0]), (300, [1.0] * 5)]
+    for search in (pivot_search.top_inner_products, polytope_search.nearest_neighbours):
+        alone, mixed = (sorted(map(tuple, search(_rows(spark, rows).coalesce(1), "vec_id", "embedding", 50, 5).collect())) for rows in (vectors, vectors + longer))
+        assert len(alone) == 15 and [r for r in mixed if r[0] < 200] == alone
+        assert sorted((r[0], r[2]) for r in mixed if r[0] >= 200) == [(200, 201), (200, 250), (250, 200), (250, 201)]
+
+
 def test_nearest_neighbours_recall_and_distances(spark, sf01):
     held = _usable(queries.table(spark, sf01, "embeddings").collect())
     found = queries.nearest_embeddings(spark, sf01).collect()
