@@ -33,6 +33,8 @@ def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> Da
     rows = (vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
             .filter(F.col("id").isNotNull() & (F.size("vector") > 0) & ~bad))
     commonest = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    if rows.groupBy("id").count().filter("count > 1").isEmpty():
+        return rows  # as they are read, so that their blocks are full
     unusual = F.size("vector") != (commonest["length"] if commonest else 0)
     return rows.groupBy("id").agg(F.min(F.struct(unusual.alias("unusual"), "vector")).alias("kept")).select("id", "kept.vector")
 
