@@ -26,6 +26,8 @@ CONTAINMENT = 0.8
 BANDS = 16
 # Window lengths in shingles; a template is looked for in the shortest that it fills by four fifths at most.
 WINDOWS = (1, 4, 10, 40, 160, 640)
+# Words in a stretch of text within which matches are compared with each other.
+STRETCH = 640
 _SEPARATORS = r"[^\p{L}\p{N}]+"
 
 
@@ -85,7 +87,7 @@ def scan(documents: DataFrame, templates: Sequence[tuple[str, str]] = LICENSE_TE
 
     One row for each document and licence, with the greatest share of a template's shingles that
     stands together and the number of words before that place. Where templates of one family,
-    such as two versions of a licence, match in a document, the best matching ones are returned.
+    such as two versions of a licence, match at the same place, the best matching ones count.
     Case, punctuation and line breaks don't matter. Null, empty and short texts have no licence.
     Repeated rows give one result. Templates have at least five words.
     """
@@ -111,12 +113,24 @@ def scan(documents: DataFrame, templates: Sequence[tuple[str, str]] = LICENSE_TE
                   .select("doc_id", "template", first_near.alias("from"), F.slice("shingles", first_near, F.col("length") * 3).alias("around"))
                   .join(F.broadcast(known.select("template", "license", "wanted")), "template"))
     share = F.size(F.array_intersect("wanted", "around")) / F.size("wanted")
-    first = F.array_min(F.transform(F.array_intersect("wanted", "around"), lambda h: F.array_position("around", h)))
+    places = F.transform(F.array_intersect("wanted", "around"), lambda h: F.array_position("around", h))
+    # The GNU licences' notices differ in a word or two.
+    family = F.regexp_extract(F.regexp_replace("license", "^[AL]GPL", "GPL"), r"^[A-Za-z]+", 0)
     found = (candidates.withColumn("containment", share).filter(F.col("containment") >= containment)
-             .groupBy("doc_id", "license")
-             .agg(F.max(F.struct("containment", (-(F.col("from") + first - 2)).alias("before"))).alias("best"))
-             .select("doc_id", "license", "best.containment", (-F.col("best.before")).cast("long").alias("words_before")))
-    family = F.regexp_extract("license", r"^[A-Za-z]+", 0)
-    finest = found.groupBy("doc_id", family.alias("family")).agg(F.max("containment").alias("finest"))
-    return (found.withColumn("family", family).join(finest, ["doc_id", "family"]).filter("containment = finest")
-            .select("doc_id", "license", "containment", "words_before"))
+             .select("doc_id", "license", family.alias("family"), "containment", (F.col("from") + F.array_min(places) - 2).alias("first"),
+                     (F.col("from") + F.array_max(places) - 2).alias("last")).distinct())
+
+    def middle(match: Column) -> Column:
+        return F.floor((match["first"] + match["last"]) / 2)
+
+    def beaten(match: Column) -> Column:
+        return F.exists("near", lambda other: (other["containment"] > match["containment"]) & middle(match).between(other["first"], other["last"]))
+
+    # Matches meet in every stretch of text that they touch, and are judged in that of their middle.
+    stretch = F.explode(F.sequence(F.floor(F.col("first") / STRETCH), F.floor(F.col("last") / STRETCH)))
+    near = (found.withColumn("stretch", stretch).groupBy("doc_id", "family", "stretch")
+            .agg(F.collect_list(F.struct("license", "containment", "first", "last")).alias("near")))
+    kept = F.filter("near", lambda m: (F.floor(middle(m) / STRETCH) == F.col("stretch")) & ~beaten(m))
+    return (near.select("doc_id", F.inline(kept)).groupBy("doc_id", "license")
+            .agg(F.max(F.struct("containment", (-F.col("first")).alias("before"))).alias("best"))
+            .select("doc_id", "license", "best.containment", (-F.col("best.before")).cast("long").alias("words_before")))

@@ -25,6 +25,13 @@ def test_edited_and_odd_texts(spark):
     assert license_scan.scan(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_versions_at_different_places_are_both_found(spark):
+    gpl3, gpl2 = LICENSE_TEXTS[2][1], LICENSE_TEXTS[3][1]
+    text = f"{gpl2} {'x ' * 700}{gpl3.replace('at your option', 'if you like')}"
+    found = license_scan.scan(documents(spark, [text, gpl2])).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(0, "GPL-2.0"), (0, "GPL-3.0"), (1, "GPL-2.0")]
+
+
 def test_documents_against_a_plain_search(spark, sf01):
     notices = {"GPL-3.0": "licensed under the gnu general public license version 3", "MIT": "released under the mit license",
                "Apache-2.0": "licensed under the apache license version 2 0", "CC-BY-NC-4.0": "licensed under cc by nc 4 0"}
