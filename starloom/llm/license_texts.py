@@ -20,9 +20,11 @@ LICENSE_TEXTS: tuple[tuple[str, str], ...] = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met: Redistributions of source code must retain the above copyright "
-                     "notice, this list of conditions and the following disclaimer."),
+    # The BSD licences share their first conditions; these are the places where they differ.
+    ("BSD-3-Clause", "nor the names of its contributors may be used to endorse or promote products derived from this software "
+                     "without specific prior written permission."),
+    ("BSD-2-Clause", "the following disclaimer in the documentation and/or other materials provided with the distribution. "
+                     "THIS SOFTWARE IS PROVIDED BY THE"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -30,4 +32,28 @@ LICENSE_TEXTS: tuple[tuple[str, str], ...] = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+                 "your option) any later version."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+                 "your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                 "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at "
+                 "your option) any later version."),
+    # Sentences that only the full text of a licence has.
+    ("GPL-3.0", "We, the Free Software Foundation, use the GNU General Public License for most of our software; it applies also to "
+                "any other work released this way by its authors."),
+    ("GPL-2.0", "This General Public License applies to most of the Free Software Foundation's software and to any other program "
+                "whose authors commit to using it."),
+    ("AGPL-3.0", "specifically designed to ensure cooperation with the community in the case of network server software."),
+    ("LGPL-3.0", "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the "
+                 "GNU General Public License, supplemented by the additional permissions listed below."),
+    ("LGPL-2.1", "This license, the Lesser General Public License, applies to some specially designated software packages--typically "
+                 "libraries--of the Free Software Foundation and other authors who decide to use it."),
+    ("Apache-2.0", "\"License\" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections"),
+    ("MPL-2.0", "\"Contributor\" means each individual or legal entity that creates, contributes to the creation of, or owns Covered "
+                "Software."),
 )

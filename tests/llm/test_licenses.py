@@ -32,6 +32,20 @@ def test_versions_at_different_places_are_both_found(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(0, "GPL-2.0"), (0, "GPL-3.0"), (1, "GPL-2.0")]
 
 
+def test_neighbouring_licences_are_told_apart(spark):
+    start = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+             "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+             "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+             "the following disclaimer in the documentation and/or other materials provided with the distribution. ")
+    third = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+             "derived from this software without specific prior written permission. ")
+    end = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.'
+    gpl = LICENSE_TEXTS[2][1]
+    texts = [start + end, start + third + end, gpl, gpl.replace("GNU", "GNU Affero"), gpl.replace("GNU", "GNU Lesser")]
+    found = license_scan.scan(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(["BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "AGPL-3.0", "LGPL-3.0"]))
+
+
 def test_documents_against_a_plain_search(spark, sf01):
     notices = {"GPL-3.0": "licensed under the gnu general public license version 3", "MIT": "released under the mit license",
                "Apache-2.0": "licensed under the apache license version 2 0", "CC-BY-NC-4.0": "licensed under cc by nc 4 0"}
