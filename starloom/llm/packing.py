@@ -10,40 +10,25 @@ tokens form sequences with lengths that are powers of two.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
-from pyspark import SparkFiles, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.bpe import byte_symbols, pieces
+from starloom.llm.bpe import pieces
+from starloom.llm.byte_tokens import byte_codec
 from starloom.llm.common import texts_of
 
 WINDOW = 1024
 END_TOKEN = 0
-# How byte-level vocabularies of this family split a text before merging.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Sequences of a task are numbered from its partition's number times this.
 SEQUENCES_PER_TASK = 1 << 36
 _SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-@cache
-def _encoding(file_name: str) -> tiktoken.Encoding:
-    """A byte-level BPE tokenizer's JSON file as ranks: ids follow the merges there."""
-    with open(SparkFiles.get(file_name), encoding="utf-8") as f:
-        told = json.load(f)
-    byte_of = {s: b for b, s in enumerate(byte_symbols())}
-    special = {t["content"]: t["id"] for t in told["added_tokens"]}
-    ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in told["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding(file_name, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-
-
 class Packer:
     """Places pieces of documents into windows; full windows come out as (piece, sequence, offset)."""
 
@@ -119,14 +104,14 @@ def pack(documents: DataFrame, tokenizer_file: str, window: int = WINDOW) -> Dat
         return (doc, start, ids[:n], total), (doc, start + n, ids[n:], total)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(name)
+        codec = byte_codec(name)
         packer = Packer(window, TaskContext.get().partitionId() * SEQUENCES_PER_TASK)
         for batch in batches:
             docs = batch.column("doc_id").to_pylist()
             for first, texts in pieces(batch.column("text").to_pylist()):
                 done = []
                 for doc, text in zip(docs[first:], texts):
-                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_TOKEN).astype("<u4")
+                    ids = np.append(codec.encode(text or ""), END_TOKEN).astype("<u4")
                     for start in range(0, len(ids), window):
                         piece = (doc, start, ids[start:start + window], len(ids))
                         done += packer.place(piece, len(piece[2]))

@@ -11,11 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import bpe, html_text, language, license_scan, near_duplicates, packing, pivot_search, polytope_search, secrets, toxicity
+from starloom.llm import (
+    bpe, hard_negatives, html_text, language, license_scan, near_duplicates, packing, pivot_search, polytope_search, quality_rules, secrets,
+    token_alignment, toxicity,
+)
 from starloom.llm.common import held_out
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 # Scores from here on count as toxic.
 TOXIC = 0.3
 
@@ -108,3 +112,32 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is toxic."""
     scored = toxicity.score(table(spark, folder, "documents"), toxicity_model(spark, folder))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def token_alignment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document."""
+    aligned = token_alignment.align(table(spark, folder, "documents"), tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER))
+    digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2("groups", 256))
+    return (token_alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's statistics and whether it stays, by rules learned outside the held-out quarter."""
+    documents = table(spark, folder, "documents")
+    labels = table(spark, folder, "labels").filter(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    return quality_rules.judge(documents, quality_rules.learn(documents, labels))
+
+
+def whole_numbers(vector: str) -> Column:
+    """256 times each component, rounded down, as doubles."""
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * 256).cast("double"))
+
+
+def hard_negative_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; every seventh one's label is shifted first."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    rows = (table(spark, folder, "embeddings").filter(finite)
+            .select(F.col("vec_id").alias("id"), label.alias("label"), whole_numbers("embedding").alias("vector")))
+    return hard_negatives.mine(rows, every=50, positives=5, negatives=3, least=50, most=95)
