@@ -42,25 +42,29 @@ def irregular_tokens(a: Sequence[int], b: Sequence[int]) -> tuple[list[int], lis
     """
     inner_a, over_a, inner_b, over_b = [], [], [], []
     i = j = 0
-    while i < len(a):
-        width = 4
-        while i < len(a) and a[i:i + width] == b[j:j + width]:
-            i, j, width = i + width, j + width, 2 * width
-        while width > 1:  # the first difference lies within the next ``width`` tokens
-            width //= 2
-            if a[i:i + width] == b[j:j + width]:
-                i, j = i + width, j + width
-        if i >= len(a):
-            break
-        while a[i] != b[j]:
-            if a[i] < b[j]:
+    count = len(a)
+    while i < count:
+        end_a, end_b = a[i], b[j]
+        if end_a == end_b:
+            i, j, width = i + 1, j + 1, 2
+            while i < count and a[i:i + width] == b[j:j + width]:
+                i, j, width = i + width, j + width, 2 * width
+            while width > 1:  # the first difference lies within the next ``width`` tokens
+                width //= 2
+                if a[i:i + width] == b[j:j + width]:
+                    i, j = i + width, j + width
+            continue
+        while end_a != end_b:
+            if end_a < end_b:
                 inner_a.append(i)
                 over_a.append(j)
                 i += 1
+                end_a = a[i]
             else:
                 inner_b.append(j)
                 over_b.append(i)
                 j += 1
+                end_b = b[j]
         i, j = i + 1, j + 1
     return inner_a, over_a, inner_b, over_b
 
@@ -98,10 +102,9 @@ class Aligner:
         ids_b = self._b.model.encode([t or "" for t in texts], num_threads=1)
         made = []
         for text, b in zip(spaced, ids_b):
-            a = self._a.encode(text) if text else ()
-            raw = text.encode()
-            same = all(b"".join(map(codec.token_bytes.__getitem__, ids)) == raw for codec, ids in ((self._a, a), (self._b, b)))
-            made.append((np.asarray(a, dtype=np.int64), np.array(b, dtype=np.int64)) if same else (np.zeros(0, np.int64),) * 2)
+            # Byte-level tokens always give the text back; pieces may stand for other characters.
+            same = text and b"".join(map(self._b.token_bytes.__getitem__, b)) == text.encode()
+            made.append((self._a.encode(text).astype(np.int64), np.array(b, dtype=np.int64)) if same else (np.zeros(0, np.int64),) * 2)
         n_a, n_b = (np.array([len(ids[side]) for ids in made]) for side in (0, 1))
         a, b = (np.concatenate([ids[side] for ids in made]) for side in (0, 1))
         # All texts end to end; each begins and ends with a common end.
@@ -136,7 +139,7 @@ def align(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     each text, so side a gets one too. ``groups`` lists the smallest groups of tokens that cover the same
     bytes, such as ``a1,a2|b1;a3|b2``. ``links`` holds a 64-bit integer for each pair of tokens that share a
     byte, b's id in the upper half. Strings of special tokens are ordinary text. Null and empty texts, and
-    those that a side doesn't give back byte by byte, have no tokens. Repeated rows are aligned each by itself.
+    those that side b doesn't give back byte by byte, have no tokens. Repeated rows are aligned each by itself.
     """
     names = []
     for path in (byte_file, piece_file):
