@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import assign_surrogate_keys, max_key
 from starloom.model import (
     CUSTOMER_TRACKED, DEFAULT_CUTOVER, DEFAULT_REPLAY_END, DEFAULT_RUN_DATE, PRICE_DAILY, PRICE_SALES,
-    PRICE_WEEKLY, PRODUCT_TRACKED, RENTAL, SALES, end_of_day,
+    PRICE_WEEKLY, PRODUCT_TRACKED, RENTAL, REVENUE_DAILY, REVENUE_SALES, REVENUE_WEEKLY, SALES, end_of_day,
 )
 from starloom.operators import dimensions as dims
 from starloom.operators import scd
@@ -218,6 +219,21 @@ def price_history(view: MasterView, initial: DataFrame, products: DataFrame, sta
     return scd.replay_prices(initial, daily, products, PRODUCT_KEY)
 
 
+def prices_by_day(view: MasterView) -> DataFrame:
+    """Prices of the masters with the days that each was in force: (productid, revenue_source, price, eff_from, eff_until).
+
+    A day's last save counts. The latest price has no end.
+    """
+    parts = (("product", "productprice", REVENUE_SALES), ("rental_product", "productpricedaily", REVENUE_DAILY),
+             ("rental_product", "productpriceweekly", REVENUE_WEEKLY))
+    logs = {table: master_state(view.tables[table].withColumn("day", F.to_date("updated_at")), ["productid", "day"])
+            for table in ("product", "rental_product")}
+    prices = reduce(DataFrame.unionByName, [logs[table].select("productid", F.lit(source).alias("revenue_source"), F.col(column).alias("price"),
+                                                               F.col("day").alias("eff_from")) for table, column, source in parts])
+    order = Window.partitionBy("productid", "revenue_source").orderBy("eff_from")
+    return prices.withColumn("eff_until", F.date_sub(F.lead("eff_from").over(order), 1))
+
+
 def _members_by_day(daily: DataFrame, view: MasterView, product_type: str) -> DataFrame:
     vendors = view.tables["vendor"].select("vendorid", "vendorname")
     categories = F.broadcast(view.tables["category"].select("categoryid", "categoryname"))

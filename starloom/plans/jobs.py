@@ -20,6 +20,7 @@ from starloom.model import (
 from starloom.operators import aggregates as agg
 from starloom.operators import dimensions as dims
 from starloom.operators import facts
+from starloom.operators.analysis import flat_revenue
 from starloom.plans import checks, loads
 from starloom.plans.build import StarBuild, visible_headers
 from starloom.plans.history import MasterView, customer_history, price_history, product_history
@@ -238,6 +239,22 @@ def nightly_refresh(spark: SparkSession, source: str, cutover: dt.date = DEFAULT
     return loads.nightly_refresh(spark, source, root, run_date)
 
 
+def nightly_refresh_period(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER, first: dt.date = dt.date(2020, 1, 1),
+                           last: dt.date = DEFAULT_REPLAY_END) -> DataFrame:
+    """Initial load at the cut-over, then all nightly runs of a period; returns what each night added."""
+    root = _fresh(spark, "nights")
+    loads.initial_warehouse_load(spark, source, root, cutover)
+    return loads.nightly_refresh_period(spark, source, root, first, last)
+
+
+def fact_reextraction(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER, run_date: dt.date = DEFAULT_RUN_DATE,
+                      days: int = 1) -> DataFrame:
+    """Initial load, then load times moved back by ``days`` and loaded again from there; returns the staged fact."""
+    root = _fresh(spark, "reextraction")
+    loads.initial_warehouse_load(spark, source, root, cutover)
+    return loads.fact_reextraction(spark, source, root, run_date, days)
+
+
 def fact_period_reload(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER,
                        run_date: dt.date = DEFAULT_RUN_DATE, first: dt.date = dt.date(2019, 1, 1),
                        last: dt.date = dt.date(2019, 12, 31)) -> DataFrame:
@@ -320,9 +337,8 @@ def fact_backfill_source(spark: SparkSession, source: str, revenue_source: str =
     return facts.fact_backfill_source(once, rows)
 
 
-def fact_historical_prices(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER,
-                           end: dt.date = DEFAULT_REPLAY_END) -> DataFrame:
-    """Write the fact at the prices in force on each transaction's day, with its aggregates; returns it."""
+def _write_historical_fact(spark: SparkSession, source: str, cutover: dt.date, end: dt.date) -> tuple[Warehouse, loads.WarehouseDims]:
+    """Write the fact at the prices in force on each transaction's day; returns it with the dimensions of its keys."""
     view = MasterView.from_source(spark, source)
     initial = view.star(cutover)
     customers = customer_history(view, initial.dim_customer, cutover, end)
@@ -332,11 +348,25 @@ def fact_historical_prices(spark: SparkSession, source: str, cutover: dt.date =
     fact = facts.fact_lookup_asof(star.lines, customers, star.dim_store, products, star.dim_calendar)
     wh = Warehouse(spark, _fresh(spark, "historical-prices"))
     wh.write_fact_batch(facts.fact_historical_prices(fact, prices, star.dim_calendar), "historical-prices")
-    loads.write_aggregates(wh, wh.read_fact(), loads.WarehouseDims(
-        star.dim_calendar, star.dim_store, products, customers, prices, dims.dim_category(products), star.dim_region))
+    return wh, loads.WarehouseDims(star.dim_calendar, star.dim_store, products, customers, prices, dims.dim_category(products), star.dim_region)
+
+
+def fact_historical_prices(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER,
+                           end: dt.date = DEFAULT_REPLAY_END) -> DataFrame:
+    """Write the fact at the prices in force on each transaction's day, with its aggregates; returns it."""
+    wh, d = _write_historical_fact(spark, source, cutover, end)
+    loads.write_aggregates(wh, wh.read_fact(), d)
     return wh.read_fact()
 
 
+def revenue_flat_table(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER, end: dt.date = DEFAULT_REPLAY_END) -> DataFrame:
+    """Write the fact at historical prices as one flat table, with each line's attributes as they were on its day."""
+    wh, d = _write_historical_fact(spark, source, cutover, end)
+    target = wh.path("warehouse", "revenue_flat")
+    flat_revenue(wh.read_fact(), d.dim_calendar, d.dim_customer, d.dim_store, d.dim_product).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def rebuild_equivalence_audit(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER,
                               last_run: dt.date = dt.date(2020, 1, 3)) -> DataFrame:
     """Compare an initial load plus nightly runs with a fresh initial load at the last run date.

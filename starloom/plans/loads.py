@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import add_audit_columns, transaction_kind
+from starloom.functions.columns import add_audit_columns, money, transaction_kind
 from starloom.functions.keys import assign_surrogate_keys, max_key
 from starloom.model import (
     DEFAULT_CUTOVER, FACT_COLUMNS, KIND_RENTAL, KIND_SALE, REVENUE_DAILY, REVENUE_SALES, end_of_day, start_of_day,
@@ -27,10 +27,12 @@ from starloom.operators import facts
 from starloom.operators.joins import checked_broadcast, lookup
 from starloom.plans.build import StarBuild, visible_headers
 from starloom.plans.checks import warehouse_integrity
-from starloom.plans.history import DimensionState, MasterView, nightly_dimensions
+from starloom.plans.history import (
+    DimensionState, MasterView, customer_history, nightly_dimensions, price_history, prices_by_day, product_history,
+)
 from starloom.session import ensure_checkpoint_dir, run_together
 from starloom.sources.operational import read_operational
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import NIGHTLY, Warehouse
 
 AUDIT = ("loaded", "load_ts")
 STATE_TABLES = ("dim_calendar", "dim_store", "dim_product", "dim_customer", "product_price",
@@ -194,8 +196,9 @@ def _new_transactions(view: MasterView, run_date: dt.date, wanted: Column, fact:
     return _priced_lines(view, run_date, cut("sales_txn", "soldvia", KIND_SALE), cut("rental_txn", "rentvia", KIND_RENTAL))
 
 
-def _new_lines(view: MasterView, run_date: dt.date, wanted: Column, fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Priced lines of the ``wanted`` headers that ``fact`` lacks, also where it has others of the transaction.
+def _missing_lines(view: MasterView, wanted: Column, fact: DataFrame,
+                   dim_product: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+    """Headers and lines, of sales and of rentals, that ``fact`` lacks, also where it has others of the transaction.
 
     Source lines are matched to the loaded ones first, so only what is missing is grouped and priced.
     """
@@ -211,7 +214,7 @@ def _new_lines(view: MasterView, run_date: dt.date, wanted: Column, fact: DataFr
         lines = view.tables[line_table].join(known, known.columns, "left_anti").checkpoint()
         return _with_tids_of(view.tables[header_table].filter(wanted), lines), lines
 
-    return _priced_lines(view, run_date, cut("sales_txn", "soldvia", sold), cut("rental_txn", "rentvia", rented))
+    return [cut("sales_txn", "soldvia", sold), cut("rental_txn", "rentvia", rented)]
 
 
 def _lookup_versions(lines: DataFrame, d: WarehouseDims) -> DataFrame:
@@ -238,7 +241,7 @@ def late_fact_rows(view: MasterView, wh: Warehouse, run_date: dt.date, d: Wareho
     if fact is None or grain == "transaction":
         lines = _new_transactions(view, run_date, wanted, fact)
     else:
-        lines = _new_lines(view, run_date, wanted, fact, d.dim_product)
+        lines = _priced_lines(view, run_date, *_missing_lines(view, wanted, fact, d.dim_product))
     return _lookup_versions(lines, d)
 
 
@@ -262,7 +265,7 @@ def daily_fact_refresh(spark: SparkSession, source: str, warehouse: str, run_dat
 
 
 def _night_has(wh: Warehouse, batch_id: str, run_date: dt.date) -> bool:
-    return wh.is_complete(batch_id) or wh.is_complete(f"nightly-{run_date.isoformat()}")
+    return wh.is_complete(batch_id) or wh.night_is_complete(run_date)
 
 
 def late_fact_refresh(spark: SparkSession, source: str, warehouse: str, run_date: dt.date,
@@ -354,16 +357,20 @@ def dimension_refresh_run(spark: SparkSession, source: str, warehouse: str, run_
     view = MasterView.from_source(spark, source)
     state = nightly_dimensions(view, DimensionState(before.dim_product, before.dim_customer,
                                                     before.product_price), run_date)
-    load_ts = start_of_day(run_date)
+    after = _publish_dimension_state(wh, before, state, run_id, start_of_day(run_date))
+    return after, changed_rows(before, after)
+
+
+def _publish_dimension_state(wh: Warehouse, before: WarehouseDims, state: DimensionState, run_id: str,
+                             load_ts: dt.datetime) -> WarehouseDims:
+    """Publish the versioned dimensions, and the categories with those first used in them."""
     product, customer, price = run_together([
         partial(stage_and_publish_dimension, wh, name, getattr(state, name), run_id, load_ts)
         for name in ("dim_product", "dim_customer", "product_price")])
     categories = dims.dim_category(product).select("category_id", "category_name")
     category = stage_and_publish_dimension(wh, "dim_category", _extend_shrunken(
         before.dim_category, categories, "category_id", "category_name", "category_key"), run_id, load_ts)
-    after = WarehouseDims(before.dim_calendar, before.dim_store, product, customer, price,
-                          category, before.dim_region)
-    return after, changed_rows(before, after)
+    return WarehouseDims(before.dim_calendar, before.dim_store, product, customer, price, category, before.dim_region)
 
 
 def dimension_refresh(spark: SparkSession, source: str, warehouse: str, run_date: dt.date) -> DataFrame:
@@ -401,7 +408,7 @@ def nightly_refresh(spark: SparkSession, source: str, warehouse: str, run_date:
     wh = Warehouse(spark, warehouse)
     run_id = f"nightly-{run_date.isoformat()}"
     daily_batch, late_batch = f"daily-{run_date.isoformat()}", f"late-{run_date.isoformat()}"
-    if wh.is_complete(run_id):
+    if wh.night_is_complete(run_date):
         return _fact_batches(wh, [daily_batch, late_batch]).limit(0)
     d, _ = dimension_refresh_run(spark, source, warehouse, run_date, run_id)
     view = MasterView.from_source(spark, source)
@@ -412,10 +419,83 @@ def nightly_refresh(spark: SparkSession, source: str, warehouse: str, run_date:
     stage_and_publish_fact(wh, late, late_batch, start_of_day(run_date))
     added = _fact_batches(wh, own)
     refresh_aggregate_days(wh, d, added, run_id).count()
-    wh.record_run(run_id, "nightly", run_date)
+    wh.record_run(run_id, NIGHTLY, run_date)
     return added
 
 
+def _first_nights(view: MasterView, lines: DataFrame, d: WarehouseDims, first: dt.date) -> DataFrame:
+    """Lines with ``night``, the first one from ``first`` on at which they load, and revenue at that night's prices.
+
+    That is when their transaction is visible and dated, and their customer and product are known.
+    """
+    customers = d.dim_customer.groupBy(F.col("customer_id").alias("customerid")).agg(F.min("valid_from").alias("_customer_from"))
+    products = d.dim_product.groupBy(F.col("product_id").alias("productid"), "product_type").agg(F.min("valid_from").alias("_product_from"))
+    known = lookup(lookup(lines, customers, ["customerid"]).withColumn("product_type", facts.product_type_of()),
+                   products, ["productid", "product_type"])
+    night = F.greatest(F.lit(first), F.to_date("entered_at"), "tdate", "_customer_from", "_product_from")
+    priced = facts.asof_lookup(known.withColumn("night", night), prices_by_day(view), ["productid", "revenue_source"], "price", "night", how="left")
+    return priced.withColumn("revenue", money(F.col("units") * F.col("price"))).select(*facts.LINE_COLUMNS, "night")
+
+
+def _run_nights(wh: Warehouse, view: MasterView, first: dt.date, last: dt.date) -> None:
+    """All nightly runs from ``first`` to ``last`` in one pass, from the state of the night before ``first``."""
+    run_id = f"nights-{first.isoformat()}-{last.isoformat()}"
+    before, eve = WarehouseDims.read(wh, run_id), first - dt.timedelta(days=1)
+    customers = customer_history(view, before.dim_customer, eve, last)
+    products = product_history(view, before.dim_product, eve, last)
+    prices = price_history(view, before.product_price, products, eve, last)
+    d = _publish_dimension_state(wh, before, DimensionState(products, customers, prices), run_id, start_of_day(last))
+    fact = wh.read_fact("warehouse", exclude_batches=[run_id])
+    missing = _missing_lines(view, visible_headers(last, last), fact, d.dim_product)
+    lines = facts.revenue_lines(*missing[0], *missing[1], view.product_state(last), view.rental_state(last), header_extra=("entered_at",))
+    rows = facts.fact_lookup_asof(_first_nights(view, lines, d, first), d.dim_customer, d.dim_store, d.dim_product, d.dim_calendar,
+                                  keep=("night",))
+    work = wh.path("_work", run_id, "fact_rows")
+    rows.write.mode("overwrite").parquet(work)
+    rows = wh.spark.read.parquet(work)
+    wh.write_fact_batch(rows.select(*FACT_COLUMNS), run_id)
+    staged = add_audit_columns(rows, start_of_day(last), loaded=True).withColumn("load_ts", F.col("night").cast("timestamp_ntz"))
+    wh.write_fact_batch(staged.drop("night"), run_id, area="staging")
+    refresh_aggregate_days(wh, d, rows, run_id)
+    wh.record_run(run_id, NIGHTLY, last, first)
+
+
+def nightly_refresh_period(spark: SparkSession, source: str, warehouse: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Run the nightly job for every day from ``first`` to ``last``; returns (run_date, fact_rows, aggregate_days).
+
+    The warehouse ends as after single runs in order, but each table is written once: dimension
+    histories are replayed, and each line is given the first night at which it would load. Nights that are
+    recorded complete are not repeated. An interrupted period is redone from the state before it.
+    """
+    wh = Warehouse(spark, warehouse)
+    start = first
+    while start <= last and wh.night_is_complete(start):
+        start += dt.timedelta(days=1)
+    if start <= last and not any(r["run_date"] == start - dt.timedelta(days=1) for r in wh.completed_runs()):
+        nightly_refresh(spark, source, warehouse, start)  # days without a run lie before it; this night takes them in
+        wh, start = Warehouse(spark, warehouse), start + dt.timedelta(days=1)
+    if start <= last:
+        _run_nights(wh, MasterView.from_source(spark, source), start, last)
+    nights = spark.range((last - first).days + 1).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("run_date"))
+    added = (wh.read_fact("staging").withColumn("run_date", F.to_date("load_ts")).filter(F.col("run_date").between(F.lit(first), F.lit(last)))
+             .groupBy("run_date", "calendar_key").agg(F.count("*").alias("n"))
+             .groupBy("run_date").agg(F.sum("n").alias("fact_rows"), F.count("*").alias("aggregate_days")))
+    return nights.join(added, "run_date", "left").select(
+        "run_date", F.coalesce("fact_rows", F.lit(0)).alias("fact_rows"), F.coalesce("aggregate_days", F.lit(0)).alias("aggregate_days"))
+
+
+def fact_reextraction(spark: SparkSession, source: str, warehouse: str, run_date: dt.date, days: int) -> DataFrame:
+    """Move all load times back by ``days`` and load from there again; returns the whole staged fact.
+
+    Transactions of the last loaded days that arrived later enter the fact so. A second run for
+    the same date neither moves load times nor adds rows.
+    """
+    wh = Warehouse(spark, warehouse)
+    wh.rewind(f"before-{run_date.isoformat()}", days)
+    daily_fact_refresh(spark, source, warehouse, run_date)
+    return wh.read_fact("staging").select(*LOADED_FACT_COLUMNS)
+
+
 def _fact_batches(wh: Warehouse, batches: list[str]) -> DataFrame:
     return (wh.read_fact("staging", with_batch=True)
             .filter(F.col("batch_id").isin(*batches)).select(*LOADED_FACT_COLUMNS))

@@ -254,6 +254,46 @@ JOIN dim_store s ON s.store_key = f.store_key
 JOIN dim_region r ON r.region_id = s.region_id
 GROUP BY ALL""")
 
+CUSTOMER_RETENTION_SQL = _q(None, """, dated AS (
+  SELECT fact.customer_key, fact.revenue, c.month_year, c.calendar_year * 12 + c.calendar_month AS month
+  FROM fact JOIN dim_calendar c USING (calendar_key)), firsts AS (
+  SELECT *, min(month) OVER (PARTITION BY customer_key) AS first, min(month_year) OVER (PARTITION BY customer_key) AS cohort_month
+  FROM dated), cohorts AS (
+  SELECT cohort_month, COUNT(DISTINCT customer_key) AS cohort_customers FROM firsts GROUP BY cohort_month)
+SELECT cohort_month, CAST(month - first AS INTEGER) AS months_since, cohort_customers,
+       COUNT(DISTINCT customer_key) AS active_customers, CAST(SUM(revenue) AS DECIMAL(18, 2)) AS revenue
+FROM firsts JOIN cohorts USING (cohort_month) GROUP BY ALL""")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _q(None, """, bought AS (
+  SELECT DISTINCT tid, product_key FROM fact WHERE revenue_source = 'Sales' AND units > 0), alone AS (
+  SELECT product_key, COUNT(*) AS receipts FROM bought GROUP BY product_key), pairs AS (
+  SELECT a.product_key AS product_key_1, b.product_key AS product_key_2, COUNT(*) AS receipts_both
+  FROM bought a JOIN bought b ON a.tid = b.tid AND a.product_key < b.product_key GROUP BY ALL HAVING COUNT(*) >= 5)
+SELECT product_key_1, product_key_2, receipts_both, a.receipts AS receipts_1, b.receipts AS receipts_2,
+       receipts_both * CAST((SELECT COUNT(DISTINCT tid) FROM bought) AS DOUBLE) / (a.receipts * b.receipts) AS lift
+FROM pairs JOIN alone a ON a.product_key = product_key_1 JOIN alone b ON b.product_key = product_key_2""")
+
+SNAPSHOT_RESTATEMENTS_SQL = _q(None, """, arrivals AS (
+  SELECT DISTINCT tid, 'sale' AS kind, CAST(entered_at AS DATE) AS arrived FROM sales_txn UNION ALL
+  SELECT DISTINCT tid, 'rental', CAST(entered_at AS DATE) FROM rental_txn), dated AS (
+  SELECT f.store_key, f.calendar_key, f.revenue, a.kind, f.tid, a.arrived, a.arrived > c.full_date AS late
+  FROM fact f JOIN dim_calendar c USING (calendar_key)
+  JOIN arrivals a ON a.tid = f.tid AND a.kind = CASE WHEN f.revenue_source = 'Sales' THEN 'sale' ELSE 'rental' END)
+SELECT store_key, calendar_key, CAST(coalesce(SUM(revenue) FILTER (NOT late), 0) AS DECIMAL(18, 2)) AS first_revenue,
+       CAST(coalesce(SUM(revenue), 0) AS DECIMAL(18, 2)) AS final_revenue,
+       COUNT(DISTINCT kind || ':' || tid) FILTER (late) AS late_transactions, MAX(arrived) FILTER (late) AS last_arrival
+FROM dated GROUP BY store_key, calendar_key HAVING COUNT(*) FILTER (late) > 0""")
+
+SIMILAR_PRODUCT_NAMES_SQL = _q(CUTOVER_END, """, named AS (
+  SELECT product_name AS name, COUNT(*) AS members FROM dim_product WHERE product_name IS NOT NULL GROUP BY product_name), runs AS (
+  SELECT DISTINCT name, substr(lower(name), CAST(i AS BIGINT), 3) AS run
+  FROM (SELECT name, unnest(range(1, greatest(length(name) - 1, 2))) AS i FROM named)), sizes AS (
+  SELECT name, COUNT(*) AS size FROM runs GROUP BY name), shared AS (
+  SELECT a.name AS name_1, b.name AS name_2, COUNT(*) AS n FROM runs a JOIN runs b ON a.run = b.run AND a.name < b.name GROUP BY ALL)
+SELECT name_1, name_2, n / (a.size + b.size - n) AS similarity, c.members AS members_1, d.members AS members_2
+FROM shared JOIN sizes a ON a.name = name_1 JOIN sizes b ON b.name = name_2
+JOIN named c ON c.name = name_1 JOIN named d ON d.name = name_2 WHERE n / (a.size + b.size - n) >= 0.8""")
+
 REFERENCE_SQL = {
     "dim_store": DIM_STORE_SQL,
     "dim_customer": DIM_CUSTOMER_SQL,
@@ -283,4 +323,8 @@ REFERENCE_SQL = {
     "snapshot_local_category": SNAPSHOT_LOCAL_CATEGORY_SQL,
     "agg_by_category": AGG_BY_CATEGORY_SQL,
     "agg_by_category_region": AGG_BY_CATEGORY_REGION_SQL,
+    "customer_retention": CUSTOMER_RETENTION_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "snapshot_restatements": SNAPSHOT_RESTATEMENTS_SQL,
+    "similar_product_names": SIMILAR_PRODUCT_NAMES_SQL,
 }

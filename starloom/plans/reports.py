@@ -10,14 +10,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.model import (
     DEFAULT_CUTOVER, DEFAULT_REPLAY_END, FEATURED_CATEGORY, HIGH_VALUE_THRESHOLD, PRICE_TYPE_SOURCE,
     REVENUE_DAILY, REVENUE_SALES, REVENUE_WEEKLY, end_of_day,
 )
 from starloom.operators import aggregates as agg
+from starloom.operators import analysis
 from starloom.operators import dimensions as dims
 from starloom.operators import facts
+from starloom.operators.similarity import similar_names
 from starloom.plans.build import StarBuild
 from starloom.plans.history import MasterView, customer_history, product_history
 
@@ -220,3 +223,30 @@ def fact_reprice(spark: SparkSession, source: str, price_type: str = "Weekly Ren
     """The fact with one revenue source restated from the current rows of the price table."""
     star = _star(spark, source, None)
     return facts.fact_reprice(star.fact, star.product_price, price_type, PRICE_TYPE_SOURCE[price_type])
+
+
+# Analyses -------------------------------------------------------------------------------
+
+def customer_retention(spark: SparkSession, source: str) -> DataFrame:
+    """How many customers of each first month come back in later months, and the revenue they bring."""
+    star = _star(spark, source, None)
+    return analysis.customer_retention(star.fact, star.dim_calendar)
+
+
+def products_bought_together(spark: SparkSession, source: str, least_receipts: int = 5) -> DataFrame:
+    """Products that are often on one receipt, and how much more often than by chance."""
+    return analysis.products_bought_together(_star(spark, source, None).fact, least_receipts)
+
+
+def snapshot_restatements(spark: SparkSession, source: str) -> DataFrame:
+    """Store-days whose figures changed because transactions arrived late."""
+    star = _star(spark, source, None)
+    lines = facts.revenue_lines(star.tables["sales_txn"], star.tables["soldvia"], star.tables["rental_txn"], star.tables["rentvia"],
+                                star.product_state, star.rental_state, header_extra=("entered_at",))
+    return analysis.snapshot_restatements(facts.fact_revenue(
+        lines, star.dim_customer, star.dim_store, star.dim_product, star.dim_calendar, keep=("tdate", "entered_at")))
+
+
+def similar_product_names(spark: SparkSession, source: str, least: float = 0.8, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Product names that look alike without being equal: products that may have been entered twice."""
+    return similar_names(dim_product(spark, source, as_of).select(F.col("product_name").alias("name")), least)

@@ -4,8 +4,10 @@ Plain Parquet has no in-place update, so the warehouse never rewrites what it re
 
 * the fact (warehouse and staging copies) has a folder for each ``batch_id``; writing a batch
   overwrites its folder, so a retry replaces exactly its own rows, even if none are left;
-* a reload of past days is a batch too; a row in ``_reloads`` lets it take over those days from the
-  batches before it, whose rows for them are then left out by readers;
+* a reload of past days is a batch too; a row in ``_reloads`` lets it take over those days from all that
+  was written before it, whose rows for them are then left out by readers. Each write of a batch has an id of
+  its own, so what is written again after a reload counts;
+* moving load times back adds a row to ``_rewinds``, which readers of the staged fact apply;
 * dimension and price tables are written as a whole new state per run under
   ``<table>/run_id=<run>``; readers take the state of the latest completed run;
 * aggregates are partitioned by ``calendar_block`` (32-day blocks of the calendar key)
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +32,10 @@ from starloom.model import FACT_SCHEMA, STAGED_FACT_SCHEMA
 CALENDAR_BLOCK_DAYS = 32
 # How the ids of batches begin that load a past period again.
 RELOAD = "reload-"
+# Tells apart the writes of one batch.
+WRITE_ID = "write_id"
+NIGHTLY = "nightly"
+_RUN_SCHEMA = "run_id string, kind string, first_date date, run_date date, completed_at timestamp_ntz, tables array<string>"
 
 # The state tables that each open run has written, by warehouse root and run.
 _WRITTEN: dict[tuple[str, str], set[str]] = {}
@@ -70,19 +77,22 @@ class Warehouse:
             if not self._exists(path):
                 self._runs = []
             else:
-                rows = self.spark.read.parquet(path).orderBy("completed_at", "run_id").collect()
+                rows = self.spark.read.schema(_RUN_SCHEMA).parquet(path).orderBy("completed_at", "run_id").collect()
                 self._runs = [r.asDict() for r in rows]
         return self._runs
 
     def is_complete(self, run_id: str) -> bool:
         return any(r["run_id"] == run_id for r in self.completed_runs())
 
-    def record_run(self, run_id: str, kind: str, run_date: dt.date) -> None:
-        """Mark a run complete, with the state tables it wrote; written last."""
+    def night_is_complete(self, day: dt.date) -> bool:
+        """Whether a nightly run for ``day`` is recorded, by itself or as part of a period."""
+        return any(r["kind"] == NIGHTLY and (r["first_date"] or r["run_date"]) <= day <= r["run_date"] for r in self.completed_runs())
+
+    def record_run(self, run_id: str, kind: str, run_date: dt.date, first_date: dt.date | None = None) -> None:
+        """Mark a run complete, with the state tables it wrote; written last. A period begins at ``first_date``."""
         tables = sorted(_WRITTEN.get((self.root, run_id), set()))
         row = self.spark.createDataFrame(
-            [(kind, run_date, dt.datetime.now(), tables)],
-            "kind string, run_date date, completed_at timestamp_ntz, tables array<string>")
+            [(kind, first_date, run_date, dt.datetime.now(), tables)], _RUN_SCHEMA.split(", ", 1)[1])
         row.write.mode("overwrite").parquet(self.path("_runs", f"run_id={run_id}"))
         self._runs = None
 
@@ -121,7 +131,7 @@ class Warehouse:
 
         Files are sorted by day, so that a scan for some days skips most of their pages.
         """
-        (df.sortWithinPartitions("calendar_key").write.mode("overwrite")
+        (df.withColumn(WRITE_ID, F.lit(uuid.uuid4().hex)).sortWithinPartitions("calendar_key").write.mode("overwrite")
          .parquet(self.path(area, "fact_revenue", f"batch_id={batch_id}")))
 
     def read_batch(self, batch_id: str, area: str = "warehouse") -> DataFrame:
@@ -139,30 +149,51 @@ class Warehouse:
         return f"{RELOAD}{len(self._replacements()) + 1}"
 
     def replace_days(self, batch_id: str, days: DataFrame) -> None:
-        """Let a reload batch take over consecutive ``days`` from every batch written so far, in one step."""
+        """Let a reload batch take over consecutive ``days`` from all that was written so far, in one step."""
         first, last = days.agg(F.min("calendar_key"), F.max("calendar_key")).first()
-        earlier = [r["batch_id"] for r in self.read_fact("staging", with_batch=True).select("batch_id").distinct().collect()]
+        written = [rows.filter(F.col("batch_id") != F.lit(batch_id)).select(WRITE_ID).distinct()
+                   for area in ("staging", "warehouse") if (rows := self._read_all(area)) is not None]
+        earlier = [r[WRITE_ID] for rows in written for r in rows.collect()]
         row = self.spark.createDataFrame([(batch_id, first, last, earlier)],
                                          "batch_id string, first_key long, last_key long, replaced array<string>")
         row.coalesce(1).write.mode("append").parquet(self.path("_reloads"))
 
-    def read_fact(self, area: str = "warehouse", exclude_batches: list[str] | None = None,
-                  with_batch: bool = False) -> DataFrame | None:
-        """The fact of one area with its declared layout; None before the first batch."""
-        path = self.path(area, "fact_revenue")
+    def rewind(self, rewind_id: str, days: int) -> None:
+        """Move the load times of all staged batches written so far back by ``days``, once for each ``rewind_id``."""
+        path = self.path("_rewinds", f"rewind_id={rewind_id}")
+        if self._exists(path):
+            return
+        batches = [r["batch_id"] for r in self.read_fact("staging", with_batch=True).select("batch_id").distinct().collect()]
+        row = self.spark.createDataFrame([(days, batches)], "days int, batches array<string>")
+        row.coalesce(1).write.mode("overwrite").parquet(path)
+
+    def _read_all(self, area: str) -> DataFrame | None:
+        """Every fact row on disk with its batch and write, whether it counts or not; None before the first batch."""
         base = STAGED_FACT_SCHEMA if area == "staging" else FACT_SCHEMA
-        schema = T.StructType(base.fields + [T.StructField("batch_id", T.StringType())])
+        schema = T.StructType(base.fields + [T.StructField(c, T.StringType()) for c in (WRITE_ID, "batch_id")])
         try:
-            df = self.spark.read.schema(schema).parquet(path)
+            return self.spark.read.schema(schema).parquet(self.path(area, "fact_revenue"))
         except AnalysisException:
             return None
+
+    def read_fact(self, area: str = "warehouse", exclude_batches: list[str] | None = None,
+                  with_batch: bool = False) -> DataFrame | None:
+        """The fact of one area with its declared layout; None before the first batch."""
+        df = self._read_all(area)
+        if df is None:
+            return None
         replacements = self._replacements()
         batch = F.col("batch_id")
         df = df.filter(~batch.startswith(RELOAD) | batch.isin([r["batch_id"] for r in replacements]))
         for r in replacements:
-            df = df.filter(~(batch.isin(r["replaced"]) & F.col("calendar_key").between(r["first_key"], r["last_key"])))
+            df = df.filter(~(F.col(WRITE_ID).isin(r["replaced"]) & F.col("calendar_key").between(r["first_key"], r["last_key"])))
         if exclude_batches:
             df = df.filter(~F.col("batch_id").isin(*exclude_batches))
+        if area == "staging" and self._exists(self.path("_rewinds")):
+            for r in self.spark.read.parquet(self.path("_rewinds")).collect():
+                back = F.when(batch.isin(r["batches"]), F.lit(r["days"])).otherwise(F.lit(0))
+                df = df.withColumn("load_ts", F.col("load_ts") - F.make_dt_interval(back))
+        df = df.drop(WRITE_ID)
         return df if with_batch else df.drop("batch_id")
 
     def other_batches(self, batch_id: str) -> bool:
