@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from starloom.llm import html_text, queries
 
 LONG = "This is the story of a town that was by the sea and of the people who lived in it for years."
@@ -48,6 +50,35 @@ def test_an_article_keeps_paragraphs_full_of_links():
     assert html_text.main_text(page) == f"{LONG}\nSee {text}.\n{text}\n{LONG}"
 
 
+def test_pages_in_languages_without_a_list_of_stop_words():
+    # Made-up sentences; no article tag marks them.
+    for text in ("这座小镇坐落在海边，镇上的人们多年来一直靠捕鱼为生，他们的故事就从这里开始，而且一直流传到今天。", "Город стоит у моря, и люди в нём много лет ловят рыбу.",
+                 "Miasteczko leży nad morzem, a jego mieszkańcy od wielu lat żyją z połowu ryb i sprzedaży soli."):
+        menu = "<ul>" + "".join(f'<li><a href="/{i}">{text[:9]}</a></li>' for i in range(9)) + "</ul>"
+        assert html_text.main_text(f"<body>{menu}<div><p>{text}</p><p>{text}</p></div></body>") == f"{text}\n{text}"
+
+
+def test_sections_of_an_article_stay_whatever_they_are_called():
+    for name in ("related-work", "share-price", "search-results", "social-history", "banner-image"):
+        assert html_text.main_text(f'<article><p>{LONG}</p><section class="{name}"><p>{LONG} too</p></section></article>') == f"{LONG}\n{LONG} too", name
+    for name in ("related-posts", "shareButtons", "search", "social-links", "ad-banner", "cookie_notice", "newsletter-signup-box"):
+        assert html_text.main_text(f'<article><p>{LONG}</p><section class="{name}"><p>{LONG} too</p></section></article>') == LONG, name
+
+
+def test_formulas_stay_and_broken_tags_go():
+    formula = "<math><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup><annotation>E=mc^2</annotation></math>"
+    assert html_text.main_text(f"<article><p>{LONG} {formula}</p></article>") == f"{LONG} E=mc2"
+    assert html_text.main_text(f'<article><p>{LONG}</p><p class="x>{LONG}</p></article>') == f"{LONG}\n{LONG}"
+
+
+def test_hostile_pages_take_time_in_proportion():
+    article = f"<article><p>{LONG}</p></article>"
+    for part in ("<script ", "<title>", "<!--", "<a '", "<textarea", "<", "<div></p>", "</section>", '<p "'):
+        start = time.perf_counter()
+        html_text.main_text(article + part * (1_000_000 // len(part)))
+        assert time.perf_counter() - start < 30, part
+
+
 def test_odd_pages(spark, odd):
     pages = [(1, None, None), (2, "u", ""), (3, "u", "<p"), (4, "u", "<article><p>&#233;&lt;b&gt; <!-- x"), (4, "u", "<script>x"), (5, "u", "<div>" * 50_000 + "x")]
     found = html_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string"))
