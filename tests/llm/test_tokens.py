@@ -77,3 +77,9 @@ def test_odd_texts_are_packed(spark):
     found = queries.checksummed(packing.pack(documents(spark, ODD), queries.tokenizer_path(queries.BYTE_TOKENIZER))).collect()
     _check_packing(found, dict(enumerate(ODD)))
     assert packing.pack(documents(spark, ODD).limit(0), queries.tokenizer_path(queries.BYTE_TOKENIZER)).count() == 0
+
+
+def test_very_long_white_space_and_words_are_packed(spark):
+    texts = [" " * 1_000_000 + "end", "x" + "\n" * 1_000_000, "a" * 1_000_000, "\t " * 600 + "b", " " * 999, " " * 1000, "a <|endoftext|>" + " " * 2000]
+    found = queries.checksummed(packing.pack(documents(spark, texts), queries.tokenizer_path(queries.BYTE_TOKENIZER))).collect()
+    _check_packing(found, dict(enumerate(texts)))
