@@ -31,6 +31,8 @@ from starloom.session import shared_work_dir
 FREQUENT_PAIRS = 500_000
 # Classes of frequency between a number and its double, among which the frequent pairs are told off.
 _STEPS = 16
+# Links that are counted or looked up at a time.
+_RUN_LINKS = 1 << 20
 _ALIGNED = "row_id long, doc_id long, n_a long, n_b long, n_groups long, groups string, links binary"
 
 
@@ -159,18 +161,27 @@ def align(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     return texts_of(documents).select(F.col("doc_id").cast("long"), "text").mapInArrow(aligned, _ALIGNED)
 
 
-def _links_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The links of all rows end to end, and where each row's begin and end."""
+def _links_of(batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Runs of rows with about a million links: the rows, their links end to end, and where each row's begin and end.
+
+    Links are read where Arrow holds them, so no copy of a whole batch is made.
+    """
     column = batch.column("links")
-    sizes = np.array([len(x) // 8 for x in column.to_pylist()], dtype=np.int64)
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.int64), np.concatenate(([0], np.cumsum(sizes)))
+    _, offsets, data = column.buffers()
+    cuts = np.frombuffer(offsets, dtype=np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64) // 8
+    links = np.frombuffer(data, dtype=np.int64, count=cuts[-1]) if cuts[-1] else np.zeros(0, dtype=np.int64)
+    first = 0
+    while first < len(column):
+        end = max(first + 1, int(np.searchsorted(cuts, cuts[first] + _RUN_LINKS, "right")) - 1)
+        yield slice(first, end), links[cuts[first]:cuts[end]], cuts[first:end + 1] - cuts[first]
+        first = end
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """(pair, n, best): how often each pair of ids is linked, and whether no token is linked to b's more often."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, n = np.unique(_links_of(batch)[0], return_counts=True)
+        for _, links, _ in (run for batch in batches for run in _links_of(batch)):
+            found, n = np.unique(links, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["pair", "n"])
 
     counts = aligned.select("links").mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
@@ -210,8 +221,7 @@ def with_link_counts(aligned: DataFrame, frequent_pairs: int = FREQUENT_PAIRS) -
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, numbers, marks = known.value
-        for batch in batches:
-            links, cuts = _links_of(batch)
+        for batch, (rows, links, cuts) in ((batch, run) for batch in batches for run in _links_of(batch)):
             at = np.searchsorted(pairs, links)
             at[at == len(pairs)] = 0
             found = pairs[at] == links if len(pairs) else np.zeros(len(links), dtype=bool)
@@ -219,7 +229,7 @@ def with_link_counts(aligned: DataFrame, frequent_pairs: int = FREQUENT_PAIRS) -
                     for values in (numbers, marks)]
             rare_cuts = np.concatenate(([0], np.cumsum(~found)))[cuts]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(np.diff(cuts)), *(pa.array(s[cuts[1:]] - s[cuts[:-1]]) for s in reversed(sums)),
+                [*(batch.column(c)[rows] for c in kept), pa.array(np.diff(cuts)), *(pa.array(s[cuts[1:]] - s[cuts[:-1]]) for s in reversed(sums)),
                  pa.ListArray.from_arrays(rare_cuts.astype(np.int32), links[~found])], [*kept, "n_links", "n_best", "count_sum", "rare"])
 
     types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in aligned.schema if f.name in kept)
