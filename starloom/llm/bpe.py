@@ -230,11 +230,11 @@ def encode(documents: DataFrame, tokenizer_file: str, decoded: bool = False) ->
             .mapInArrow(encoded, "doc_id long, ids array<int>" + ", decoded string" * decoded))
 
 
-def pieces(texts: Sequence[str | None]) -> Iterator[tuple[int, Sequence[str | None]]]:
-    """The texts in runs of about two million characters, each with the position of its first."""
+def pieces(texts: Sequence[str | None], characters: int = _PIECE_CHARS) -> Iterator[tuple[int, Sequence[str | None]]]:
+    """The texts in runs of about ``characters``, each with the position of its first."""
     first, size = 0, 0
     for i, text in enumerate(texts):
         size += len(text or "")
-        if size >= _PIECE_CHARS or i + 1 == len(texts):
+        if size >= characters or i + 1 == len(texts):
             yield first, texts[first:i + 1]
             first, size = i + 1, 0

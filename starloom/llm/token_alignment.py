@@ -31,7 +31,8 @@ from starloom.session import shared_work_dir
 FREQUENT_PAIRS = 500_000
 # Classes of frequency between a number and its double, among which the frequent pairs are told off.
 _STEPS = 16
-# Links that are counted or looked up at a time.
+# Characters that are aligned, and links that are counted or looked up, at a time.
+_RUN_CHARACTERS = 1 << 19
 _RUN_LINKS = 1 << 20
 _ALIGNED = "row_id long, doc_id long, n_a long, n_b long, n_groups long, groups string, links binary"
 
@@ -151,7 +152,7 @@ def align(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, row = Aligner(byte_codec(names[0], special=False), _piece_codec(names[1])), TaskContext.get().partitionId() << 36
         for batch in batches:
-            for first, texts in pieces(batch.column("text").to_pylist()):
+            for first, texts in pieces(batch.column("text").to_pylist(), _RUN_CHARACTERS):
                 n_a, n_b, n_groups, groups, links = aligner(texts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(row, row + len(texts))), batch.column("doc_id").slice(first, len(texts)), pa.array(n_a), pa.array(n_b),
