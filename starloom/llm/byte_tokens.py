@@ -1,28 +1,26 @@
 """Token ids of byte-level vocabularies, for texts of any length.
 
-Ids come from tiktoken, which is fast. But on long white space its word matcher takes time that grows
-with the square of the length, and gives up on a million characters. Texts with such runs are therefore
-encoded by the tokenizers library.
+On long white space tiktoken's word matcher takes time that grows with the square of the length, and gives
+up on a million characters. Such runs are one word each, so they are cut out and merged without matching.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import tiktoken
 from pyspark import SparkFiles
-from tokenizers import Tokenizer
 
 from starloom.llm.bpe import byte_symbols
 
 # How byte-level vocabularies of this family split a text before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# White space from this length on goes to the slower library.
+# White space from this length on is cut out: the characters that Unicode calls so, as the pattern does.
 LONG_RUN = 1000
-_LONG_SPACE = re.compile(rf"\s{{{LONG_RUN}}}")
+_LONG_SPACE = re.compile(rf"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{LONG_RUN},}}")
 
 
 class ByteCodec:
@@ -38,19 +36,27 @@ class ByteCodec:
         for token, i in [*ranks.items(), *((t.encode(), i) for t, i in added.items())]:
             self.token_bytes[i] = token
         self._fast = tiktoken.Encoding(path, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=added)
-        self._allowed = set(added) if special else set()
-        self._path, self._slow = path, None
+        self._special = tuple(added) if special else ()
+        self._path, self._ranks = path, ranks
+
+    @cached_property
+    def _one_word(self) -> tiktoken.Encoding:
+        """The same merges for a text that is taken as a single word."""
+        return tiktoken.Encoding(f"{self._path} (one word)", pat_str=r"[\s\S]+", mergeable_ranks=self._ranks, special_tokens={})
+
+    def _encode(self, text: str) -> np.ndarray:
+        return self._fast.encode_to_numpy(text, allowed_special=set(self._special), disallowed_special=())
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text as unsigned 32-bit integers."""
-        if len(text) < LONG_RUN or not _LONG_SPACE.search(text):
-            return self._fast.encode_to_numpy(text, allowed_special=self._allowed, disallowed_special=())
-        if self._slow is None:
-            self._slow = Tokenizer.from_file(self._path)
-            self._slow.no_truncation()
-            self._slow.no_padding()
-            self._slow.encode_special_tokens = not self._allowed
-        return np.array(self._slow.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        parts, at = [], 0
+        for run in _LONG_SPACE.finditer(text) if len(text) >= LONG_RUN else ():
+            # Before other characters, the last space belongs to what follows.
+            end = run.end() if run.end() == len(text) or text.startswith(self._special, run.end()) else run.end() - 1
+            parts += [self._encode(text[at:run.start()]), self._one_word.encode_to_numpy(text[run.start():end], disallowed_special=())]
+            at = end
+        parts.append(self._encode(text[at:]))
+        return np.concatenate(parts) if len(parts) > 1 else parts[0]
 
 
 @cache
