@@ -4,11 +4,11 @@
    keeps both the smallest and the greatest value under every permutation, so that half the
    permutations give as many values. Bands of the signature are the keys candidates meet under.
 2. Documents with equal sets form a class; from here on its smallest id stands for it.
-3. Classes that share a band, directly or through others, form a family.
-4. Every family's most crowded member is compared with all others. Those that it doesn't link to
-   are compared with the whole family, in blocks that are tasks of their own. So a group of
-   copies around an original costs as much as it has members, and no link is missed that
-   shares a band.
+3. In every band the document that meets most others leads. Each document is compared with the one
+   that leads most of its bands, so a group of copies around an original costs as much as it has members.
+4. What is left are links between groups. Linked sets share one of their rarest shingles, whatever
+   passages they have in common with others (a set's rarest fifth is enough at 80 per cent). Documents of
+   different groups that do so are compared by signature, and the close ones by their whole sets.
 5. The components of the confirmed links are the result.
 
 With 32 bands of 5 values, two sets with a similarity of 0.8 share no band in 3 of a million cases.
@@ -16,11 +16,11 @@ With 32 bands of 5 values, two sets with a similarity of 0.8 share no band in 3
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.common import texts_of
@@ -30,16 +30,23 @@ from starloom.session import ensure_checkpoint_dir
 
 BANDS = 32
 BAND_VALUES = 5
-# Members of a family that one task compares with as many others.
+# Shingles of a group's members that one task compares with the group's leader.
+BLOCK_SHINGLES = 1 << 21
+# Documents under one rare shingle that one task compares with as many others.
 BLOCK_MEMBERS = 512
+# Counters of how many documents have a shingle. Shingles that share one only look more frequent than they are.
+COUNTERS = 1 << 20
+# Signatures are close if their agreement is at most this many per cent below the similarity asked for:
+# eight standard deviations of the estimate.
+SIGNATURE_MARGIN = 25
 
 
 def _multipliers() -> np.ndarray:
     return np.random.default_rng(11).integers(1, 1 << 62, BANDS * BAND_VALUES // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def band_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One row of band keys for each non-empty run of hashes that begins at ``starts``."""
+def band_keys(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of band keys, and one with a byte of each signature value, for each non-empty run of hashes from ``starts`` on."""
     values = np.empty((BANDS * BAND_VALUES, len(starts)), dtype=np.uint64)
     for i, multiplier in enumerate(_multipliers()):
         permuted = hashes * multiplier
@@ -48,11 +55,11 @@ def band_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     keys = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[:, None], len(starts), axis=1)
     for i in range(BAND_VALUES):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[i::BAND_VALUES])
-    return keys.T.view(np.int64)
+    return keys.T.view(np.int64), np.ascontiguousarray((values >> np.uint64(24)).astype(np.uint8).T)
 
 
 def signatures(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, n_shingles, set_key, bands); documents without words have a null key and no bands."""
+    """(doc_id, n_shingles, set_key, bands, signature); the last three are null for documents without words."""
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in chunks(batch.column("text").to_pylist()):
@@ -63,72 +70,186 @@ def signatures(documents: DataFrame, shingle_words: int) -> DataFrame:
                     distinct = np.unique(hashes[offsets[i]:offsets[i + 1]])
                     counts[i] = len(distinct)
                     keys[i] = np.array([distinct.sum(), mix(distinct).sum(), len(distinct)], dtype=np.uint64).tobytes()
-                bands = [None] * len(texts)
+                bands, values = [None] * len(texts), [None] * len(texts)
                 if len(full):
-                    for i, row in zip(full, band_keys(hashes, offsets[full])):
-                        bands[i] = row
+                    for i, row, kept in zip(full, *band_keys(hashes, offsets[full])):
+                        bands[i], values[i] = row, kept.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, len(texts)), pa.array(counts), pa.array(keys, pa.binary()),
-                     pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_key", "bands"])
+                     pa.array(bands, pa.list_(pa.int64())), pa.array(values, pa.binary())],
+                    ["doc_id", "n_shingles", "set_key", "bands", "signature"])
 
     return (texts_of(documents).select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(signed, "doc_id long, n_shingles long, set_key binary, bands array<long>"))
+            .mapInArrow(signed, "doc_id long, n_shingles long, set_key binary, bands array<long>, signature binary"))
 
 
-def _families(classes: DataFrame) -> DataFrame:
-    """(doc_id, family, members, hub) of classes that may have a near-duplicate."""
-    keyed = classes.select("doc_id", F.explode("bands").alias("band"))
-    shared = keyed.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    met = keyed.join(shared, "band").groupBy("doc_id", "first").agg(F.sum("n").alias("crowd")).checkpoint()
-    family = connected_components(met.select("doc_id", "first"))
-    crowds = met.groupBy("doc_id").agg(F.sum("crowd").alias("crowd"))
-    members = family.join(crowds, family["node"] == crowds["doc_id"]).select("doc_id", F.col("component").alias("family"), "crowd")
+def _groups(classes: DataFrame) -> DataFrame:
+    """(doc_id, leader, blocks, led_blocks) of classes that may have a near-duplicate.
+
+    ``blocks`` says into how many blocks the group of the document's leader is dealt,
+    ``led_blocks`` the same of the group that it leads itself, if any.
+    """
+    keyed = classes.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    shared = keyed.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    met = keyed.join(shared, "band").checkpoint()
+    crowds = met.groupBy("doc_id").agg(F.sum("n").alias("crowd"))
     # The document that most others share bands with is the likeliest original.
-    sizes = members.groupBy("family").agg(F.count("*").alias("members"), F.max(F.struct("crowd", (-F.col("doc_id")).alias("i"))).alias("top"))
-    return (members.join(sizes, "family")
-            .select("doc_id", "family", "members", (-F.col("top.i")).alias("hub")))
+    leaders = (met.join(crowds, "doc_id").groupBy("band")
+               .agg(F.max(F.struct("crowd", (-F.col("doc_id")).alias("i"))).alias("top")).select("band", (-F.col("top.i")).alias("leader")))
+    led = (met.join(leaders, "band").groupBy("doc_id")
+           .agg(F.mode("leader", True).alias("leader"), F.first("n_shingles").alias("n_shingles")).checkpoint())
+    sizes = (led.filter("doc_id != leader").groupBy("leader")
+             .agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")))
+    own = sizes.select(F.col("leader").alias("doc_id"), F.col("blocks").alias("led_blocks"))
+    return led.join(sizes, "leader", "left").join(own, "doc_id", "left").select("doc_id", "leader", "blocks", "led_blocks")
+
+
+def _similar(common: np.ndarray, size: int | np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    return 100 * common >= percent * (size + sizes - common)
+
+
+def links_to_leaders(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the leader of each group and its members, a block of members at a time."""
+    leads = (members.filter("led_blocks IS NOT NULL")
+             .select(F.col("doc_id").alias("leader"), F.explode(F.sequence(F.lit(0), F.col("led_blocks") - 1)).alias("block"),
+                     F.lit(True).alias("leads"), "doc_id", "shingles"))
+    others = (members.filter("doc_id != leader")
+              .select("leader", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"),
+                      F.lit(False).alias("leads"), "doc_id", "shingles"))
+
+    def compared(table: pa.Table) -> pa.Table:
+        ids, leads = table.column("doc_id").to_numpy(), table.column("leads").to_numpy()
+        sets = [np.frombuffer(s, dtype=np.uint64) for s in table.column("shingles").to_pylist()]
+        others = np.flatnonzero(~leads)
+        a, b = [ids[:0]], [ids[:0]]
+        if len(others):
+            shingles, sizes = np.concatenate([sets[i] for i in others]), np.array([len(sets[i]) for i in others])
+            starts = np.cumsum(sizes) - sizes
+            for i in np.flatnonzero(leads):
+                common = np.add.reduceat(np.isin(shingles, sets[i]).astype(np.int64), starts)
+                b.append(ids[others[_similar(common, len(sets[i]), sizes, percent)]])
+                a.append(np.full(len(b[-1]), ids[i]))
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+    return leads.unionByName(others).groupBy("leader", "block").applyInArrow(compared, "a long, b long")
+
+
+def shingle_counts(members: DataFrame) -> np.ndarray:
+    """How many documents have a shingle, for each of COUNTERS remainders of its hash."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for shingles in batch.column("shingles"):
+                np.add.at(total, np.frombuffer(shingles.as_buffer(), dtype=np.uint64) % np.uint64(COUNTERS), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+    sums = members.select("shingles").mapInArrow(counted, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    counts[sums.column("counter").to_numpy()] = sums.column("n").to_numpy()
+    return counts
 
 
-def confirmed_links(probes: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between ``probes`` and ``members`` of the same family, both (family, doc_id, shingles).
+def rarest_shingles(members: DataFrame, percent: int) -> DataFrame:
+    """(shingle, doc_id) for so many of each document's rarest shingles that two linked documents share one.
 
-    Both sides are dealt into blocks by a hash of the id, as many as the family's size asks for,
-    and each pair of blocks is a group of its own.
+    At least ``percent`` per cent of either set are common to both. If all sets are sorted alike, the
+    first of the other shingles and one more therefore hold a common one in both. Shingles that no
+    other document has are left out.
     """
-    blocks = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
+    counts = shingle_counts(members)
 
-    def sized(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("family").agg(F.count("*").alias("n")).select("family", blocks.alias(name))
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare = []
+            for shingles in batch.column("shingles"):
+                found = np.frombuffer(shingles.as_buffer(), dtype=np.uint64)
+                frequency = counts[found % np.uint64(COUNTERS)]
+                first = np.lexsort((found, frequency))[:len(found) + 1 + (-percent * len(found)) // 100]
+                rare.append(found[first[frequency[first] > 1]].view(np.int64))
+            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(r) for r in rare])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*rare, ids[:0]])), pa.array(ids)], ["shingle", "doc_id"])
+
+    return members.select("doc_id", "shingles").mapInArrow(chosen, "shingle long, doc_id long")
+
+
+def _close_signatures(rows: pa.Table, least: int) -> pa.RecordBatch:
+    """Pairs (a, b) within each block of ``rows``, in which the documents that ask come first."""
+    ids, groups, asks = (rows.column(c).to_numpy() for c in ("doc_id", "component", "asks"))
+    values = np.frombuffer(b"".join(rows.column("signature").to_pylist()), dtype=np.uint8).reshape(len(ids), -1) if len(ids) else None
+    starts = np.append(_block_starts(rows), len(ids))
+    a, b = [ids[:0]], [ids[:0]]
+    for start, end in zip(starts[:-1], starts[1:]):
+        first = start + int(asks[start:end].sum())
+        for i in range(start, first):
+            agreeing = (values[first:end] == values[i]).sum(axis=1)
+            found = ids[first:end][(agreeing >= least) & (groups[first:end] != groups[i])]
+            a.append(np.minimum(found, ids[i]))
+            b.append(np.maximum(found, ids[i]))
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+
+
+def _block_starts(rows: pa.Table) -> np.ndarray:
+    keys = np.stack([rows.column(c).to_numpy() for c in ("shingle", "ask", "other")])
+    return np.flatnonzero(np.append(np.ones(min(1, rows.num_rows), dtype=bool), (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+
+
+def candidates_between(members: DataFrame, links: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that ``links`` don't connect, share a rare shingle and have close signatures.
+
+    Under each shingle, the documents outside its most frequent component ask all documents. Both
+    are dealt into blocks, and each pair of blocks is compared by itself.
+    """
+    component = connected_components(links)
+    placed = (rarest_shingles(members, percent).join(component, F.col("doc_id") == F.col("node"), "left")
+              .select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("component")).checkpoint())
+    under = (placed.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
+             .agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("most")).filter("n > most.n")
+             .select("shingle", F.col("most.component").alias("main"), F.ceil((F.col("n") - F.col("most.n")) / BLOCK_MEMBERS).cast("int").alias("asking"),
+                     F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int").alias("asked")))
+
+    def place(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int")
+
+    def every(blocks: str, dealt: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(blocks) - 1), dealt)
+
+    asks = every("asked", lambda i: F.struct(place("asking").alias("ask"), i.alias("other"), F.lit(True).alias("asks")))
+    answers = every("asking", lambda i: F.struct(i.alias("ask"), place("asked").alias("other"), F.lit(False).alias("asks")))
+    blocks = (placed.join(under, "shingle").join(signed.select("doc_id", "signature"), "doc_id")
+              .select("shingle", "doc_id", "component", "signature",
+                      F.explode(F.when(F.col("component") != F.col("main"), F.concat(asks, answers)).otherwise(answers)).alias("in"))
+              .select("shingle", "in.*", "doc_id", "component", "signature")
+              .repartition("shingle", "ask", "other").sortWithinPartitions("shingle", "ask", "other", F.desc("asks")))
+    least = BANDS * BAND_VALUES * (percent - SIGNATURE_MARGIN) // 100
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None  # a block that may go on in the next batch
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([held, rows]) if held else rows
+            last = int(_block_starts(rows)[-1]) if rows.num_rows else 0
+            yield _close_signatures(rows.slice(0, last), least)
+            held = rows.slice(last)
+        if held:
+            yield _close_signatures(held, least)
 
-    counts = sized(probes, "probe_blocks").join(sized(members, "member_blocks"), "family")
+    return blocks.mapInArrow(compared, "a long, b long").distinct()
 
-    def dealt(rows: DataFrame, own: str, other: str, probe: bool) -> DataFrame:
-        return (rows.join(counts, "family")
-                .withColumn(own, F.pmod(F.xxhash64("doc_id"), F.col(own + "_blocks")).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other + "_blocks") - 1)))
-                .select("family", "probe", "member", F.lit(probe).alias("asks"), "doc_id", "shingles"))
 
-    def compared(table: pa.Table) -> pa.Table:
-        ids, asks = table.column("doc_id").to_numpy(), table.column("asks").to_numpy()
-        sets = [np.frombuffer(s, dtype=np.uint64) for s in table.column("shingles").to_pylist()]
-        sizes = np.array([len(s) for s in sets])
-        starts = np.concatenate(([0], np.cumsum(sizes)))
-        distinct, number = np.unique(np.concatenate(sets), return_inverse=True)
-        others = np.flatnonzero(~asks)
-        at = np.concatenate([number[starts[i]:starts[i + 1]] for i in others]) if len(others) else number[:0]
-        other_starts = np.concatenate(([0], np.cumsum(sizes[others])))[:-1]
-        found_a, found_b = [], []
-        for i in np.flatnonzero(asks) if len(others) else []:
-            has = np.zeros(len(distinct), dtype=np.int64)
-            has[number[starts[i]:starts[i + 1]]] = 1
-            common = np.add.reduceat(has[at], other_starts)
-            linked = others[(100 * common >= percent * (sizes[i] + sizes[others] - common)) & (ids[others] != ids[i])]
-            found_a.append(np.full(len(linked), ids[i]))
-            found_b.append(ids[linked])
-        return pa.table({"a": np.concatenate([*found_a, ids[:0]]), "b": np.concatenate([*found_b, ids[:0]])})
-
-    both = dealt(probes, "probe", "member", True).unionByName(dealt(members, "member", "probe", False))
-    return both.groupBy("family", "probe", "member").applyInArrow(compared, "a long, b long")
+def confirmed(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough."""
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = []
+            for x, y in zip(batch.column("x"), batch.column("y")):
+                x, y = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (x, y))
+                linked.append(bool(_similar(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), percent)))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    sets = members.select("doc_id", "shingles")
+    return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
+            .mapInArrow(compared, "a long, b long"))
 
 
 def find(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -143,9 +264,9 @@ def find(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> Dat
     ensure_checkpoint_dir(documents.sparkSession)
     signed = signatures(documents, shingle_words).checkpoint()
     classes = (signed.filter(F.col("set_key").isNotNull() & F.col("doc_id").isNotNull())
-               .groupBy("set_key").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
-               .select("set_key", "first.doc_id", "first.bands").checkpoint())
-    families = _families(classes).checkpoint()
+               .groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles", "bands", "signature")).alias("first"))
+               .select("set_key", "first.*").checkpoint())
+    groups = _groups(classes).checkpoint()
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,12 +274,10 @@ def find(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> Dat
             at = batch.schema.get_field_index("text")
             yield pa.RecordBatch.from_arrays([*batch.columns[:at], pa.array(sets, pa.binary())], [*batch.schema.names[:at], "shingles"])
 
-    members = (texts_of(documents).join(families, "doc_id").select("doc_id", "family", "hub", "text")
-               .mapInArrow(to_sets, "doc_id long, family long, hub long, shingles binary").checkpoint())
-    is_hub = F.col("doc_id") == F.col("hub")
-    around = confirmed_links(members.filter(is_hub), members.filter(~is_hub), percent).checkpoint()
-    apart = members.filter(~is_hub).join(around, F.col("doc_id") == F.col("b"), "left_anti")
-    between = confirmed_links(apart, members.filter(~is_hub), percent)
+    members = (texts_of(documents).join(groups, "doc_id").select(*groups.columns, "text")
+               .mapInArrow(to_sets, "doc_id long, leader long, blocks int, led_blocks int, shingles binary").checkpoint())
+    around = links_to_leaders(members, percent).checkpoint()
+    between = confirmed(candidates_between(members, around, classes, percent), members, percent)
     components = connected_components(around.unionByName(between))
     of_class = (classes.join(components, F.col("doc_id") == F.col("node"), "left")
                 .select("set_key", F.coalesce("component", "doc_id").alias("component")))

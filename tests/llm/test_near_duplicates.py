@@ -48,6 +48,7 @@ def test_groups_equal_all_pairs(spark, folder, request):
 def test_large_group_around_an_original(spark, monkeypatch):
     """Variants that are close to the original only, some close to one another, over several blocks."""
     monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 16)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2000)
     rng = random.Random(5)
     original = [f"word{rng.randrange(10_000)}" for _ in range(200)]
 
@@ -71,3 +72,23 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     assert left.columns == rows.columns
     assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 1, 3]
     assert near_duplicates.find(rows.limit(0)).count() == 0
+
+
+def test_shared_passages_without_links(spark, monkeypatch):
+    """Texts that are half alike are hardly compared, and close pairs among them are still found."""
+    rng = random.Random(9)
+    passage = [f"common{i}" for i in range(80)]
+    own = [[f"own{rng.randrange(10 ** 9)}" for _ in range(80)] for _ in range(1500)]
+    texts = [" ".join(passage + words) for words in own]
+    texts += [" ".join(passage + words[:70]) for words in own[:40]]
+    compared = spark.sparkContext.accumulator(0)
+    plain = near_duplicates._close_signatures
+
+    def counting(rows, least):
+        compared.add(rows.num_rows)
+        return plain(rows, least)
+
+    monkeypatch.setattr(near_duplicates, "_close_signatures", counting)
+    found = {r.doc_id: r.component_id for r in near_duplicates.find(documents(spark, texts)).collect()}
+    assert found == {i: i - 1500 if i >= 1500 else i for i in range(len(texts))}
+    assert 0 < compared.value < 20 * len(texts)
