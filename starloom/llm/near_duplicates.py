@@ -194,11 +194,11 @@ def _block_starts(rows: pa.Table) -> np.ndarray:
     return np.flatnonzero(np.append(np.ones(min(1, rows.num_rows), dtype=bool), (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
 
 
-def candidates_between(members: DataFrame, links: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that ``links`` don't connect, share a rare shingle and have close signatures.
+def blocks_between(members: DataFrame, links: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Documents that share a rare shingle but that ``links`` don't connect, in blocks to compare.
 
     Under each shingle, the documents outside its most frequent component ask all documents. Both
-    are dealt into blocks, and each pair of blocks is compared by itself.
+    are dealt into blocks, and each pair of blocks (shingle, ask, other) is compared by itself.
     """
     component = connected_components(links)
     placed = (rarest_shingles(members, percent).join(component, F.col("doc_id") == F.col("node"), "left")
@@ -216,11 +216,15 @@ def candidates_between(members: DataFrame, links: DataFrame, signed: DataFrame,
 
     asks = every("asked", lambda i: F.struct(place("asking").alias("ask"), i.alias("other"), F.lit(True).alias("asks")))
     answers = every("asking", lambda i: F.struct(i.alias("ask"), place("asked").alias("other"), F.lit(False).alias("asks")))
-    blocks = (placed.join(under, "shingle").join(signed.select("doc_id", "signature"), "doc_id")
-              .select("shingle", "doc_id", "component", "signature",
-                      F.explode(F.when(F.col("component") != F.col("main"), F.concat(asks, answers)).otherwise(answers)).alias("in"))
-              .select("shingle", "in.*", "doc_id", "component", "signature")
-              .repartition("shingle", "ask", "other").sortWithinPartitions("shingle", "ask", "other", F.desc("asks")))
+    return (placed.join(under, "shingle").join(signed.select("doc_id", "signature"), "doc_id")
+            .select("shingle", "doc_id", "component", "signature",
+                    F.explode(F.when(F.col("component") != F.col("main"), F.concat(asks, answers)).otherwise(answers)).alias("in"))
+            .select("shingle", "in.*", "doc_id", "component", "signature"))
+
+
+def close_pairs(blocks: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents that meet in a block and have close signatures."""
+    blocks = blocks.repartition("shingle", "ask", "other").sortWithinPartitions("shingle", "ask", "other", F.desc("asks"))
     least = BANDS * BAND_VALUES * (percent - SIGNATURE_MARGIN) // 100
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,7 +281,8 @@ def find(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> Dat
     members = (texts_of(documents).join(groups, "doc_id").select(*groups.columns, "text")
                .mapInArrow(to_sets, "doc_id long, leader long, blocks int, led_blocks int, shingles binary").checkpoint())
     around = links_to_leaders(members, percent).checkpoint()
-    between = confirmed(candidates_between(members, around, classes, percent), members, percent)
+    candidates = close_pairs(blocks_between(members, around, classes, percent), percent)
+    between = confirmed(candidates, members, percent)
     components = connected_components(around.unionByName(between))
     of_class = (classes.join(components, F.col("doc_id") == F.col("node"), "left")
                 .select("set_key", F.coalesce("component", "doc_id").alias("component")))

@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import documents
 from starloom.llm import near_duplicates, queries
@@ -81,14 +82,27 @@ def test_shared_passages_without_links(spark, monkeypatch):
     own = [[f"own{rng.randrange(10 ** 9)}" for _ in range(80)] for _ in range(1500)]
     texts = [" ".join(passage + words) for words in own]
     texts += [" ".join(passage + words[:70]) for words in own[:40]]
-    compared = spark.sparkContext.accumulator(0)
-    plain = near_duplicates._close_signatures
+    plain, compared = near_duplicates.blocks_between, []
 
-    def counting(rows, least):
-        compared.add(rows.num_rows)
-        return plain(rows, least)
+    def counting(*args):
+        blocks = plain(*args)
+        pairs = blocks.groupBy("shingle", "ask", "other").agg(F.expr("count_if(asks) * count_if(NOT asks)").alias("n"))
+        compared.append(pairs.agg(F.sum("n")).first()[0] or 0)
+        return blocks
 
-    monkeypatch.setattr(near_duplicates, "_close_signatures", counting)
+    monkeypatch.setattr(near_duplicates, "blocks_between", counting)
     found = {r.doc_id: r.component_id for r in near_duplicates.find(documents(spark, texts)).collect()}
     assert found == {i: i - 1500 if i >= 1500 else i for i in range(len(texts))}
-    assert 0 < compared.value < 20 * len(texts)
+    assert compared[0] < 20 * len(texts)
+
+
+def test_chain_of_revisions(spark):
+    """Each revision is close to the next one only, so one group needs links between many."""
+    rng = random.Random(3)
+    words, texts = [f"word{i}" for i in range(200)], []
+    for start in range(0, 200, 8):
+        texts.append(" ".join(words))
+        words[start:start + 8] = [f"new{rng.randrange(10 ** 9)}" for _ in range(8)]
+    found = near_duplicates.find(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(dict(enumerate(texts)), 5, 80)
+    assert {r.component_id for r in found} == {0}
