@@ -7,8 +7,9 @@
 3. In every band the document that meets most others leads. Each document is compared with the one
    that leads most of its bands, so a group of copies around an original costs as much as it has members.
 4. What is left are links between groups. Linked sets share one of their rarest shingles, whatever
-   passages they have in common with others (a set's rarest fifth is enough at 80 per cent). Documents of
-   different groups that do so are compared by signature, and the close ones by their whole sets.
+   passages they have in common with others (a set's rarest fifth is enough at 80 per cent). Documents that
+   do so and aren't connected yet are compared by signature. Where they are close, one of them is
+   compared with the other's group, by whole sets.
 5. The components of the confirmed links are the result.
 
 With 32 bands of 5 values, two sets with a similarity of 0.8 share no band in 3 of a million cases.
@@ -104,34 +105,52 @@ def _groups(classes: DataFrame) -> DataFrame:
     return led.join(sizes, "leader", "left").join(own, "doc_id", "left").select("doc_id", "leader", "blocks", "led_blocks")
 
 
-def _similar(common: np.ndarray, size: int | np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    return 100 * common >= percent * (size + sizes - common)
+def _place(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.coalesce(blocks, F.lit(1))).cast("int")
 
 
-def links_to_leaders(members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the leader of each group and its members, a block of members at a time."""
-    leads = (members.filter("led_blocks IS NOT NULL")
-             .select(F.col("doc_id").alias("leader"), F.explode(F.sequence(F.lit(0), F.col("led_blocks") - 1)).alias("block"),
-                     F.lit(True).alias("leads"), "doc_id", "shingles"))
-    others = (members.filter("doc_id != leader")
-              .select("leader", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"),
-                      F.lit(False).alias("leads"), "doc_id", "shingles"))
+def links_within(asking: DataFrame, asked: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between ``asking`` and ``asked`` documents of the same block of a group.
 
+    Both hold (leader, block, doc_id, component, shingles). A document that asks gets one link
+    to each component that it is close to, so the links don't grow with the square of a group.
+    """
     def compared(table: pa.Table) -> pa.Table:
-        ids, leads = table.column("doc_id").to_numpy(), table.column("leads").to_numpy()
+        ids, components, asks = (table.column(c).to_numpy() for c in ("doc_id", "component", "asks"))
         sets = [np.frombuffer(s, dtype=np.uint64) for s in table.column("shingles").to_pylist()]
-        others = np.flatnonzero(~leads)
+        others = np.flatnonzero(~asks)
         a, b = [ids[:0]], [ids[:0]]
-        if len(others):
-            shingles, sizes = np.concatenate([sets[i] for i in others]), np.array([len(sets[i]) for i in others])
+        if len(others) and asks.any():
+            sizes = np.array([len(s) for s in sets])
             starts = np.cumsum(sizes) - sizes
-            for i in np.flatnonzero(leads):
-                common = np.add.reduceat(np.isin(shingles, sets[i]).astype(np.int64), starts)
-                b.append(ids[others[_similar(common, len(sets[i]), sizes, percent)]])
+            distinct, number = np.unique(np.concatenate(sets), return_inverse=True)
+            at = np.concatenate([number[starts[i]:starts[i] + sizes[i]] for i in others])
+            firsts = np.cumsum(sizes[others]) - sizes[others]
+            has = np.zeros(len(distinct), dtype=np.int32)
+            for i in np.flatnonzero(asks):
+                own = number[starts[i]:starts[i] + sizes[i]]
+                has[own] = 1
+                common = np.add.reduceat(has[at], firsts)
+                has[own] = 0
+                close = 100 * common >= percent * (sizes[i] + sizes[others] - common)
+                linked = others[close & (components[others] != components[i])]
+                b.append(ids[linked[np.unique(components[linked], return_index=True)[1]]])
                 a.append(np.full(len(b[-1]), ids[i]))
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
-    return leads.unionByName(others).groupBy("leader", "block").applyInArrow(compared, "a long, b long")
+    columns = ["leader", "block", "doc_id", "component", "shingles"]
+    both = (asking.select(*columns, F.lit(True).alias("asks"))
+            .unionByName(asked.select(*columns, F.lit(False).alias("asks"))))
+    return both.groupBy("leader", "block").applyInArrow(compared, "a long, b long")
+
+
+def links_to_leaders(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the leader of each group and its members, a block of members at a time."""
+    single = members.withColumn("component", F.col("doc_id"))
+    leads = (single.filter("led_blocks IS NOT NULL")
+             .select(F.col("doc_id").alias("leader"), F.explode(F.sequence(F.lit(0), F.col("led_blocks") - 1)).alias("block"),
+                     "doc_id", "component", "shingles"))
+    return links_within(leads, single.filter("doc_id != leader").withColumn("block", _place("blocks")), percent)
 
 
 def shingle_counts(members: DataFrame) -> np.ndarray:
@@ -174,19 +193,21 @@ def rarest_shingles(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _close_signatures(rows: pa.Table, least: int) -> pa.RecordBatch:
-    """Pairs (a, b) within each block of ``rows``, in which the documents that ask come first."""
-    ids, groups, asks = (rows.column(c).to_numpy() for c in ("doc_id", "component", "asks"))
-    values = np.frombuffer(b"".join(rows.column("signature").to_pylist()), dtype=np.uint8).reshape(len(ids), -1) if len(ids) else None
+    """(doc_id, leader, block): where documents that ask, which come first in each part of ``rows``, have close signatures."""
+    ids, components, asks, leaders, blocks = (rows.column(c).to_numpy() for c in ("doc_id", "component", "asks", "leader", "block"))
+    values = np.frombuffer(b"".join(rows.column("signature").to_pylist()), dtype=np.uint8).reshape(len(ids), BANDS * BAND_VALUES)
     starts = np.append(_block_starts(rows), len(ids))
-    a, b = [ids[:0]], [ids[:0]]
+    found = [np.zeros((0, 3), dtype=np.int64)]
     for start, end in zip(starts[:-1], starts[1:]):
         first = start + int(asks[start:end].sum())
         for i in range(start, first):
-            agreeing = (values[first:end] == values[i]).sum(axis=1)
-            found = ids[first:end][(agreeing >= least) & (groups[first:end] != groups[i])]
-            a.append(np.minimum(found, ids[i]))
-            b.append(np.maximum(found, ids[i]))
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+            close = first + np.flatnonzero(((values[first:end] == values[i]).sum(axis=1) >= least) & (components[first:end] != components[i]))
+            if len(close):
+                places = np.unique(np.stack([leaders[close], blocks[close]], axis=1), axis=0)
+                found.append(np.column_stack([np.full(len(places), ids[i]), places]))
+    distinct = np.unique(np.concatenate(found), axis=0)
+    return pa.RecordBatch.from_arrays([pa.array(distinct[:, 0]), pa.array(distinct[:, 1]), pa.array(distinct[:, 2].astype(np.int32))],
+                                      ["doc_id", "leader", "block"])
 
 
 def _block_starts(rows: pa.Table) -> np.ndarray:
@@ -194,36 +215,33 @@ def _block_starts(rows: pa.Table) -> np.ndarray:
     return np.flatnonzero(np.append(np.ones(min(1, rows.num_rows), dtype=bool), (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
 
 
-def blocks_between(members: DataFrame, links: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """Documents that share a rare shingle but that ``links`` don't connect, in blocks to compare.
+def blocks_between(members: DataFrame, places: DataFrame, percent: int) -> DataFrame:
+    """Documents that share a rare shingle but no component, in blocks whose signatures are to be compared.
+
+    ``places`` holds (doc_id, component, leader, block, signature).
 
     Under each shingle, the documents outside its most frequent component ask all documents. Both
     are dealt into blocks, and each pair of blocks (shingle, ask, other) is compared by itself.
     """
-    component = connected_components(links)
-    placed = (rarest_shingles(members, percent).join(component, F.col("doc_id") == F.col("node"), "left")
-              .select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("component")).checkpoint())
+    placed = rarest_shingles(members, percent).join(places.select("doc_id", "component"), "doc_id").checkpoint()
     under = (placed.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
              .agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("most")).filter("n > most.n")
              .select("shingle", F.col("most.component").alias("main"), F.ceil((F.col("n") - F.col("most.n")) / BLOCK_MEMBERS).cast("int").alias("asking"),
                      F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int").alias("asked")))
 
-    def place(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int")
-
     def every(blocks: str, dealt: Callable[[Column], Column]) -> Column:
         return F.transform(F.sequence(F.lit(0), F.col(blocks) - 1), dealt)
 
-    asks = every("asked", lambda i: F.struct(place("asking").alias("ask"), i.alias("other"), F.lit(True).alias("asks")))
-    answers = every("asking", lambda i: F.struct(i.alias("ask"), place("asked").alias("other"), F.lit(False).alias("asks")))
-    return (placed.join(under, "shingle").join(signed.select("doc_id", "signature"), "doc_id")
-            .select("shingle", "doc_id", "component", "signature",
+    asks = every("asked", lambda i: F.struct(_place("asking").alias("ask"), i.alias("other"), F.lit(True).alias("asks")))
+    answers = every("asking", lambda i: F.struct(i.alias("ask"), _place("asked").alias("other"), F.lit(False).alias("asks")))
+    return (placed.join(under, "shingle").join(places.drop("component"), "doc_id")
+            .select("shingle", *places.columns,
                     F.explode(F.when(F.col("component") != F.col("main"), F.concat(asks, answers)).otherwise(answers)).alias("in"))
-            .select("shingle", "in.*", "doc_id", "component", "signature"))
+            .select("shingle", "in.*", *places.columns))
 
 
-def close_pairs(blocks: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of documents that meet in a block and have close signatures."""
+def groups_to_ask(blocks: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, leader, block) of documents and blocks of groups in which another one has a close signature."""
     blocks = blocks.repartition("shingle", "ask", "other").sortWithinPartitions("shingle", "ask", "other", F.desc("asks"))
     least = BANDS * BAND_VALUES * (percent - SIGNATURE_MARGIN) // 100
 
@@ -238,22 +256,18 @@ def close_pairs(blocks: DataFrame, percent: int) -> DataFrame:
         if held:
             yield _close_signatures(held, least)
 
-    return blocks.mapInArrow(compared, "a long, b long").distinct()
+    return blocks.mapInArrow(compared, "doc_id long, leader long, block int").distinct()
 
 
-def confirmed(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (x, y))
-                linked.append(bool(_similar(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), percent)))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    sets = members.select("doc_id", "shingles")
-    return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
-            .mapInArrow(compared, "a long, b long"))
+def links_between(members: DataFrame, links: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between documents that ``links`` don't connect."""
+    component = connected_components(links)
+    places = (members.select("doc_id", "leader", _place("blocks").alias("block")).distinct()
+              .join(component, F.col("doc_id") == F.col("node"), "left").join(signed.select("doc_id", "signature"), "doc_id")
+              .select("doc_id", F.coalesce("component", "doc_id").alias("component"), "leader", "block", "signature").checkpoint())
+    asks = groups_to_ask(blocks_between(members, places, percent), percent).checkpoint()
+    sets = members.select("doc_id", "shingles").join(places.select("doc_id", "component", "leader", "block"), "doc_id")
+    return links_within(asks.join(sets.drop("leader", "block"), "doc_id"), sets.join(asks, ["leader", "block"], "left_semi"), percent)
 
 
 def find(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -281,8 +295,7 @@ def find(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> Dat
     members = (texts_of(documents).join(groups, "doc_id").select(*groups.columns, "text")
                .mapInArrow(to_sets, "doc_id long, leader long, blocks int, led_blocks int, shingles binary").checkpoint())
     around = links_to_leaders(members, percent).checkpoint()
-    candidates = close_pairs(blocks_between(members, around, classes, percent), percent)
-    between = confirmed(candidates, members, percent)
+    between = links_between(members, around, classes, percent)
     components = connected_components(around.unionByName(between))
     of_class = (classes.join(components, F.col("doc_id") == F.col("node"), "left")
                 .select("set_key", F.coalesce("component", "doc_id").alias("component")))
