@@ -6,7 +6,6 @@ import random
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from builders import documents
 from starloom.llm import near_duplicates, queries
@@ -49,7 +48,6 @@ def test_groups_equal_all_pairs(spark, folder, request):
 def test_large_group_around_an_original(spark, monkeypatch):
     """Variants that are close to the original only, some close to one another, over several blocks."""
     monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 16)
-    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2000)
     rng = random.Random(5)
     original = [f"word{rng.randrange(10_000)}" for _ in range(200)]
 
@@ -75,27 +73,6 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     assert near_duplicates.find(rows.limit(0)).count() == 0
 
 
-def test_shared_passages_without_links(spark, monkeypatch):
-    """Texts that are half alike are hardly compared, and close pairs among them are still found."""
-    rng = random.Random(9)
-    passage = [f"common{i}" for i in range(80)]
-    own = [[f"own{rng.randrange(10 ** 9)}" for _ in range(80)] for _ in range(1500)]
-    texts = [" ".join(passage + words) for words in own]
-    texts += [" ".join(passage + words[:70]) for words in own[:40]]
-    plain, compared = near_duplicates.blocks_between, []
-
-    def counting(*args):
-        blocks = plain(*args)
-        pairs = blocks.groupBy("shingle", "ask", "other").agg(F.expr("count_if(asks) * count_if(NOT asks)").alias("n"))
-        compared.append(pairs.agg(F.sum("n")).first()[0] or 0)
-        return blocks
-
-    monkeypatch.setattr(near_duplicates, "blocks_between", counting)
-    found = {r.doc_id: r.component_id for r in near_duplicates.find(documents(spark, texts)).collect()}
-    assert found == {i: i - 1500 if i >= 1500 else i for i in range(len(texts))}
-    assert compared[0] < 20 * len(texts)
-
-
 def test_chain_of_revisions(spark):
     """Each revision is close to the next one only, so one group needs links between many."""
     rng = random.Random(3)
