@@ -55,10 +55,14 @@ def rental_line_units(rentvia: DataFrame, valid_types_only: bool = True) -> Data
 def sales_lines(sales_headers: DataFrame, soldvia: DataFrame, product_state: DataFrame,
                 header_extra: Sequence[str] = ()) -> DataFrame:
     """Sales lines with their header, valued at the product's price state."""
-    prices = product_state.select("productid", F.col("productprice").alias("price"))
     lines = sale_line_units(soldvia).join(unique_headers(sales_headers, header_extra), "tid")
-    lines = lookup(lines, prices, ["productid"])
-    return lines.select(
+    return value_sales(lines, product_state, header_extra)
+
+
+def value_sales(lines: DataFrame, product_state: DataFrame, header_extra: Sequence[str] = ()) -> DataFrame:
+    """Sales lines that have their header and units, with their revenue."""
+    prices = product_state.select("productid", F.col("productprice").alias("price"))
+    return lookup(lines, prices, ["productid"]).select(
         "units", money(F.col("units") * F.col("price")).alias("revenue"),
         F.lit(REVENUE_SALES).alias("revenue_source"), F.lit(UNITS_SALES).alias("measure_units"),
         "tid", "customerid", "storeid", "productid", "tdate", *header_extra)
@@ -68,10 +72,15 @@ def rental_lines(rental_headers: DataFrame, rentvia: DataFrame, rental_state: Da
                  rental_types: Sequence[str] = ("D", "W"),
                  header_extra: Sequence[str] = ()) -> DataFrame:
     """Daily and weekly rental lines valued at the matching rate of the rental state."""
-    prices = rental_state.select("productid", F.col("productpricedaily").alias("daily"),
-                                 F.col("productpriceweekly").alias("weekly"))
     units = rental_line_units(rentvia).filter(F.col("rentaltype").isin(*rental_types))
     lines = units.join(unique_headers(rental_headers, header_extra), "tid")
+    return value_rentals(lines, rental_state, header_extra)
+
+
+def value_rentals(lines: DataFrame, rental_state: DataFrame, header_extra: Sequence[str] = ()) -> DataFrame:
+    """Daily and weekly rental lines that have their header and units, with their revenue."""
+    prices = rental_state.select("productid", F.col("productpricedaily").alias("daily"),
+                                 F.col("productpriceweekly").alias("weekly"))
     lines = lookup(lines, prices, ["productid"])
     daily = F.col("rentaltype") == F.lit("D")
     return lines.select(
