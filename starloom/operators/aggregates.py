@@ -179,13 +179,36 @@ def agg_by_category(fact: DataFrame, dim_product: DataFrame, dim_category: DataF
         F.sum("units").cast("bigint").alias("units"), money(F.sum("revenue")).alias("revenue"))
 
 
+def _store_regions(dim_store: DataFrame, dim_region: DataFrame) -> DataFrame:
+    return (dim_store.select("store_key", "region_id")
+            .join(F.broadcast(dim_region.select("region_id", "region_key")), "region_id")
+            .select("store_key", "region_key"))
+
+
 def agg_by_category_region(fact: DataFrame, dim_product: DataFrame, dim_category: DataFrame,
                            dim_store: DataFrame, dim_region: DataFrame) -> DataFrame:
     """Units and revenue by day, customer, region, category and revenue source."""
-    store_region = (dim_store.select("store_key", "region_id")
-                    .join(F.broadcast(dim_region.select("region_id", "region_key")), "region_id")
-                    .select("store_key", "region_key"))
-    keyed = lookup(_category_keys(fact, dim_product, dim_category), store_region, ["store_key"])
+    keyed = lookup(_category_keys(fact, dim_product, dim_category), _store_regions(dim_store, dim_region), ["store_key"])
     return keyed.groupBy("calendar_key", "customer_key", "region_key", "category_key",
                          "revenue_source").agg(
         F.sum("units").cast("bigint").alias("units"), money(F.sum("revenue")).alias("revenue"))
+
+
+def category_levels(fact: DataFrame, dim_product: DataFrame, dim_category: DataFrame,
+                    dim_store: DataFrame, dim_region: DataFrame) -> DataFrame:
+    """Units and revenue by day, category and revenue source, for each store, each region and all stores.
+
+    ``level`` is ``store``, ``region`` or ``all``; keys below the level are null. The fact is read and
+    summed per store once, and the higher levels are sums of those few rows.
+    """
+    shared = ["calendar_key", "category_key", "revenue_source"]
+    per_store = (_category_keys(fact, dim_product, dim_category).groupBy(*shared, "store_key")
+                 .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue")))
+    keyed = lookup(per_store, _store_regions(dim_store, dim_region), ["store_key"])
+    levels = keyed.groupingSets([[*shared, "region_key", "store_key"], [*shared, "region_key"], shared],
+                                *shared, "region_key", "store_key")
+    level = (F.when(F.grouping("store_key") == 0, F.lit("store"))
+             .when(F.grouping("region_key") == 0, F.lit("region")).otherwise(F.lit("all")))
+    return (levels.agg(level.alias("level"), F.sum("units").cast("bigint").alias("units"),
+                       money(F.sum("revenue")).alias("revenue"))
+            .select("level", *shared, "region_key", "store_key", "units", "revenue"))

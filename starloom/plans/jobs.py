@@ -21,7 +21,8 @@ from starloom.operators import aggregates as agg
 from starloom.operators import dimensions as dims
 from starloom.operators import facts
 from starloom.operators.analysis import flat_revenue
-from starloom.plans import checks, loads
+from starloom.operators.sketches import customer_sketches, customers_by_period
+from starloom.plans import checks, loads, reports
 from starloom.plans.build import StarBuild, visible_headers
 from starloom.plans.history import MasterView, customer_history, price_history, product_history
 from starloom.session import shared_work_dir
@@ -409,3 +410,12 @@ def _audit(inc: DataFrame, fresh: DataFrame, key: list[str]) -> DataFrame:
         F.count_if(F.coalesce(differ, F.lit(False))).alias("units_differ"))
     return result.withColumn("equivalent", (F.col("only_incremental") == 0) & (F.col("only_rebuild") == 0)
                              & (F.col("units_differ") == 0))
+
+
+def store_customers_by_period(spark: SparkSession, source: str) -> DataFrame:
+    """Different customers of each store by month and year, merged from sketches stored by month of arrival."""
+    target = f"{shared_work_dir(spark, 'sketches')}/customers"
+    star = StarBuild.from_source(spark, source)
+    (customer_sketches(reports.fact_with_arrival(star)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("arrived").parquet(target))
+    return customers_by_period(spark.read.parquet(target), star.dim_calendar)

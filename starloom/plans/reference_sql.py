@@ -254,6 +254,21 @@ JOIN dim_store s ON s.store_key = f.store_key
 JOIN dim_region r ON r.region_id = s.region_id
 GROUP BY ALL""")
 
+CATEGORY_LEVELS_SQL = _q(None, """, placed AS (
+  SELECT f.*, c.category_key, r.region_key
+  FROM fact f JOIN dim_product p ON p.product_key = f.product_key
+  JOIN dim_category c ON c.category_id = p.category_id
+  JOIN dim_store s ON s.store_key = f.store_key
+  JOIN dim_region r ON r.region_id = s.region_id), levels AS (
+  SELECT 'store' AS level, calendar_key, category_key, revenue_source, region_key, store_key, units, revenue FROM placed
+  UNION ALL
+  SELECT 'region', calendar_key, category_key, revenue_source, region_key, NULL, units, revenue FROM placed
+  UNION ALL
+  SELECT 'all', calendar_key, category_key, revenue_source, NULL, NULL, units, revenue FROM placed)
+SELECT level, calendar_key, category_key, revenue_source, region_key, store_key,
+       CAST(SUM(units) AS BIGINT) AS units, CAST(SUM(revenue) AS DECIMAL(18,2)) AS revenue
+FROM levels GROUP BY ALL""")
+
 CUSTOMER_RETENTION_SQL = _q(None, """, dated AS (
   SELECT fact.customer_key, fact.revenue, c.month_year, c.calendar_year * 12 + c.calendar_month AS month
   FROM fact JOIN dim_calendar c USING (calendar_key)), firsts AS (
@@ -323,6 +338,7 @@ REFERENCE_SQL = {
     "snapshot_local_category": SNAPSHOT_LOCAL_CATEGORY_SQL,
     "agg_by_category": AGG_BY_CATEGORY_SQL,
     "agg_by_category_region": AGG_BY_CATEGORY_REGION_SQL,
+    "category_levels": CATEGORY_LEVELS_SQL,
     "customer_retention": CUSTOMER_RETENTION_SQL,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "snapshot_restatements": SNAPSHOT_RESTATEMENTS_SQL,

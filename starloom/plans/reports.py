@@ -192,6 +192,12 @@ def agg_by_category_region(spark: SparkSession, source: str) -> DataFrame:
                                       star.dim_store, star.dim_region)
 
 
+def category_levels(spark: SparkSession, source: str) -> DataFrame:
+    """Units and revenue by day, category and revenue source at three levels: store, region, all stores."""
+    star = _star(spark, source, None)
+    return agg.category_levels(star.fact, star.dim_product, star.dim_category, star.dim_store, star.dim_region)
+
+
 # Lookup variants ----------------------------------------------------------------------------
 
 def fact_lookup_contains(spark: SparkSession, source: str) -> DataFrame:
@@ -238,13 +244,17 @@ def products_bought_together(spark: SparkSession, source: str, least_receipts: i
     return analysis.products_bought_together(_star(spark, source, None).fact, least_receipts)
 
 
-def snapshot_restatements(spark: SparkSession, source: str) -> DataFrame:
-    """Store-days whose figures changed because transactions arrived late."""
-    star = _star(spark, source, None)
+def fact_with_arrival(star: StarBuild) -> DataFrame:
+    """The fact with the date of each line and the time ``entered_at`` when its receipt arrived."""
     lines = facts.revenue_lines(star.tables["sales_txn"], star.tables["soldvia"], star.tables["rental_txn"], star.tables["rentvia"],
                                 star.product_state, star.rental_state, header_extra=("entered_at",))
-    return analysis.snapshot_restatements(facts.fact_revenue(
-        lines, star.dim_customer, star.dim_store, star.dim_product, star.dim_calendar, keep=("tdate", "entered_at")))
+    return facts.fact_revenue(lines, star.dim_customer, star.dim_store, star.dim_product, star.dim_calendar,
+                              keep=("tdate", "entered_at"))
+
+
+def snapshot_restatements(spark: SparkSession, source: str) -> DataFrame:
+    """Store-days whose figures changed because transactions arrived late."""
+    return analysis.snapshot_restatements(fact_with_arrival(_star(spark, source, None)))
 
 
 def similar_product_names(spark: SparkSession, source: str, least: float = 0.8, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
