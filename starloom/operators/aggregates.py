@@ -99,9 +99,12 @@ def snapshot_high_value_count(totals: DataFrame, threshold: float = HIGH_VALUE_T
             .groupBy(*STORE_DAY).agg(F.count(F.lit(1)).alias("high_value_transactions")))
 
 
-def _flagged_transactions(fact: DataFrame, dim_customer: DataFrame, dim_store: DataFrame,
-                          dim_product: DataFrame, category: str) -> DataFrame:
-    """Per transaction: revenue, local revenue, featured measures and presence flags."""
+def flagged_transactions(fact: DataFrame, dim_customer: DataFrame, dim_store: DataFrame,
+                         dim_product: DataFrame, category: str = FEATURED_CATEGORY) -> DataFrame:
+    """Per transaction: revenue, local revenue, featured measures and presence flags.
+
+    Both widened snapshots are sums of these; a job that needs both computes them once.
+    """
     rows = _with_kind(_category_flag(_local_flag(fact, dim_customer, dim_store), dim_product, category))
     featured_sale = F.col("is_featured") & (F.col("revenue_source") == F.lit(REVENUE_SALES))
 
@@ -127,8 +130,12 @@ def snapshot_wide(fact: DataFrame, dim_customer: DataFrame, dim_store: DataFrame
 
     A measure whose own snapshot has no row for the store-day is 0.
     """
-    per_day = _flagged_transactions(fact, dim_customer, dim_store, dim_product, category).groupBy(
-        *STORE_DAY).agg(
+    return widened(flagged_transactions(fact, dim_customer, dim_store, dim_product, category), threshold)
+
+
+def widened(flagged: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
+    """:func:`snapshot_wide` of transactions that are flagged already."""
+    per_day = flagged.groupBy(*STORE_DAY).agg(
         money(F.sum("rev")).alias("total_revenue"),
         F.count(F.lit(1)).alias("num_transactions"),
         F.when(F.max("has_local"), money(F.sum("local_rev"))).otherwise(F.lit(0).cast("decimal(18,2)"))
@@ -146,8 +153,12 @@ def snapshot_wide(fact: DataFrame, dim_customer: DataFrame, dim_store: DataFrame
 def snapshot_local_category(fact: DataFrame, dim_customer: DataFrame, dim_store: DataFrame,
                             dim_product: DataFrame, category: str = FEATURED_CATEGORY) -> DataFrame:
     """Local and featured-category measures side by side, where either exists; the other side null."""
-    per_day = _flagged_transactions(fact, dim_customer, dim_store, dim_product, category).groupBy(
-        *STORE_DAY).agg(
+    return local_and_category(flagged_transactions(fact, dim_customer, dim_store, dim_product, category))
+
+
+def local_and_category(flagged: DataFrame) -> DataFrame:
+    """:func:`snapshot_local_category` of transactions that are flagged already."""
+    per_day = flagged.groupBy(*STORE_DAY).agg(
         F.max("has_local").alias("_any_local"),
         F.max("has_cat").alias("_any_cat"),
         F.sum("local_rev").alias("_local_rev"),

@@ -2,8 +2,9 @@
 
 Lines are grouped on the transaction id first, so the header join reuses that
 partitioning; product prices and dimensions are looked up through
-:func:`starloom.operators.joins.lookup`, which broadcasts checked-small sides and splits
-hot keys otherwise (one product holds a tenth of all sales lines).
+:func:`starloom.operators.joins.lookup`, which broadcasts checked-small sides. What a header
+decides (customer, store and day) may be looked up before its lines join it, since a
+transaction has several lines: see :func:`keyed_headers`.
 """
 
 from __future__ import annotations
@@ -25,11 +26,15 @@ LINE_COLUMNS = ("units", "revenue", "revenue_source", "measure_units", "tid",
 LINE_KEY = ("tid", "revenue_source", "productid")
 FACT_KEY = ("tid", "revenue_source", "product_key")
 HEADER_COLUMNS = ("tid", "customerid", "storeid", "tdate")
+HEADER_KEYS = ("calendar_key", "store_key", "customer_key")
 
 
 def unique_headers(headers: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Transaction headers with re-delivered copies counted once (copies share the tid)."""
-    return headers.select(*HEADER_COLUMNS, *extra).dropDuplicates(["tid"])
+    """Transaction headers with re-delivered copies counted once (copies share the tid).
+
+    They are partitioned on ``tid`` first, as lines are, so that they are sorted once.
+    """
+    return headers.select(*HEADER_COLUMNS, *extra).repartition("tid").dropDuplicates(["tid"])
 
 
 def sale_line_units(soldvia: DataFrame) -> DataFrame:
@@ -125,20 +130,42 @@ def fact_revenue(lines: DataFrame, dim_customer: DataFrame, dim_store: DataFrame
                  keep: Sequence[str] = ()) -> DataFrame:
     """Swap natural keys for surrogate keys; a line with any unmatched lookup drops out.
 
-    The dimensions hold one version per member. The calendar is a fixed number of days
-    and is broadcast without a count; the others go through the size-checked lookup.
+    The dimensions hold one version per member. Lines whose headers have been given their
+    keys (see :func:`keyed_headers`) keep those.
     """
     typed = lines.withColumn("product_type", product_type_of())
-    joined = lookup(typed, _days(dim_calendar), ["tdate"], size_checked=True)
-    joined = lookup(joined, _stores(dim_store), ["storeid"])
-    joined = lookup(joined, _products(dim_product), ["productid", "product_type"])
-    joined = lookup(joined, _customers(dim_customer), ["customerid"])
+    joined = lookup(_with_header_keys(typed, dim_customer, dim_store, dim_calendar), _products(dim_product),
+                    ["productid", "product_type"])
     return joined.select(*FACT_COLUMNS, *keep)
 
 
+def _with_header_keys(rows: DataFrame, dim_customer: DataFrame, dim_store: DataFrame, dim_calendar: DataFrame,
+                      how: str = "inner") -> DataFrame:
+    """Add the calendar, store and customer keys that ``rows`` lacks.
+
+    The calendar is a fixed number of days and is broadcast without a count.
+    """
+    if "calendar_key" not in rows.columns:
+        rows = lookup(rows, _days(dim_calendar), ["tdate"], how, size_checked=True)
+    if "store_key" not in rows.columns:
+        rows = lookup(rows, _stores(dim_store), ["storeid"], how)
+    if "customer_key" not in rows.columns:
+        rows = lookup(rows, _customers(dim_customer), ["customerid"], how)
+    return rows
+
+
+def keyed_headers(headers: DataFrame, dim_customer: DataFrame, dim_store: DataFrame, dim_calendar: DataFrame,
+                  how: str = "inner") -> DataFrame:
+    """Transaction headers with the columns of ``HEADER_KEYS``; with ``how="left"`` also those of unknown members.
+
+    Passed on as ``header_extra``, the keys reach each line without a lookup of its own.
+    """
+    return _with_header_keys(headers, dim_customer, dim_store, dim_calendar, how)
+
+
 def line_candidates(sales_headers: DataFrame, soldvia: DataFrame, rental_headers: DataFrame,
                     rentvia: DataFrame, product_state: DataFrame, rental_state: DataFrame,
-                    visible: Column | None = None) -> DataFrame:
+                    visible: Column | None = None, header_extra: Sequence[str] = ()) -> DataFrame:
     """Every source line, rentals of any type included, with its header and price state if any.
 
     Columns: kind, tid, productid, rentaltype, units, revenue (null unless the line is a
@@ -146,48 +173,28 @@ def line_candidates(sales_headers: DataFrame, soldvia: DataFrame, rental_headers
     With ``visible`` (a condition on headers), lines of headers that exist but are not
     visible are left out: they belong to a later load, not to the rejects.
     """
-    if visible is not None:
-        visible = F.coalesce(visible, F.lit(False))  # a header without a date is not visible
-        hidden = (sales_headers.filter(~visible).select("tid").withColumn("kind", F.lit(KIND_SALE))
-                  .unionByName(rental_headers.filter(~visible).select("tid")
-                               .withColumn("kind", F.lit(KIND_RENTAL))))
-        sales_headers, rental_headers = sales_headers.filter(visible), rental_headers.filter(visible)
-    else:
-        hidden = None
-    sale_units = sale_line_units(soldvia).select(
-        F.lit(KIND_SALE).alias("kind"), "tid", "productid",
-        F.lit(None).cast("string").alias("rentaltype"), "units")
-    rent_units = rental_line_units(rentvia, valid_types_only=False).select(
-        F.lit(KIND_RENTAL).alias("kind"), "tid", "productid", "rentaltype", "units")
-    headers = (unique_headers(sales_headers).withColumn("kind", F.lit(KIND_SALE))
-               .unionByName(unique_headers(rental_headers).withColumn("kind", F.lit(KIND_RENTAL)))
-               .withColumn("has_header", F.lit(True)))
-    states = (product_state.select("productid", F.lit(KIND_SALE).alias("kind"),
-                                   F.col("productprice").alias("sale_price"),
-                                   F.lit(None).cast("decimal(7,2)").alias("daily"),
-                                   F.lit(None).cast("decimal(7,2)").alias("weekly"))
-              .unionByName(rental_state.select("productid", F.lit(KIND_RENTAL).alias("kind"),
-                                               F.lit(None).cast("decimal(7,2)").alias("sale_price"),
-                                               F.col("productpricedaily").alias("daily"),
-                                               F.col("productpriceweekly").alias("weekly")))
-              .withColumn("has_state", F.lit(True)))
-    units = sale_units.unionByName(rent_units)
-    if hidden is not None:
-        units = units.join(hidden.distinct(), ["kind", "tid"], "left_anti")
-    lines = units.join(headers, ["kind", "tid"], "left")
-    lines = lookup(lines, states, ["kind", "productid"], how="left")
-    is_sale = F.col("kind") == F.lit(KIND_SALE)
-    source = (F.when(is_sale, F.lit(REVENUE_SALES))
-              .when(F.col("rentaltype") == F.lit("D"), F.lit(REVENUE_DAILY))
-              .when(F.col("rentaltype") == F.lit("W"), F.lit(REVENUE_WEEKLY)))
-    price = (F.when(is_sale, F.col("sale_price"))
-             .when(F.col("rentaltype") == F.lit("D"), F.col("daily"))
-             .otherwise(F.col("weekly")))
-    priced = (F.col("has_header").isNotNull() & F.col("has_state").isNotNull() & source.isNotNull())
+    def with_header(units: DataFrame, headers: DataFrame) -> DataFrame:
+        # A header without a date is not visible; a line without a header is a candidate.
+        shown = F.lit(True) if visible is None else F.coalesce(visible, F.lit(False))
+        known = unique_headers(headers.withColumn("_visible", shown), ["_visible", *header_extra])
+        return (units.join(known.withColumn("has_header", F.lit(True)), "tid", "left")
+                .filter(F.coalesce("_visible", F.lit(True))).drop("_visible"))
+
+    sales = lookup(with_header(sale_line_units(soldvia), sales_headers), product_state.select(
+        "productid", F.col("productprice").alias("price"), F.lit(True).alias("has_state")), ["productid"], how="left")
+    rentals = lookup(with_header(rental_line_units(rentvia, valid_types_only=False), rental_headers), rental_state.select(
+        "productid", F.col("productpricedaily").alias("daily"), F.col("productpriceweekly").alias("weekly"),
+        F.lit(True).alias("has_state")), ["productid"], how="left")
+    rental_type = F.col("rentaltype")
+    source = F.when(rental_type == F.lit("D"), F.lit(REVENUE_DAILY)).when(rental_type == F.lit("W"), F.lit(REVENUE_WEEKLY))
+    rate = F.when(rental_type == F.lit("D"), F.col("daily")).otherwise(F.col("weekly"))
+    lines = (sales.withColumns({"kind": F.lit(KIND_SALE), "rentaltype": F.lit(None).cast("string"), "revenue_source": F.lit(REVENUE_SALES)})
+             .unionByName(rentals.withColumns({"kind": F.lit(KIND_RENTAL), "revenue_source": source, "price": rate}).drop("daily", "weekly")))
+    priced = F.col("has_header").isNotNull() & F.col("has_state").isNotNull() & F.col("revenue_source").isNotNull()
     return lines.select(
         "kind", "tid", "productid", "rentaltype", "units",
-        F.when(priced, money(F.col("units") * price)).alias("revenue"),
-        source.alias("revenue_source"), "customerid", "storeid", "tdate",
+        F.when(priced, money(F.col("units") * F.col("price"))).alias("revenue"),
+        "revenue_source", "customerid", "storeid", "tdate", *header_extra,
         F.col("has_header").isNotNull().alias("has_header"),
         F.col("has_state").isNotNull().alias("has_state"))
 
@@ -200,10 +207,8 @@ def fact_rejects(candidates: DataFrame, dim_customer: DataFrame, dim_store: Data
     """Lines that do not become fact rows, each with the first lookup that fails."""
     typed = candidates.withColumn(
         "product_type", F.when(F.col("kind") == F.lit(KIND_SALE), F.lit(SALES)).otherwise(F.lit(RENTAL)))
-    joined = lookup(typed, _days(dim_calendar), ["tdate"], how="left", size_checked=True)
-    joined = lookup(joined, _stores(dim_store), ["storeid"], how="left")
-    joined = lookup(joined, _products(dim_product), ["productid", "product_type"], how="left")
-    joined = lookup(joined, _customers(dim_customer), ["customerid"], how="left")
+    joined = lookup(_with_header_keys(typed, dim_customer, dim_store, dim_calendar, how="left"), _products(dim_product),
+                    ["productid", "product_type"], how="left")
     reason = (F.when(~F.col("has_header"), F.lit("no header"))
               .when(F.col("revenue_source").isNull(), F.lit("bad rental type"))
               .when(~F.col("has_state") | F.col("product_key").isNull(), F.lit("unknown product"))
@@ -246,21 +251,28 @@ def asof_lookup(lines: DataFrame, versions: DataFrame, keys: Sequence[str], valu
 def fact_lookup_asof(lines: DataFrame, customer_versions: DataFrame, dim_store: DataFrame,
                      product_versions: DataFrame, dim_calendar: DataFrame,
                      keep: Sequence[str] = ()) -> DataFrame:
-    """Key lookup where customer and product take the version valid on the line's date."""
-    customers = effective_versions(
-        customer_versions.select(F.col("customer_id").alias("customerid"), "customer_key",
-                                 "valid_from", "valid_until", "status"), ["customerid"])
+    """Key lookup where customer and product take the version valid on the line's date.
+
+    Lines whose headers have been given their keys (see :func:`asof_headers`) keep those.
+    """
     products = effective_versions(
         product_versions.select(F.col("product_id").alias("productid"), "product_type", "product_key",
                                 "valid_from", "valid_until", "status"), ["productid", "product_type"])
-    typed = lines.withColumn("product_type", product_type_of())
-    joined = lookup(typed, _days(dim_calendar), ["tdate"], size_checked=True)
-    joined = lookup(joined, _stores(dim_store), ["storeid"])
-    joined = asof_lookup(joined, products, ["productid", "product_type"], "product_key")
-    joined = asof_lookup(joined, customers, ["customerid"], "customer_key")
+    typed = asof_headers(lines.withColumn("product_type", product_type_of()), customer_versions, dim_store, dim_calendar)
+    joined = asof_lookup(typed, products, ["productid", "product_type"], "product_key")
     return joined.select(*FACT_COLUMNS, *keep)
 
 
+def asof_headers(headers: DataFrame, customer_versions: DataFrame, dim_store: DataFrame, dim_calendar: DataFrame) -> DataFrame:
+    """As :func:`keyed_headers`, with the customer version valid on the transaction's date."""
+    if "customer_key" not in headers.columns:
+        customers = effective_versions(
+            customer_versions.select(F.col("customer_id").alias("customerid"), "customer_key",
+                                     "valid_from", "valid_until", "status"), ["customerid"])
+        headers = asof_lookup(headers, customers, ["customerid"], "customer_key")
+    return _with_header_keys(headers, customer_versions, dim_store, dim_calendar)
+
+
 def _other_lookups(lines: DataFrame, dim_customer: DataFrame, dim_store: DataFrame,
                    dim_calendar: DataFrame) -> DataFrame:
     joined = lookup(lines, _days(dim_calendar), ["tdate"], size_checked=True)

@@ -9,6 +9,7 @@ needs the fact and three snapshots plans one fact.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +19,11 @@ from starloom.model import RENTAL, SALES
 from starloom.operators import dimensions as dims
 from starloom.operators import facts
 from starloom.operators.state import master_state
+from starloom.session import write_once
 from starloom.sources.operational import read_operational
 
+HEADER_TABLES = ("sales_txn", "rental_txn")
+
 
 def visible_headers(cutoff_day: dt.date, through_day: dt.date | None = None) -> Column:
     """Headers that had reached the operational database by the end of ``cutoff_day``.
@@ -118,16 +122,30 @@ class StarBuild:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return facts.fact_revenue(self.lines, self.dim_customer, self.dim_store,
-                                  self.dim_product, self.dim_calendar)
+        return self.fact_of(self.dim_customer, self.dim_store, self.dim_product, self.dim_calendar)
 
     @cached_property
-    def candidates(self) -> DataFrame:
-        return facts.line_candidates(self.tables["sales_txn"], self.tables["soldvia"],
-                                     self.tables["rental_txn"], self.tables["rentvia"],
-                                     self.product_state, self.rental_state, visible=self.header_filter)
+    def written_fact(self) -> DataFrame:
+        """The fact written to the shared folder once, for jobs that read it several times."""
+        return write_once(self.fact, "fact")
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return facts.fact_rejects(self.candidates, self.dim_customer, self.dim_store,
-                                  self.dim_product, self.dim_calendar)
+        return self.rejects_of(self.dim_customer, self.dim_store, self.dim_product, self.dim_calendar)
+
+    def fact_of(self, dim_customer: DataFrame, dim_store: DataFrame, dim_product: DataFrame, dim_calendar: DataFrame,
+                keep: Sequence[str] = ()) -> DataFrame:
+        """The fact with the keys of the given dimensions, and with the columns ``keep`` of its transactions."""
+        extra = [c for c in keep if c not in facts.HEADER_COLUMNS]
+        sales, rentals = (facts.keyed_headers(self.headers(t), dim_customer, dim_store, dim_calendar) for t in HEADER_TABLES)
+        lines = facts.revenue_lines(sales, self.tables["soldvia"], rentals, self.tables["rentvia"], self.product_state,
+                                    self.rental_state, header_extra=(*facts.HEADER_KEYS, *extra))
+        return facts.fact_revenue(lines, dim_customer, dim_store, dim_product, dim_calendar, keep=keep)
+
+    def rejects_of(self, dim_customer: DataFrame, dim_store: DataFrame, dim_product: DataFrame,
+                   dim_calendar: DataFrame) -> DataFrame:
+        """The lines that :meth:`fact_of` leaves out, with their reason."""
+        sales, rentals = (facts.keyed_headers(self.tables[t], dim_customer, dim_store, dim_calendar, "left") for t in HEADER_TABLES)
+        candidates = facts.line_candidates(sales, self.tables["soldvia"], rentals, self.tables["rentvia"], self.product_state,
+                                           self.rental_state, visible=self.header_filter, header_extra=facts.HEADER_KEYS)
+        return facts.fact_rejects(candidates, dim_customer, dim_store, dim_product, dim_calendar)

@@ -150,7 +150,7 @@ def publish_aggregates(spark: SparkSession, source: str) -> DataFrame:
     star = StarBuild.from_source(spark, source)
     d = loads.WarehouseDims(star.dim_calendar, star.dim_store, star.dim_product, star.dim_customer,
                             star.product_price, star.dim_category, star.dim_region)
-    written = loads.write_aggregates(wh, star.fact, d)
+    written = loads.write_aggregates(wh, star.written_fact, d)
     for name in ("dim_category", "dim_region"):
         wh.write_state(f"warehouse/{name}", getattr(star, name), "published")
         written[name] = wh.read_state(f"warehouse/{name}", "published")

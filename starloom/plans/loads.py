@@ -30,7 +30,7 @@ from starloom.plans.checks import warehouse_integrity
 from starloom.plans.history import (
     DimensionState, MasterView, customer_history, nightly_dimensions, price_history, prices_by_day, product_history,
 )
-from starloom.session import ensure_checkpoint_dir, run_together
+from starloom.session import run_together, write_once
 from starloom.sources.operational import read_operational
 from starloom.sources.warehouse import NIGHTLY, Warehouse
 
@@ -88,13 +88,13 @@ def stage_and_publish_fact(wh: Warehouse, rows: DataFrame, batch_id: str, load_t
                         batch_id, area="staging")
     publish_fact_batch(wh, _fact_batch(wh, "staging", batch_id), batch_id)
     published = _fact_batch(wh, "warehouse", batch_id)
-    wh.write_fact_batch(add_audit_columns(published, load_ts, loaded=True), batch_id, area="staging")
+    wh.write_fact_batch(add_audit_columns(published, load_ts, loaded=True), batch_id, area="staging", is_copy=True)
     return _fact_batch(wh, "staging", batch_id)
 
 
 def publish_fact_batch(wh: Warehouse, staged: DataFrame, batch_id: str) -> None:
     """Copy one staged batch to the warehouse fact without audit columns, replacing that batch."""
-    wh.write_fact_batch(staged.drop(*AUDIT), batch_id, area="warehouse")
+    wh.write_fact_batch(staged.drop(*AUDIT), batch_id, area="warehouse", is_copy=True)
 
 
 def _fact_batch(wh: Warehouse, area: str, batch_id: str) -> DataFrame:
@@ -110,10 +110,12 @@ def write_aggregates(wh: Warehouse, fact: DataFrame, dims_: WarehouseDims) -> di
 
 
 def aggregate_queries(fact: DataFrame, d: WarehouseDims) -> dict[str, DataFrame]:
+    """The snapshots and roll-ups of ``fact``; the transactions that two of them sum up are written first."""
+    flagged = write_once(agg.flagged_transactions(fact, d.dim_customer, d.dim_store, d.dim_product), "transactions")
     return {
         "daily_store_snapshot": agg.daily_store_snapshot(fact),
-        "snapshot_wide": agg.snapshot_wide(fact, d.dim_customer, d.dim_store, d.dim_product),
-        "snapshot_local_category": agg.snapshot_local_category(fact, d.dim_customer, d.dim_store, d.dim_product),
+        "snapshot_wide": agg.widened(flagged),
+        "snapshot_local_category": agg.local_and_category(flagged),
         "agg_by_category": agg.agg_by_category(fact, d.dim_product, d.dim_category),
         "agg_by_category_region": agg.agg_by_category_region(fact, d.dim_product, d.dim_category,
                                                              d.dim_store, d.dim_region),
@@ -147,9 +149,9 @@ def initial_warehouse_load(spark: SparkSession, source: str, warehouse: str,
     }
     d = WarehouseDims(*run_together([
         partial(stage_and_publish_dimension, wh, name, built[name], run_id, load_ts) for name in STATE_TABLES]))
-    fact_rows = facts.fact_revenue(star.lines, d.dim_customer, d.dim_store, d.dim_product, d.dim_calendar)
+    fact_rows = star.fact_of(d.dim_customer, d.dim_store, d.dim_product, d.dim_calendar)
     stage_and_publish_fact(wh, fact_rows, run_id, load_ts)
-    rejects = facts.fact_rejects(star.candidates, d.dim_customer, d.dim_store, d.dim_product, d.dim_calendar)
+    rejects = star.rejects_of(d.dim_customer, d.dim_store, d.dim_product, d.dim_calendar)
     wh.write_state("warehouse/fact_rejects", rejects, run_id)
     fact = wh.read_fact()
     write_aggregates(wh, fact, d)
@@ -169,40 +171,46 @@ def load_watermark(staged_fact: DataFrame | None) -> dt.date | None:
 
 
 def _with_tids_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Rows of the transactions in ``wanted``; where those are few, the others are never shuffled."""
-    ids, _ = checked_broadcast(wanted.select("tid").distinct())
-    return rows.join(ids, "tid", "left_semi")
+    """``rows`` cut to the transactions in ``wanted`` where those are few, so that the others are never shuffled.
+
+    Headers and lines are joined later on, which leaves out the rest in any case.
+    """
+    ids, few = checked_broadcast(wanted.select("tid").distinct())
+    return rows.join(ids, "tid", "left_semi") if few else rows
 
 
-def _priced_lines(view: MasterView, run_date: dt.date, sales: tuple[DataFrame, DataFrame],
-                  rentals: tuple[DataFrame, DataFrame]) -> DataFrame:
-    return facts.revenue_lines(*sales, *rentals, view.product_state(run_date), view.rental_state(run_date))
+def _fact_rows(view: MasterView, run_date: dt.date, d: WarehouseDims, sales: tuple[DataFrame, DataFrame],
+               rentals: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Fact rows of headers and their lines at the prices of ``run_date``, with the member versions of their day."""
+    (sold, soldvia), (rented, rentvia) = [(facts.asof_headers(headers, d.dim_customer, d.dim_store, d.dim_calendar), lines)
+                                          for headers, lines in (sales, rentals)]
+    lines = facts.revenue_lines(sold, soldvia, rented, rentvia, view.product_state(run_date), view.rental_state(run_date),
+                                header_extra=facts.HEADER_KEYS)
+    return facts.fact_lookup_asof(lines, d.dim_customer, d.dim_store, d.dim_product, d.dim_calendar)
 
 
-def _new_transactions(view: MasterView, run_date: dt.date, wanted: Column, fact: DataFrame | None) -> DataFrame:
-    """Priced lines of the ``wanted`` headers of which ``fact`` has no line.
+def _new_transactions(view: MasterView, wanted: Column, fact: DataFrame | None) -> list[tuple[DataFrame, DataFrame]]:
+    """Headers and lines, of sales and of rentals, of the ``wanted`` transactions of which ``fact`` has no line.
 
     The headers are settled first, so that the line tables are cut to them before they are grouped.
     """
-    ensure_checkpoint_dir(view.spark)
-
     def cut(header_table: str, line_table: str, kind: str) -> tuple[DataFrame, DataFrame]:
         headers = view.tables[header_table].filter(wanted)
         if fact is not None:
             headers = headers.join(fact.filter(transaction_kind() == F.lit(kind)).select("tid"), "tid", "left_anti")
-        headers = headers.checkpoint()
+        headers = write_once(headers, "headers")
         return headers, _with_tids_of(view.tables[line_table], headers)
 
-    return _priced_lines(view, run_date, cut("sales_txn", "soldvia", KIND_SALE), cut("rental_txn", "rentvia", KIND_RENTAL))
+    return [cut("sales_txn", "soldvia", KIND_SALE), cut("rental_txn", "rentvia", KIND_RENTAL)]
 
 
 def _missing_lines(view: MasterView, wanted: Column, fact: DataFrame,
                    dim_product: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
     """Headers and lines, of sales and of rentals, that ``fact`` lacks, also where it has others of the transaction.
 
-    Source lines are matched to the loaded ones first, so only what is missing is grouped and priced.
+    Source lines of the ``wanted`` headers are matched to the loaded ones first, so only what is missing is
+    written, grouped and priced.
     """
-    ensure_checkpoint_dir(view.spark)
     product_ids = dim_product.select("product_key", F.col("product_id").alias("productid"))
     loaded = lookup(fact.select("tid", "revenue_source", "product_key"), product_ids, ["product_key"])
     source = F.col("revenue_source")
@@ -211,16 +219,14 @@ def _missing_lines(view: MasterView, wanted: Column, fact: DataFrame,
         "tid", "productid", F.when(source == F.lit(REVENUE_DAILY), F.lit("D")).otherwise(F.lit("W")).alias("rentaltype"))
 
     def cut(header_table: str, line_table: str, known: DataFrame) -> tuple[DataFrame, DataFrame]:
-        lines = view.tables[line_table].join(known, known.columns, "left_anti").checkpoint()
-        return _with_tids_of(view.tables[header_table].filter(wanted), lines), lines
+        headers = view.tables[header_table].filter(wanted)
+        lines = write_once(view.tables[line_table].join(headers.select("tid"), "tid", "left_semi")
+                           .join(known, known.columns, "left_anti"), "lines")
+        return _with_tids_of(headers, lines), lines
 
     return [cut("sales_txn", "soldvia", sold), cut("rental_txn", "rentvia", rented)]
 
 
-def _lookup_versions(lines: DataFrame, d: WarehouseDims) -> DataFrame:
-    return facts.fact_lookup_asof(lines, d.dim_customer, d.dim_store, d.dim_product, d.dim_calendar)
-
-
 def daily_fact_rows(view: MasterView, wh: Warehouse, run_date: dt.date, d: WarehouseDims,
                     own_batches: list[str]) -> DataFrame:
     """Fact rows of transactions dated after the watermark, up to the run date, not yet loaded."""
@@ -230,7 +236,7 @@ def daily_fact_rows(view: MasterView, wh: Warehouse, run_date: dt.date, d: Wareh
     if watermark is not None:
         cond = cond & (F.col("tdate") > F.lit(watermark))
     fact = wh.read_fact("warehouse", exclude_batches=own_batches)
-    return _lookup_versions(_new_transactions(view, run_date, cond, fact), d)
+    return _fact_rows(view, run_date, d, *_new_transactions(view, cond, fact))
 
 
 def late_fact_rows(view: MasterView, wh: Warehouse, run_date: dt.date, d: WarehouseDims,
@@ -239,10 +245,10 @@ def late_fact_rows(view: MasterView, wh: Warehouse, run_date: dt.date, d: Wareho
     wanted = visible_headers(run_date, run_date)
     fact = wh.read_fact("warehouse", exclude_batches=own_batches)
     if fact is None or grain == "transaction":
-        lines = _new_transactions(view, run_date, wanted, fact)
+        found = _new_transactions(view, wanted, fact)
     else:
-        lines = _priced_lines(view, run_date, *_missing_lines(view, wanted, fact, d.dim_product))
-    return _lookup_versions(lines, d)
+        found = _missing_lines(view, wanted, fact, d.dim_product)
+    return _fact_rows(view, run_date, d, *found)
 
 
 def daily_fact_refresh(spark: SparkSession, source: str, warehouse: str, run_date: dt.date,
@@ -326,7 +332,7 @@ def fact_period_reload(spark: SparkSession, source: str, warehouse: str, run_dat
     d = WarehouseDims.read(wh)
     view = MasterView.from_source(spark, source)
     in_period = visible_headers(run_date, run_date) & F.col("tdate").between(F.lit(first), F.lit(last))
-    rows = _lookup_versions(_new_transactions(view, run_date, in_period, None), d)
+    rows = _fact_rows(view, run_date, d, *_new_transactions(view, in_period, None))
     days = d.dim_calendar.filter(F.col("full_date").between(F.lit(first), F.lit(last))).select("calendar_key")
     batch_id = wh.next_reload()
     wh.write_fact_batch(add_audit_columns(rows.select(*FACT_COLUMNS), start_of_day(run_date)), batch_id, area="staging")
@@ -428,13 +434,11 @@ def _first_nights(view: MasterView, lines: DataFrame, d: WarehouseDims, first: d
 
     That is when their transaction is visible and dated, and their customer and product are known.
     """
-    customers = d.dim_customer.groupBy(F.col("customer_id").alias("customerid")).agg(F.min("valid_from").alias("_customer_from"))
     products = d.dim_product.groupBy(F.col("product_id").alias("productid"), "product_type").agg(F.min("valid_from").alias("_product_from"))
-    known = lookup(lookup(lines, customers, ["customerid"]).withColumn("product_type", facts.product_type_of()),
-                   products, ["productid", "product_type"])
+    known = lookup(lines.withColumn("product_type", facts.product_type_of()), products, ["productid", "product_type"])
     night = F.greatest(F.lit(first), F.to_date("entered_at"), "tdate", "_customer_from", "_product_from")
     priced = facts.asof_lookup(known.withColumn("night", night), prices_by_day(view), ["productid", "revenue_source"], "price", "night", how="left")
-    return priced.withColumn("revenue", money(F.col("units") * F.col("price"))).select(*facts.LINE_COLUMNS, "night")
+    return priced.withColumn("revenue", money(F.col("units") * F.col("price"))).select(*facts.LINE_COLUMNS, *facts.HEADER_KEYS, "night")
 
 
 def _run_nights(wh: Warehouse, view: MasterView, first: dt.date, last: dt.date) -> None:
@@ -447,7 +451,12 @@ def _run_nights(wh: Warehouse, view: MasterView, first: dt.date, last: dt.date)
     d = _publish_dimension_state(wh, before, DimensionState(products, customers, prices), run_id, start_of_day(last))
     fact = wh.read_fact("warehouse", exclude_batches=[run_id])
     missing = _missing_lines(view, visible_headers(last, last), fact, d.dim_product)
-    lines = facts.revenue_lines(*missing[0], *missing[1], view.product_state(last), view.rental_state(last), header_extra=("entered_at",))
+    since = d.dim_customer.groupBy(F.col("customer_id").alias("customerid")).agg(F.min("valid_from").alias("_customer_from"))
+    (sold, soldvia), (rented, rentvia) = [
+        (facts.asof_headers(lookup(headers, since, ["customerid"]), d.dim_customer, d.dim_store, d.dim_calendar), lines)
+        for headers, lines in missing]
+    lines = facts.revenue_lines(sold, soldvia, rented, rentvia, view.product_state(last), view.rental_state(last),
+                                header_extra=("entered_at", "_customer_from", *facts.HEADER_KEYS))
     rows = facts.fact_lookup_asof(_first_nights(view, lines, d, first), d.dim_customer, d.dim_store, d.dim_product, d.dim_calendar,
                                   keep=("night",))
     work = wh.path("_work", run_id, "fact_rows")

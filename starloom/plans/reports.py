@@ -246,10 +246,7 @@ def products_bought_together(spark: SparkSession, source: str, least_receipts: i
 
 def fact_with_arrival(star: StarBuild) -> DataFrame:
     """The fact with the date of each line and the time ``entered_at`` when its receipt arrived."""
-    lines = facts.revenue_lines(star.tables["sales_txn"], star.tables["soldvia"], star.tables["rental_txn"], star.tables["rentvia"],
-                                star.product_state, star.rental_state, header_extra=("entered_at",))
-    return facts.fact_revenue(lines, star.dim_customer, star.dim_store, star.dim_product, star.dim_calendar,
-                              keep=("tdate", "entered_at"))
+    return star.fact_of(star.dim_customer, star.dim_store, star.dim_product, star.dim_calendar, keep=("tdate", "entered_at"))
 
 
 def snapshot_restatements(spark: SparkSession, source: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 # Independent table writes that are submitted at the same time, at most.
@@ -66,6 +66,13 @@ def shared_work_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(root.rstrip("/"), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def write_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written under the shared checkpoint folder and read back, so that several readers don't compute it anew."""
+    path = f"{shared_work_dir(df.sparkSession, label)}/{label}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_together(tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent writes at the same time, so that small tables don't wait for each other."""
     with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:

@@ -126,12 +126,14 @@ class Warehouse:
         return None
 
     # Facts ------------------------------------------------------------------------------
-    def write_fact_batch(self, df: DataFrame, batch_id: str, area: str = "warehouse") -> None:
+    def write_fact_batch(self, df: DataFrame, batch_id: str, area: str = "warehouse", is_copy: bool = False) -> None:
         """Write one batch of fact rows, replacing any earlier copy of that batch, by no rows too.
 
-        Files are sorted by day, so that a scan for some days skips most of their pages.
+        Files are sorted by day, so that a scan for some days skips most of their pages; a copy of
+        written rows keeps their order.
         """
-        (df.withColumn(WRITE_ID, F.lit(uuid.uuid4().hex)).sortWithinPartitions("calendar_key").write.mode("overwrite")
+        rows = df.withColumn(WRITE_ID, F.lit(uuid.uuid4().hex))
+        ((rows if is_copy else rows.sortWithinPartitions("calendar_key")).write.mode("overwrite")
          .parquet(self.path(area, "fact_revenue", f"batch_id={batch_id}")))
 
     def read_batch(self, batch_id: str, area: str = "warehouse") -> DataFrame:
