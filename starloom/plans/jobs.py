@@ -332,8 +332,9 @@ def warehouse_integrity_report(spark: SparkSession, source: str, cutover: dt.dat
 def fact_backfill_source(spark: SparkSession, source: str, revenue_source: str = REVENUE_WEEKLY) -> DataFrame:
     """A fact loaded without one revenue source, then that source backfilled, twice."""
     star = StarBuild.from_source(spark, source)
-    without = star.fact.filter(F.col("revenue_source") != F.lit(revenue_source))
-    rows = star.fact.filter(F.col("revenue_source") == F.lit(revenue_source))
+    fact = star.written_fact
+    without = fact.filter(F.col("revenue_source") != F.lit(revenue_source))
+    rows = fact.filter(F.col("revenue_source") == F.lit(revenue_source))
     once = facts.fact_backfill_source(without, rows)
     return facts.fact_backfill_source(once, rows)
 
