@@ -299,7 +299,7 @@ def orphan_reference_report(spark: SparkSession, source: str) -> DataFrame:
     star = StarBuild.from_source(spark, source)
     dims_ = {"dim_customer": star.dim_customer, "dim_store": star.dim_store,
              "dim_product": star.dim_product, "dim_calendar": star.dim_calendar}
-    return checks.orphan_reference_report(star.tables, star.fact, dims_)
+    return checks.orphan_reference_report(star.tables, star.written_fact, dims_)
 
 
 def column_contract_violations(spark: SparkSession, source: str, cutover: dt.date = DEFAULT_CUTOVER) -> DataFrame:
