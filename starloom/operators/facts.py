@@ -165,20 +165,16 @@ def keyed_headers(headers: DataFrame, dim_customer: DataFrame, dim_store: DataFr
 
 def line_candidates(sales_headers: DataFrame, soldvia: DataFrame, rental_headers: DataFrame,
                     rentvia: DataFrame, product_state: DataFrame, rental_state: DataFrame,
-                    visible: Column | None = None, header_extra: Sequence[str] = ()) -> DataFrame:
+                    header_extra: Sequence[str] = ()) -> DataFrame:
     """Every source line, rentals of any type included, with its header and price state if any.
 
     Columns: kind, tid, productid, rentaltype, units, revenue (null unless the line is a
     priced revenue line), revenue_source, customerid, storeid, tdate, has_header, has_state.
-    With ``visible`` (a condition on headers), lines of headers that exist but are not
-    visible are left out: they belong to a later load, not to the rejects.
+    Lines that belong to a later load are to be left out beforehand, with their headers.
     """
     def with_header(units: DataFrame, headers: DataFrame) -> DataFrame:
-        # A header without a date is not visible; a line without a header is a candidate.
-        shown = F.lit(True) if visible is None else F.coalesce(visible, F.lit(False))
-        known = unique_headers(headers.withColumn("_visible", shown), ["_visible", *header_extra])
-        return (units.join(known.withColumn("has_header", F.lit(True)), "tid", "left")
-                .filter(F.coalesce("_visible", F.lit(True))).drop("_visible"))
+        known = unique_headers(headers, header_extra).withColumn("has_header", F.lit(True))
+        return units.join(known, "tid", "left")
 
     sales = lookup(with_header(sale_line_units(soldvia), sales_headers), product_state.select(
         "productid", F.col("productprice").alias("price"), F.lit(True).alias("has_state")), ["productid"], how="left")
@@ -202,9 +198,9 @@ def line_candidates(sales_headers: DataFrame, soldvia: DataFrame, rental_headers
 REJECT_COLUMNS = ("kind", "tid", "productid", "rentaltype", "units", "revenue", "reason")
 
 
-def fact_rejects(candidates: DataFrame, dim_customer: DataFrame, dim_store: DataFrame,
+def judged_lines(candidates: DataFrame, dim_customer: DataFrame, dim_store: DataFrame,
                  dim_product: DataFrame, dim_calendar: DataFrame) -> DataFrame:
-    """Lines that do not become fact rows, each with the first lookup that fails."""
+    """Candidates with their keys and ``reason``, the first lookup that fails; it is null for fact rows."""
     typed = candidates.withColumn(
         "product_type", F.when(F.col("kind") == F.lit(KIND_SALE), F.lit(SALES)).otherwise(F.lit(RENTAL)))
     joined = lookup(_with_header_keys(typed, dim_customer, dim_store, dim_calendar, how="left"), _products(dim_product),
@@ -215,8 +211,26 @@ def fact_rejects(candidates: DataFrame, dim_customer: DataFrame, dim_store: Data
               .when(F.col("customer_key").isNull(), F.lit("unknown customer"))
               .when(F.col("store_key").isNull(), F.lit("unknown store"))
               .when(F.col("calendar_key").isNull(), F.lit("date outside calendar")))
-    return (joined.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-            .select(*REJECT_COLUMNS))
+    units = (F.when(F.col("revenue_source") == F.lit(REVENUE_SALES), F.lit(UNITS_SALES))
+             .when(F.col("revenue_source") == F.lit(REVENUE_DAILY), F.lit(UNITS_DAILY)).otherwise(F.lit(UNITS_WEEKLY)))
+    return (joined.withColumns({"reason": reason, "measure_units": units})
+            .select(*REJECT_COLUMNS, *[c for c in FACT_COLUMNS if c not in REJECT_COLUMNS]))
+
+
+def accepted_lines(judged: DataFrame) -> DataFrame:
+    """The fact rows among :func:`judged_lines`."""
+    return judged.filter(F.col("reason").isNull()).select(*FACT_COLUMNS)
+
+
+def rejected_lines(judged: DataFrame) -> DataFrame:
+    """The lines among :func:`judged_lines` that do not become fact rows."""
+    return judged.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+
+
+def fact_rejects(candidates: DataFrame, dim_customer: DataFrame, dim_store: DataFrame,
+                 dim_product: DataFrame, dim_calendar: DataFrame) -> DataFrame:
+    """Lines that do not become fact rows, each with the first lookup that fails."""
+    return rejected_lines(judged_lines(candidates, dim_customer, dim_store, dim_product, dim_calendar))
 
 
 def effective_versions(dim: DataFrame, natural_key: Sequence[str]) -> DataFrame:

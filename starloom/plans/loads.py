@@ -149,10 +149,9 @@ def initial_warehouse_load(spark: SparkSession, source: str, warehouse: str,
     }
     d = WarehouseDims(*run_together([
         partial(stage_and_publish_dimension, wh, name, built[name], run_id, load_ts) for name in STATE_TABLES]))
-    fact_rows = star.fact_of(d.dim_customer, d.dim_store, d.dim_product, d.dim_calendar)
-    stage_and_publish_fact(wh, fact_rows, run_id, load_ts)
-    rejects = star.rejects_of(d.dim_customer, d.dim_store, d.dim_product, d.dim_calendar)
-    wh.write_state("warehouse/fact_rejects", rejects, run_id)
+    judged = write_once(star.judged_of(d.dim_customer, d.dim_store, d.dim_product, d.dim_calendar), "lines")
+    stage_and_publish_fact(wh, facts.accepted_lines(judged), run_id, load_ts)
+    wh.write_state("warehouse/fact_rejects", facts.rejected_lines(judged), run_id)
     fact = wh.read_fact()
     write_aggregates(wh, fact, d)
     wh.write_state("warehouse/integrity", warehouse_integrity(wh, run_id), run_id)

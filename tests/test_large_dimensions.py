@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from helpers import D, base_masters, day, ts, write_source
-from starloom.operators import joins
+from starloom.operators import facts, joins
 from starloom.plans import jobs
 from starloom.plans.build import StarBuild
+from starloom.plans.loads import initial_warehouse_load
+from starloom.session import shared_work_dir
+from starloom.sources.warehouse import Warehouse
 
 
 def _made_up_receipts() -> dict[str, list[tuple]]:
@@ -47,3 +50,18 @@ def test_jobs_with_several_tables_read_one_written_fact(spark):
     balance = {r.revenue_source: r for r in jobs.revenue_reconciliation(spark, source).collect()}
     assert all(r.balanced for r in balance.values())
     assert (balance["Sales"].fact_revenue, balance["Sales"].rejected_revenue) == (D("270.50"), D("10.00"))
+
+
+def test_initial_load_sums_lines_once_and_none_of_later_transactions(spark, monkeypatch):
+    receipts = _made_up_receipts()
+    receipts["sales_txn"] += [("T5", "1-1-200", "S1", day("2020-05-01"), ts("2020-05-01")), ("T6", "1-1-200", "S1", None, ts("2019-05-01"))]
+    receipts["soldvia"] += [("2X4", "T5", 1), ("2X4", "T6", 1)]
+    summed, sum_lines = [], facts.sale_line_units
+    monkeypatch.setattr(facts, "sale_line_units", lambda lines: summed.append(lines) or sum_lines(lines))
+    root = shared_work_dir(spark, "initial")
+    fact = initial_warehouse_load(spark, write_source(spark, receipts), root).collect()
+    assert [{r.tid for r in lines.collect()} for lines in summed] == [{"T1", "T2", "T9"}]
+    assert sorted((r.tid, r.units, r.measure_units) for r in fact) == [
+        ("R1", 3, "Duration In Days"), ("T1", 1, "NoofUnitSold"), ("T1", 2, "NoofUnitSold")]
+    rejects = Warehouse(spark, root).read_state("warehouse/fact_rejects").collect()
+    assert {(r.tid, r.reason) for r in rejects} == {("T2", "unknown customer"), ("T9", "no header")}
