@@ -52,9 +52,14 @@ def daily_store_snapshot_approx(fact: DataFrame, relative_sd: float = 0.01) -> D
 
 def _local_flag(fact: DataFrame, dim_customer: DataFrame, dim_store: DataFrame,
                 prefix_len: int = 2) -> DataFrame:
-    customers = dim_customer.select("customer_key", F.col("customer_zip").alias("_czip"))
+    """Add ``is_local``; rows that have their ``customer_zip`` already need no lookup of the customer."""
     stores = dim_store.select("store_key", F.col("store_zip").alias("_szip"))
-    joined = lookup(lookup(fact, stores, ["store_key"], how="left"), customers, ["customer_key"], how="left")
+    joined = lookup(fact, stores, ["store_key"], how="left")
+    if "customer_zip" in fact.columns:
+        joined = joined.withColumnRenamed("customer_zip", "_czip")
+    else:
+        customers = dim_customer.select("customer_key", F.col("customer_zip").alias("_czip"))
+        joined = lookup(joined, customers, ["customer_key"], how="left")
     local = (F.left(F.col("_czip"), F.lit(prefix_len)) == F.left(F.col("_szip"), F.lit(prefix_len)))
     return joined.withColumn("is_local", F.coalesce(local, F.lit(False))).drop("_czip", "_szip")
 

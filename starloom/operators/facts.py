@@ -109,8 +109,8 @@ def product_type_of(revenue_source: Column | str = "revenue_source") -> Column:
     return F.when(source == F.lit(REVENUE_SALES), F.lit(SALES)).otherwise(F.lit(RENTAL))
 
 
-def _customers(dim: DataFrame) -> DataFrame:
-    return dim.select(F.col("customer_id").alias("customerid"), "customer_key")
+def _customers(dim: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    return dim.select(F.col("customer_id").alias("customerid"), "customer_key", *also)
 
 
 def _stores(dim: DataFrame) -> DataFrame:
@@ -140,8 +140,8 @@ def fact_revenue(lines: DataFrame, dim_customer: DataFrame, dim_store: DataFrame
 
 
 def _with_header_keys(rows: DataFrame, dim_customer: DataFrame, dim_store: DataFrame, dim_calendar: DataFrame,
-                      how: str = "inner") -> DataFrame:
-    """Add the calendar, store and customer keys that ``rows`` lacks.
+                      how: str = "inner", of_customer: Sequence[str] = ()) -> DataFrame:
+    """Add the calendar, store and customer keys that ``rows`` lacks, and the columns ``of_customer``.
 
     The calendar is a fixed number of days and is broadcast without a count.
     """
@@ -150,17 +150,17 @@ def _with_header_keys(rows: DataFrame, dim_customer: DataFrame, dim_store: DataF
     if "store_key" not in rows.columns:
         rows = lookup(rows, _stores(dim_store), ["storeid"], how)
     if "customer_key" not in rows.columns:
-        rows = lookup(rows, _customers(dim_customer), ["customerid"], how)
+        rows = lookup(rows, _customers(dim_customer, of_customer), ["customerid"], how)
     return rows
 
 
 def keyed_headers(headers: DataFrame, dim_customer: DataFrame, dim_store: DataFrame, dim_calendar: DataFrame,
-                  how: str = "inner") -> DataFrame:
+                  how: str = "inner", of_customer: Sequence[str] = ()) -> DataFrame:
     """Transaction headers with the columns of ``HEADER_KEYS``; with ``how="left"`` also those of unknown members.
 
-    Passed on as ``header_extra``, the keys reach each line without a lookup of its own.
+    ``of_customer`` names further columns to take from the customer dimension in the same lookup. Passed on as ``header_extra``, the keys reach each line without a lookup of its own.
     """
-    return _with_header_keys(headers, dim_customer, dim_store, dim_calendar, how)
+    return _with_header_keys(headers, dim_customer, dim_store, dim_calendar, how, of_customer)
 
 
 def line_candidates(sales_headers: DataFrame, soldvia: DataFrame, rental_headers: DataFrame,

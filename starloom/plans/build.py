@@ -139,6 +139,11 @@ class StarBuild:
     def fact(self) -> DataFrame:
         return self.fact_of(self.dim_customer, self.dim_store, self.dim_product, self.dim_calendar)
 
+    @cached_property
+    def fact_with_zip(self) -> DataFrame:
+        """The fact with ``customer_zip``, which comes with the customer's key and so needs no lookup of its own."""
+        return self.fact_of(self.dim_customer, self.dim_store, self.dim_product, self.dim_calendar, keep=("customer_zip",))
+
     @cached_property
     def written_fact(self) -> DataFrame:
         """The fact written to the shared folder once, for jobs that read it several times."""
@@ -150,9 +155,11 @@ class StarBuild:
 
     def fact_of(self, dim_customer: DataFrame, dim_store: DataFrame, dim_product: DataFrame, dim_calendar: DataFrame,
                 keep: Sequence[str] = ()) -> DataFrame:
-        """The fact with the keys of the given dimensions, and with the columns ``keep`` of its transactions."""
+        """The fact with the keys of the given dimensions, and with the columns ``keep`` of its transactions or customers."""
         extra = [c for c in keep if c not in facts.HEADER_COLUMNS]
-        sales, rentals = (facts.keyed_headers(self.headers(t), dim_customer, dim_store, dim_calendar) for t in HEADER_TABLES)
+        of_customer = [c for c in keep if c in dim_customer.columns]
+        sales, rentals = (facts.keyed_headers(self.headers(t), dim_customer, dim_store, dim_calendar, of_customer=of_customer)
+                          for t in HEADER_TABLES)
         soldvia, rentvia = self._source_lines
         lines = facts.revenue_lines(sales, soldvia, rentals, rentvia, self.product_state, self.rental_state,
                                     header_extra=(*facts.HEADER_KEYS, *extra))

@@ -176,7 +176,7 @@ def snapshot_wide(spark: SparkSession, source: str) -> DataFrame:
 def snapshot_local_category(spark: SparkSession, source: str) -> DataFrame:
     """Local and featured-category revenue side by side per store-day."""
     star = _star(spark, source, None)
-    return agg.snapshot_local_category(star.fact, star.dim_customer, star.dim_store, star.dim_product)
+    return agg.snapshot_local_category(star.fact_with_zip, star.dim_customer, star.dim_store, star.dim_product)
 
 
 def agg_by_category(spark: SparkSession, source: str) -> DataFrame:
