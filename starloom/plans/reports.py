@@ -170,7 +170,7 @@ def snapshot_high_value_count(spark: SparkSession, source: str,
 def snapshot_wide(spark: SparkSession, source: str) -> DataFrame:
     """The daily snapshot widened with local revenue, featured units and the high-value count."""
     star = _star(spark, source, None)
-    return agg.snapshot_wide(star.fact, star.dim_customer, star.dim_store, star.dim_product)
+    return agg.snapshot_wide(star.fact_with_zip, star.dim_customer, star.dim_store, star.dim_product)
 
 
 def snapshot_local_category(spark: SparkSession, source: str) -> DataFrame:
