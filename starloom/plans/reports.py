@@ -146,7 +146,7 @@ def transaction_totals(spark: SparkSession, source: str) -> DataFrame:
 def snapshot_local_revenue(spark: SparkSession, source: str) -> DataFrame:
     """Per store-day revenue and transactions of local customers."""
     star = _star(spark, source, None)
-    return agg.snapshot_local_revenue(star.fact, star.dim_customer, star.dim_store)
+    return agg.snapshot_local_revenue(star.fact_with_zip, star.dim_customer, star.dim_store)
 
 
 def snapshot_category_units(spark: SparkSession, source: str, category: str = FEATURED_CATEGORY) -> DataFrame:

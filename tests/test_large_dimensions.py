@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from helpers import D, base_masters, day, ts, write_source
-from starloom.operators import facts, joins
-from starloom.plans import jobs
+from starloom.operators import aggregates, facts, joins
+from starloom.plans import jobs, reports
 from starloom.plans.build import StarBuild
 from starloom.plans.loads import initial_warehouse_load
 from starloom.session import shared_work_dir
@@ -65,3 +65,15 @@ def test_initial_load_sums_lines_once_and_none_of_later_transactions(spark, monk
         ("R1", 3, "Duration In Days"), ("T1", 1, "NoofUnitSold"), ("T1", 2, "NoofUnitSold")]
     rejects = Warehouse(spark, root).read_state("warehouse/fact_rejects").collect()
     assert {(r.tid, r.reason) for r in rejects} == {("T2", "unknown customer"), ("T9", "no header")}
+
+
+def test_local_snapshots_look_customers_up_on_headers_only(spark, monkeypatch):
+    source = write_source(spark, _made_up_receipts() | {"sales_txn": [("T1", "1-1-200", "S2", day("2019-05-01"), ts("2019-05-01"))]})
+    looked_up, look_up = [], aggregates.lookup
+    monkeypatch.setattr(aggregates, "lookup", lambda left, dim, keys, **how: looked_up.extend(keys) or look_up(left, dim, keys, **how))
+    wide = reports.snapshot_wide(spark, source).collect()
+    assert {(r.total_revenue, r.local_revenue) for r in wide} == {(D("270.50"), D("270.50")), (D("60.00"), D("0.00"))}
+    both = reports.snapshot_local_category(spark, source).collect()
+    assert {(r.local_revenue, r.category_revenue) for r in both} == {(D("270.50"), D("20.00")), (None, D("60.00"))}
+    assert [r.local_revenue for r in reports.snapshot_local_revenue(spark, source).collect()] == [D("270.50")]
+    assert "store_key" in looked_up and "customer_key" not in looked_up
