@@ -60,6 +60,15 @@ def _window_keys(shingles: Column, length: int) -> Column:
     return F.flatten(F.transform(F.sequence(F.lit(1), F.size(shingles), F.lit(max(1, length // 4))), keys))
 
 
+def _keys_of_marked(texts: DataFrame, lengths: Sequence[int], marks: Sequence[int]) -> DataFrame:
+    """(doc_id, length, start, band, value) of the windows of every text that has one of the shingles ``marks``.
+
+    A window only shares a band with a template by a shingle of it, so other texts need no min-hashes.
+    """
+    keys = F.concat(*[_window_keys(F.col("shingles"), n) for n in lengths])
+    return texts.select("doc_id", F.inline(F.when(F.exists("shingles", lambda h: h.isin(list(marks))), keys)))
+
+
 def anchor_words(texts: Sequence[str], containment: float = CONTAINMENT) -> list[str]:
     """Words of which every match of one of the texts has at least one."""
     chosen: set[str] = set()
@@ -103,9 +112,9 @@ def scan(documents: DataFrame, templates: Sequence[tuple[str, str]] = LICENSE_TE
              .select("doc_id", _words(F.col("text")).alias("words")).filter(F.size("words") >= SHINGLE_WORDS)
              .select("doc_id", _shingles(F.col("words")).alias("shingles")))
     # Only windows' keys leave a text's row; its shingles stay until a template is to be confirmed.
-    keys = F.concat(*[_window_keys(F.col("shingles"), n) for n in lengths])
-    # The templates' bands are as many as the templates ask for, whatever the input.
-    hits = (texts.select("doc_id", F.inline(keys)).join(F.broadcast(bands), ["length", "band", "value"])
+    # The templates' shingles and bands are as many as the templates ask for, whatever the input.
+    marks = [r["mark"] for r in known.select(F.explode("wanted").alias("mark")).distinct().collect()]
+    hits = (_keys_of_marked(texts, lengths, marks).join(F.broadcast(bands), ["length", "band", "value"])
             .select("doc_id", "template", "length", "start").distinct())
     # What a match may reach beyond its window on either side is compared as well.
     first_near = F.greatest(F.lit(1), F.col("start") - F.col("length"))

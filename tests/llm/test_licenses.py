@@ -25,6 +25,12 @@ def test_edited_and_odd_texts(spark):
     assert license_scan.scan(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_only_texts_with_a_part_of_a_template_are_cut_into_windows(spark):
+    rows = spark.createDataFrame([(0, [1, 2, 3]), (1, [4, 5, 6]), (2, []), (3, [9, 4])], "doc_id long, shingles array<long>")
+    keys = license_scan._keys_of_marked(rows.filter("size(shingles) > 0"), [1, 4], [2, 9]).collect()
+    assert {r.doc_id for r in keys} == {0, 3}
+
+
 def test_versions_at_different_places_are_both_found(spark):
     gpl3, gpl2 = LICENSE_TEXTS[2][1], LICENSE_TEXTS[3][1]
     text = f"{gpl2} {'x ' * 700}{gpl3.replace('at your option', 'if you like')}"
