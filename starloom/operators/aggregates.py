@@ -10,6 +10,8 @@ separately computed snapshots.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,11 +43,16 @@ def daily_store_snapshot(fact: DataFrame) -> DataFrame:
 
 
 def daily_store_snapshot_approx(fact: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """The daily snapshot with a sketch-based distinct count: one shuffle, mergeable partials."""
+    """The daily snapshot with a sketch-based distinct count: one shuffle, mergeable partials.
+
+    A sketch is as large as what it holds until that fills its registers, so many store-days of few
+    transactions stay small.
+    """
     txn = F.concat_ws("|", transaction_kind(), F.col("tid"))
+    log_registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / relative_sd))))
     per_day = (fact.groupBy(*STORE_DAY)
                .agg(money(F.sum("revenue")).alias("total_revenue"),
-                    F.approx_count_distinct(txn, relative_sd).alias("num_transactions")))
+                    F.hll_sketch_estimate(F.hll_sketch_agg(txn, log_registers)).alias("num_transactions")))
     return per_day.withColumn(
         "avg_revenue", divide_round_half_up(F.col("total_revenue"), F.col("num_transactions")))
 
