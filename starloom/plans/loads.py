@@ -170,12 +170,14 @@ def load_watermark(staged_fact: DataFrame | None) -> dt.date | None:
 
 
 def _with_tids_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``rows`` cut to the transactions in ``wanted`` where those are few, so that the others are never shuffled.
+    """``rows`` cut to the transactions in ``wanted``; where those are few, the others aren't even shuffled.
 
-    Headers and lines are joined later on, which leaves out the rest in any case.
+    Otherwise rows are dealt by ``tid``, as grouping and joining them needs in any case, and the others go before that.
     """
     ids, few = checked_broadcast(wanted.select("tid").distinct())
-    return rows.join(ids, "tid", "left_semi") if few else rows
+    if few:
+        return rows.join(ids, "tid", "left_semi")
+    return rows.repartition("tid").join(wanted.select("tid").hint("shuffle_hash"), "tid", "left_semi")
 
 
 def _fact_rows(view: MasterView, run_date: dt.date, d: WarehouseDims, sales: tuple[DataFrame, DataFrame],

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from helpers import D, base_masters, day, ts, write_source
 from starloom.operators import aggregates, facts, joins
-from starloom.plans import jobs, reports
+from starloom.plans import jobs, loads, reports
 from starloom.plans.build import StarBuild
 from starloom.plans.loads import initial_warehouse_load
 from starloom.session import shared_work_dir
@@ -77,3 +77,10 @@ def test_local_snapshots_look_customers_up_on_headers_only(spark, monkeypatch):
     assert {(r.local_revenue, r.category_revenue) for r in both} == {(D("270.50"), D("20.00")), (None, D("60.00"))}
     assert [r.local_revenue for r in reports.snapshot_local_revenue(spark, source).collect()] == [D("270.50")]
     assert "store_key" in looked_up and "customer_key" not in looked_up
+
+
+def test_lines_are_cut_to_many_transactions_before_they_are_grouped(spark, monkeypatch):
+    monkeypatch.setattr(loads, "checked_broadcast", lambda df: (df, False))
+    lines = spark.createDataFrame([("A", 1), ("A", 1), ("B", 2), (None, 3)], "tid string, amount int")
+    wanted = spark.createDataFrame([("A",), ("A",), (None,)], "tid string")
+    assert [tuple(r) for r in loads._with_tids_of(lines, wanted).collect()] == [("A", 1), ("A", 1)]
