@@ -256,9 +256,15 @@ def asof_lookup(lines: DataFrame, versions: DataFrame, keys: Sequence[str], valu
     packed = versions.groupBy(*keys).agg(
         F.collect_list(F.struct(value, "eff_from", "eff_until")).alias("_versions"))
     day = F.col(date_col)
-    valid = F.filter("_versions", lambda v: (v["eff_from"].isNull() | (v["eff_from"] <= day))
-                     & (v["eff_until"].isNull() | (day <= v["eff_until"])))
-    joined = lookup(lines, packed, keys, how).withColumn(value, F.get(valid, F.lit(0))[value]).drop("_versions")
+
+    def covers(version: Column) -> Column:
+        return ((version["eff_from"].isNull() | (version["eff_from"] <= day))
+                & (version["eff_until"].isNull() | (day <= version["eff_until"])))
+
+    # Most members have one version, which is tried before the list is searched.
+    first = F.get("_versions", F.lit(0))
+    found = F.when(covers(first), first[value]).otherwise(F.get(F.filter("_versions", covers), F.lit(0))[value])
+    joined = lookup(lines, packed, keys, how).withColumn(value, found).drop("_versions")
     return joined if how == "left" else joined.filter(F.col(value).isNotNull())
 
 
