@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from helpers import D, base_masters, day, ts, write_source
 from starloom.operators import aggregates, facts, joins
 from starloom.plans import jobs, loads, reports
@@ -84,3 +86,27 @@ def test_lines_are_cut_to_many_transactions_before_they_are_grouped(spark, monke
     lines = spark.createDataFrame([("A", 1), ("A", 1), ("B", 2), (None, 3)], "tid string, amount int")
     wanted = spark.createDataFrame([("A",), ("A",), (None,)], "tid string")
     assert [tuple(r) for r in loads._with_tids_of(lines, wanted).collect()] == [("A", 1), ("A", 1)]
+
+
+def test_a_night_goes_through_the_lines_once(spark, monkeypatch):
+    receipts = _made_up_receipts()
+    root = shared_work_dir(spark, "night")
+    initial_warehouse_load(spark, write_source(spark, receipts), root)
+    receipts["sales_txn"] += [("T5", "1-1-200", "S1", day("2020-01-01"), ts("2020-01-01")), ("T4", "1-1-200", "S1", day("2019-04-01"), ts("2020-01-01"))]
+    receipts["soldvia"] += [("2X4", "T5", 1), ("2X4", "T4", 3), ("6X9", "T1", 4)]
+    summed, sum_lines = [], facts.sale_line_units
+    monkeypatch.setattr(facts, "sale_line_units", lambda lines: summed.append(lines) or sum_lines(lines))
+    loads.nightly_refresh(spark, write_source(spark, receipts), root, day("2020-01-01"))
+    assert len(summed) == 1
+    written = Warehouse(spark, root).read_fact(with_batch=True).filter("batch_id not like 'initial%'").collect()
+    assert sorted((r.batch_id, r.tid, r.units) for r in written) == [
+        ("daily-2020-01-01", "T5", 1), ("late-2020-01-01", "T1", 4), ("late-2020-01-01", "T4", 3)]
+
+
+def test_missing_lines_stay_dealt_by_transaction(spark):
+    lines = spark.createDataFrame([("A", "x", "D"), ("A", "x", "W"), ("A", None, "D"), ("B", "x", "D")], "tid string, productid string, rentaltype string")
+    known = spark.createDataFrame([("A", "x", "D"), ("B", "y", "D")], "tid string, productid string, rentaltype string")
+    missing = lines.join(known.hint("merge"), loads._same_line(lines, known), "left_anti")
+    assert sorted(map(str, missing.collect())) == sorted(map(str, lines.join(known, known.columns, "left_anti").collect()))
+    plan = missing._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(tid" in plan and not re.search(r"hashpartitioning\([^)]*productid", plan)
