@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from helpers import D, base_masters, day, ts, write_source
-from starloom.operators import aggregates, facts, joins
+from starloom.operators import aggregates, analysis, facts, joins
 from starloom.plans import jobs, loads, reports
 from starloom.plans.build import StarBuild
 from starloom.plans.loads import initial_warehouse_load
@@ -110,3 +110,13 @@ def test_missing_lines_stay_dealt_by_transaction(spark):
     assert sorted(map(str, missing.collect())) == sorted(map(str, lines.join(known, known.columns, "left_anti").collect()))
     plan = missing._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(tid" in plan and not re.search(r"hashpartitioning\([^)]*productid", plan)
+
+
+def test_only_frequent_pairs_carry_the_receipts_of_their_products(spark, monkeypatch):
+    bought = [("A", 1), ("A", 2), ("A", 3), ("B", 1), ("B", 2), ("C", 1), ("C", 3), ("D", 9)]
+    fact = spark.createDataFrame([(tid, key, "Sales", 1) for tid, key in bought], "tid string, product_key long, revenue_source string, units int")
+    sizes, look_up = {}, analysis.lookup
+    monkeypatch.setattr(analysis, "lookup", lambda left, dim, keys: sizes.update({keys[0]: left.count()}) or look_up(left, dim, keys))
+    pairs = analysis.products_bought_together(fact, 2).collect()
+    assert sorted(tuple(r) for r in pairs) == [(1, 2, 2, 3, 2, 2 * 4 / 6), (1, 3, 2, 3, 2, 2 * 4 / 6)]
+    assert sizes == {"product_key": 8, "product_key_1": 2, "product_key_2": 2}
